@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from rallyline.functions.text import whole_number
+
 # Game score "X - Y": two runs of digits around one '-', spaces allowed anywhere.
 GAME_SCORE_PATTERN = r"^\s*(\d+)\s*-\s*(\d+)\s*$"
 
@@ -120,7 +122,7 @@ def closing_part(text: Column | str, separator_pattern: str, index: int) -> Colu
     This is the lenient split used to decide set winners: ``'6 -'`` gives 6 and
     null, ``'A:40'`` gives null and 40.
     """
-    return F.get(F.split(_col(text), separator_pattern), index).try_cast("int")
+    return whole_number(F.get(F.split(_col(text), separator_pattern), index))
 
 
 def closing_games(game_score: Column | str, index: int) -> Column:

@@ -23,7 +23,7 @@ def whole_number(text: Column | str) -> Column:
 def iso_date(text: Column | str) -> Column:
     """``YYYY-MM-DD`` text as a date; any other text, an impossible day, or null gives null."""
     text = _col(text)
-    return F.when(text.rlike(ISO_DATE_PATTERN), F.try_to_date(text, F.lit("yyyy-MM-dd")))
+    return F.when(text.rlike(ISO_DATE_PATTERN), F.try_to_date(text, "yyyy-MM-dd"))
 
 
 def duration_minutes(duration: Column | str) -> Column:
