@@ -39,7 +39,7 @@ def duration_minutes(duration: Column | str) -> Column:
 
 def utc_date(ts: Column | str) -> Column:
     """Calendar date of a timestamp in UTC, whatever the session time zone."""
-    return F.to_date(F.convert_timezone(F.lit("UTC"), _col(ts)))
+    return F.to_date(F.convert_timezone(None, F.lit("UTC"), _col(ts)))
 
 
 def date_literal(value: str | dt.date) -> Column:
