@@ -40,8 +40,14 @@ def false_if_null(c: Column) -> Column:
 
 
 def game_score_team(game_score: Column | str, team: int) -> Column:
-    """Games of ``team`` (1 or 2) from a game-score text, null unless it is digits '-' digits."""
-    return F.regexp_extract(_col(game_score), GAME_SCORE_PATTERN, team).try_cast("int")
+    """Games of ``team`` (1 or 2) from a game-score text, null unless it is digits '-' digits.
+
+    Once the text matches the pattern, splitting on its one '-' gives two runs
+    of digits with surrounding white space, which the integer cast trims; this
+    costs one regular-expression test per row instead of one per team.
+    """
+    text = _col(game_score)
+    return F.when(text.rlike(GAME_SCORE_PATTERN), F.get(F.split(text, "-"), team - 1).try_cast("int"))
 
 
 def point_score_team(point_score: Column | str, team: int) -> Column:

@@ -325,9 +325,12 @@ def refresh(match_docs: DataFrame, score_docs: DataFrame, target_dir: str, run_t
     silver_match = match_ops.silver_matches(bronze.matches, ts)
     silver_point = score_silver_points(bronze.points, 2, ts)
     out = {"bronze_match": bronze.matches, "bronze_point": bronze.points, "rejects": bronze.rejects}
-    for name, frame in (("silver_match", silver_match), ("silver_point", silver_point)):
+    for name, frame, source in (
+        ("silver_match", silver_match, bronze.matches),
+        ("silver_point", silver_point, bronze.points),
+    ):
         path = f"{target_dir}/silver/{name}"
-        out[name] = spark.read.parquet(path) if write_table(frame, path) else frame
+        out[name] = spark.read.parquet(path) if write_table(frame, path, probe=source) else frame
     return out
 
 

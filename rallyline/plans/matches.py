@@ -36,7 +36,7 @@ def latest_match_rows(matches: DataFrame) -> DataFrame:
 
 def build_silver_matches(matches: DataFrame, target: str | None = None, run_ts=None) -> DataFrame:
     silver = match_ops.silver_matches(matches, run_ts or run_timestamp())
-    if target is None or not write_replace(silver, target):
+    if target is None or not write_replace(silver, target, probe=matches):
         return silver
     return silver.sparkSession.read.parquet(target)
 

@@ -37,7 +37,7 @@ def build_silver_points(points: DataFrame, target: str | None = None, sets_to_wi
     silver = flags.silver_points(points, sets_to_win, run_ts or run_timestamp())
     if target is None:
         return silver
-    if not write_replace(silver, target):
+    if not write_replace(silver, target, probe=points):
         return silver
     return silver.sparkSession.read.parquet(target)
 
