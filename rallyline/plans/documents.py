@@ -18,7 +18,9 @@ from rallyline.operators import documents as docs_ops
 from rallyline.operators import matches as match_ops
 from rallyline.operators.flags import silver_points as score_silver_points
 from rallyline.operators.latest import latest_per_key
-from rallyline.operators.points import POINT_COLUMNS, explode_points as unnest_points, stamp_load_time, union_point_batches as union_points
+from rallyline.operators.points import POINT_COLUMNS, in_playing_order, stamp_load_time
+from rallyline.operators.points import explode_points as unnest_points
+from rallyline.operators.points import union_point_batches as union_points
 from rallyline.plans import inputs
 from rallyline.session import new_run_dir, run_timestamp
 from rallyline.sources.sinks import write_table
@@ -291,7 +293,7 @@ def ingest(
     points = bronze_points_from_docs(match_docs, score_docs, ts)
     matches = bronze_matches_from_docs(match_docs, score_docs, ts)
     point_path, match_path = f"{target_dir}/fact_point", f"{target_dir}/fact_match"
-    wrote_points = write_table(points, point_path, incremental)
+    wrote_points = write_table(in_playing_order(points), point_path, incremental)
     wrote_matches = write_table(matches, match_path, incremental)
     return IngestResult(
         matches=spark.read.parquet(match_path) if wrote_matches else matches,
@@ -312,7 +314,7 @@ def bronze_point_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """The bronze point table built from the landed feeds, stored and read back."""
     target = new_run_dir(spark, "bronze_points")
     points = bronze_points_from_docs(inputs.match_docs(spark, base_dir), inputs.score_docs(spark, base_dir), run_timestamp())
-    if not write_table(points, target):
+    if not write_table(in_playing_order(points), target):
         return points
     return spark.read.parquet(target)
 

@@ -25,7 +25,7 @@ from rallyline import schemas
 from rallyline.operators import matches as match_ops
 from rallyline.operators.documents import latest_match_docs, latest_usable_score_docs
 from rallyline.operators.flags import silver_points
-from rallyline.operators.points import POINT_COLUMNS, explode_points, stamp_load_time
+from rallyline.operators.points import POINT_COLUMNS, explode_points, in_playing_order, stamp_load_time
 from rallyline.plans import inputs
 from rallyline.session import new_run_dir, run_timestamp
 from rallyline.sources.sinks import write_append
@@ -84,7 +84,7 @@ def load_ready(candidates: DataFrame, already_loaded: DataFrame, t: IncrementalT
         # The bronze match table is written last: it marks a match as loaded. A
         # batch replayed after a failure part-way re-derives the missing rows,
         # and each target only receives ids it does not hold yet.
-        write_append(_not_in(points, "match_id", spark, t.bronze_point, "match_id"), t.bronze_point)
+        write_append(in_playing_order(_not_in(points, "match_id", spark, t.bronze_point, "match_id")), t.bronze_point)
         write_append(
             _not_in(silver_points(points, 2, run_ts), "match_id", spark, t.silver_point, "match_id"), t.silver_point
         )
