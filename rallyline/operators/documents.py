@@ -30,21 +30,24 @@ def ids_with_usable_scores(docs: DataFrame) -> DataFrame:
     return usable_score_docs(docs).select("id").distinct()
 
 
-def flatten_struct(df: DataFrame, column: str, sep: str = "_") -> list[Column]:
-    """One column per leaf of a struct column, named ``<column><sep><leaf>`` (nested levels joined too)."""
-    field = df.schema[column].dataType
+def flatten_records(df: DataFrame, sep: str = "_", max_level: int | None = None) -> DataFrame:
+    """Nested records as flat columns named ``parent<sep>child``; arrays stay whole.
+
+    Struct columns are expanded in place, down to ``max_level`` levels (all
+    levels by default); a null struct gives nulls in all of its columns.
+    """
     out: list[Column] = []
 
-    def walk(prefix: str, path: Column, dtype) -> None:
-        for f in dtype.fields:
-            name, sub = f"{prefix}{sep}{f.name}", path[f.name]
-            if hasattr(f.dataType, "fields"):
-                walk(name, sub, f.dataType)
-            else:
-                out.append(sub.alias(name))
+    def walk(name: str, path: Column, dtype, level: int) -> None:
+        if hasattr(dtype, "fields") and (max_level is None or level < max_level):
+            for f in dtype.fields:
+                walk(f"{name}{sep}{f.name}", path[f.name], f.dataType, level + 1)
+        else:
+            out.append(path.alias(name))
 
-    walk(column, F.col(column), field)
-    return out
+    for field in df.schema.fields:
+        walk(field.name, F.col(field.name), field.dataType, 0)
+    return df.select(out)
 
 
 def last_point_of_set(set_col: Column) -> tuple[Column, Column, Column]:

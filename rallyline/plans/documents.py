@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from rallyline.functions.text import iso_date, utc_date
@@ -25,19 +25,12 @@ from rallyline.plans import inputs
 from rallyline.session import new_run_dir, run_timestamp
 from rallyline.sources.sinks import write_table
 
-SCALAR_MATCH_FIELDS = [
-    "id", "self", "name", "url", "category", "round", "round_name", "index", "played_at", "schedule_label",
-    "court", "court_order", "status", "score", "winner", "started_time", "duration",
-]
-
-
 # --- flattening and sides ---------------------------------------------------
 
 
 def flatten_match_docs(spark: SparkSession, base_dir: str) -> DataFrame:
     """Match documents flattened to top-level columns; links become ``connections_<leaf>``."""
-    docs = inputs.match_docs(spark, base_dir)
-    return docs.select(*SCALAR_MATCH_FIELDS, *docs_ops.flatten_struct(docs, "connections"), "landed_at", "source_file")
+    return docs_ops.flatten_records(inputs.match_docs(spark, base_dir).drop("players"))
 
 
 def team_sides(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -252,6 +245,7 @@ class IngestResult:
     rejects: DataFrame
     match_path: str
     point_path: str
+    counts: dict[str, int]
 
 
 def bronze_points_from_docs(match_docs: DataFrame, score_docs: DataFrame, run_ts: dt.datetime) -> DataFrame:
@@ -285,22 +279,35 @@ def ingest(
     """Load landed documents into the bronze point table, then the bronze match table.
 
     Replaces both tables by default, appends in incremental mode; empty input
-    writes nothing. Points are written before matches, so a match row never
-    appears without its points.
+    (no match document, or no score document with sets) writes nothing.
+    Points are written before matches, so a match row never appears without
+    its points.
     """
     ts = run_ts or run_timestamp()
     spark = match_docs.sparkSession
     points = bronze_points_from_docs(match_docs, score_docs, ts)
     matches = bronze_matches_from_docs(match_docs, score_docs, ts)
     point_path, match_path = f"{target_dir}/fact_point", f"{target_dir}/fact_match"
-    wrote_points = write_table(in_playing_order(points), point_path, incremental)
-    wrote_matches = write_table(matches, match_path, incremental)
+    # Empty input means no usable score document or no match document at all;
+    # probing the feeds costs one small read instead of the whole derivation.
+    usable = docs_ops.usable_score_docs(score_docs)
+    nothing = usable.isEmpty() or match_docs.isEmpty()
+    # Row counts are gathered while the writes run, without another pass.
+    point_count, match_count = Observation("bronze_points"), Observation("bronze_matches")
+    observed_points = in_playing_order(points).observe(point_count, F.count(F.lit(1)).alias("rows"))
+    observed_matches = matches.observe(match_count, F.count(F.lit(1)).alias("rows"))
+    wrote_points = not nothing and write_table(observed_points, point_path, incremental, probe=usable)
+    wrote_matches = not nothing and write_table(observed_matches, match_path, incremental, probe=match_docs)
     return IngestResult(
         matches=spark.read.parquet(match_path) if wrote_matches else matches,
         points=spark.read.parquet(point_path) if wrote_points else points,
         rejects=rejected_matches(match_docs, score_docs),
         match_path=match_path,
         point_path=point_path,
+        counts={
+            "point_rows": point_count.get["rows"] if wrote_points else 0,
+            "match_rows": match_count.get["rows"] if wrote_matches else 0,
+        },
     )
 
 
@@ -313,8 +320,9 @@ def bronze_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
 def bronze_point_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """The bronze point table built from the landed feeds, stored and read back."""
     target = new_run_dir(spark, "bronze_points")
-    points = bronze_points_from_docs(inputs.match_docs(spark, base_dir), inputs.score_docs(spark, base_dir), run_timestamp())
-    if not write_table(in_playing_order(points), target):
+    score_docs = inputs.score_docs(spark, base_dir)
+    points = bronze_points_from_docs(inputs.match_docs(spark, base_dir), score_docs, run_timestamp())
+    if not write_table(in_playing_order(points), target, probe=docs_ops.usable_score_docs(score_docs)):
         return points
     return spark.read.parquet(target)
 

@@ -84,6 +84,7 @@ def test_ingest_cases(spark, tmp_path):
     ]
     assert sorted(r["id"] for r in result.rejects.collect()) == [2, 3]
     assert {r["created_at"] for r in result.points.collect()} == {T0}
+    assert result.counts == {"point_rows": 5, "match_rows": 4}
 
 
 def test_empty_feed_writes_nothing(spark, tmp_path):
@@ -93,6 +94,7 @@ def test_empty_feed_writes_nothing(spark, tmp_path):
     assert result.matches.count() == 0 and result.points.count() == 0
     assert not (tmp_path / "bronze").exists()
     assert result.matches.columns == [f.name for f in schemas.BRONZE_MATCH.fields]
+    assert result.counts == {"point_rows": 0, "match_rows": 0}
 
 
 def test_incremental_ingest_appends(spark, tmp_path):
