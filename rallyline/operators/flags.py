@@ -2,11 +2,11 @@
 
 Plan shape: the point table is scanned once for a per-set aggregate (map-side
 combined) and once for the row-wise scoring; the per-set scores are joined
-back on ``(match_id, set_number)``. The join is the only shuffle of point
-rows. With adaptive execution a small per-set table is broadcast at run time,
-and a set that holds a large share of all rows (a re-polled match) is split
-across tasks by the skew-join handling instead of landing in one task.
-Everything else is row-local column arithmetic inside whole-stage codegen.
+back on ``(match_id, set_number)`` with a sort-merge join. The join is the
+only shuffle of point rows, and a set that holds a large share of all rows
+(a re-polled match) is split across tasks by the adaptive skew-join handling
+instead of landing in one task. Everything else is row-local column
+arithmetic inside whole-stage codegen.
 """
 
 from __future__ import annotations
@@ -68,8 +68,16 @@ def add_leader(flagged: DataFrame) -> DataFrame:
 
 
 def attach_set_scores(points: DataFrame, sets: DataFrame) -> DataFrame:
-    """Give every point the set score at the start of its set (null set numbers match each other)."""
-    p, s = points.alias("p"), sets.alias("s")
+    """Give every point the set score at the start of its set (null set numbers match each other).
+
+    The join is a sort-merge join by choice. The per-set table grows with the
+    data (one row per set), so it has no size bound that would make a
+    broadcast safe; a sort-merge join spills instead of failing, adaptive
+    execution can split the partition of a very large set, and the row-wise
+    scoring above it runs at full shuffle parallelism rather than in however
+    few tasks the point table's files happen to give.
+    """
+    p, s = points.alias("p"), sets.hint("merge").alias("s")
     cond = (F.col("p.match_id") == F.col("s.match_id")) & F.col("p.set_number").eqNullSafe(F.col("s.set_number"))
     return p.join(s, cond, "left").select(
         "p.*", F.col("s.set_score_team_1").alias("set_score_team_1"), F.col("s.set_score_team_2").alias("set_score_team_2")
