@@ -4,9 +4,9 @@ Plan shape: the point table is scanned once for a per-set aggregate (map-side
 combined) and once for the row-wise scoring; the per-set scores are joined
 back on ``(match_id, set_number)`` with a sort-merge join. The join is the
 only shuffle of point rows, and a set that holds a large share of all rows
-(a re-polled match) is split across tasks by the adaptive skew-join handling
-instead of landing in one task. Everything else is row-local column
-arithmetic inside whole-stage codegen.
+(a re-polled match) is split across tasks from its row count instead of
+landing in one task (see ``rallyline.operators.skew``). Everything else is
+row-local column arithmetic inside whole-stage codegen.
 """
 
 from __future__ import annotations
@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rallyline.functions import scoring
-from rallyline.operators.sets import set_results
+from rallyline.operators.sets import set_scores_with_rows
+from rallyline.operators.skew import DEFAULT_SPREAD_ROWS, spread_join
 
 SILVER_POINT_COLUMNS = [
     "match_id",
@@ -67,20 +68,21 @@ def add_leader(flagged: DataFrame) -> DataFrame:
     )
 
 
-def attach_set_scores(points: DataFrame, sets: DataFrame) -> DataFrame:
+def attach_set_scores(points: DataFrame, sets: DataFrame, spread_rows: int = DEFAULT_SPREAD_ROWS) -> DataFrame:
     """Give every point the set score at the start of its set (null set numbers match each other).
 
+    ``sets`` holds one row per set with its number of point rows (``rows``).
     The join is a sort-merge join by choice. The per-set table grows with the
     data (one row per set), so it has no size bound that would make a
-    broadcast safe; a sort-merge join spills instead of failing, adaptive
-    execution can split the partition of a very large set, and the row-wise
-    scoring above it runs at full shuffle parallelism rather than in however
-    few tasks the point table's files happen to give.
+    broadcast safe; a sort-merge join spills instead of failing, and the
+    row-wise scoring above it runs at full shuffle parallelism rather than in
+    however few tasks the point table's files happen to give. A set with more
+    than ``spread_rows`` rows (copies of a re-polled match) is split over
+    several tasks.
     """
-    p, s = points.alias("p"), sets.hint("merge").alias("s")
-    cond = (F.col("p.match_id") == F.col("s.match_id")) & F.col("p.set_number").eqNullSafe(F.col("s.set_number"))
-    return p.join(s, cond, "left").select(
-        "p.*", F.col("s.set_score_team_1").alias("set_score_team_1"), F.col("s.set_score_team_2").alias("set_score_team_2")
+    return spread_join(
+        points, sets, ["match_id", "set_number"], "rows", how="left", null_safe=["set_number"],
+        spread_rows=spread_rows,
     )
 
 
@@ -101,10 +103,9 @@ def add_key_points(df: DataFrame, sets_to_win: int = 2) -> DataFrame:
     )
 
 
-def flag_points(points: DataFrame, sets_to_win: int = 2) -> DataFrame:
+def flag_points(points: DataFrame, sets_to_win: int = 2, spread_rows: int = DEFAULT_SPREAD_ROWS) -> DataFrame:
     """Every point row with set scores, parsed scores, leader and all five flags (no load time change)."""
-    sets = set_results(points).select("match_id", "set_number", "set_score_team_1", "set_score_team_2")
-    with_sets = attach_set_scores(points, sets)
+    with_sets = attach_set_scores(points, set_scores_with_rows(points), spread_rows)
     return add_key_points(add_leader(add_tiebreak_deuce(parse_scores(with_sets))), sets_to_win)
 
 

@@ -18,18 +18,21 @@ SET_KEYS = ["match_id", "set_number"]
 CLOSING_ORDER = ["game_number", "point_number", "created_at", "game_score_start", "point_score_start"]
 
 
+def _closing(points: DataFrame) -> DataFrame:
+    """Closing row of each set and the number of point rows the set holds, in one aggregate."""
+    present = [c for c in CLOSING_ORDER if c in points.columns]
+    packed = F.struct(*[F.col(c) for c in present])
+    closing = points.groupBy(*SET_KEYS).agg(F.max(packed).alias("closing"), F.count(F.lit(1)).alias("rows"))
+    return closing.select(*SET_KEYS, *[F.col(f"closing.{c}").alias(c) for c in present], "rows")
+
+
 def set_closing_rows(points: DataFrame) -> DataFrame:
     """Each set's last recorded row: greatest game then point number, ties to the latest
     load, then the greatest game and point score text (nulls lowest)."""
-    present = [c for c in CLOSING_ORDER if c in points.columns]
-    packed = F.struct(*[F.col(c) for c in present])
-    closing = points.groupBy(*SET_KEYS).agg(F.max(packed).alias("closing"))
-    return closing.select(*SET_KEYS, *[F.col(f"closing.{c}").alias(c) for c in present])
+    return _closing(points).drop("rows")
 
 
-def set_closing_scores(points: DataFrame) -> DataFrame:
-    """Closing row of each set with its game and point scores split leniently into numbers."""
-    closing = set_closing_rows(points)
+def _split_closing(closing: DataFrame) -> DataFrame:
     return closing.select(
         *SET_KEYS,
         "game_number",
@@ -38,22 +41,21 @@ def set_closing_scores(points: DataFrame) -> DataFrame:
         scoring.closing_games("game_score_start", 1).alias("games_team_2"),
         scoring.closing_points("point_score_start", 0).alias("points_team_1"),
         scoring.closing_points("point_score_start", 1).alias("points_team_2"),
+        *[c for c in ("rows",) if c in closing.columns],
     )
 
 
-def set_results(points: DataFrame) -> DataFrame:
-    """Winner of every set and the sets each team had won before it began.
+def set_closing_scores(points: DataFrame) -> DataFrame:
+    """Closing row of each set with its game and point scores split leniently into numbers."""
+    return _split_closing(set_closing_rows(points))
 
-    ``set_score_team_k`` counts sets of the same match with a smaller
-    ``set_number`` won by team k: 0 in the first set, never carried across
-    matches. A set with a null number is its own group; it starts at 0 and
-    counts for no other set.
-    """
-    scores = set_closing_scores(points)
+
+def _outcomes(points: DataFrame) -> DataFrame:
+    scores = _split_closing(_closing(points))
     winner = scoring.set_winner(
         F.col("games_team_1"), F.col("games_team_2"), F.col("points_team_1"), F.col("points_team_2")
     )
-    sets = scores.select(*SET_KEYS, winner.alias("winner"))
+    sets = scores.select(*SET_KEYS, winner.alias("winner"), "rows")
     before = Window.partitionBy("match_id").orderBy(F.col("set_number").asc_nulls_first()).rowsBetween(
         Window.unboundedPreceding, -1
     )
@@ -67,9 +69,26 @@ def set_results(points: DataFrame) -> DataFrame:
         "winner",
         won_before(1).alias("set_score_team_1"),
         won_before(2).alias("set_score_team_2"),
+        "rows",
     )
 
 
+def set_results(points: DataFrame) -> DataFrame:
+    """Winner of every set and the sets each team had won before it began.
+
+    ``set_score_team_k`` counts sets of the same match with a smaller
+    ``set_number`` won by team k: 0 in the first set, never carried across
+    matches. A set with a null number is its own group; it starts at 0 and
+    counts for no other set.
+    """
+    return _outcomes(points).drop("rows")
+
+
+def set_scores_with_rows(points: DataFrame) -> DataFrame:
+    """Set score at the start of every set, with the number of point rows in the set."""
+    return _outcomes(points).select(*SET_KEYS, "set_score_team_1", "set_score_team_2", "rows")
+
+
 def match_results(sets: DataFrame, sets_to_win: int = 2) -> DataFrame:
     """Sets won by each team and the match winner, from ``set_results`` rows.
 

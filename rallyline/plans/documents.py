@@ -18,6 +18,7 @@ from rallyline.operators import documents as docs_ops
 from rallyline.operators import matches as match_ops
 from rallyline.operators.flags import silver_points as score_silver_points
 from rallyline.operators.latest import latest_per_key
+from rallyline.operators.skew import spread_join
 from rallyline.operators.points import POINT_COLUMNS, in_playing_order, stamp_load_time
 from rallyline.operators.points import explode_points as unnest_points
 from rallyline.operators.points import union_point_batches as union_points
@@ -257,9 +258,14 @@ def bronze_points_from_docs(match_docs: DataFrame, score_docs: DataFrame, run_ts
 
 
 def bronze_matches_from_docs(match_docs: DataFrame, score_docs: DataFrame, run_ts: dt.datetime) -> DataFrame:
-    """Every match document whose id has a score document with sets, as bronze match rows."""
+    """Every match document whose id has a score document with sets, as bronze match rows.
+
+    Repeated landings of one id stay repeated; an id landed very many times
+    is spread over several join tasks.
+    """
     usable = docs_ops.ids_with_usable_scores(score_docs)
-    kept = match_docs.join(usable, "id", "left_semi")
+    landings = match_docs.groupBy("id").agg(F.count(F.lit(1)).alias("rows")).join(usable, "id", "left_semi")
+    kept = spread_join(match_docs, landings, ["id"], "rows", how="left_semi")
     return match_ops.project_matches(kept, run_ts)
 
 

@@ -15,6 +15,7 @@ from rallyline.functions import scoring
 from rallyline.functions.numeric import half_even_ratio
 from rallyline.operators import flags, sets
 from rallyline.operators.latest import latest_per_key
+from rallyline.operators.skew import spread_join
 from rallyline.plans import inputs
 from rallyline.session import new_run_dir, run_timestamp
 from rallyline.sources.sinks import write_replace
@@ -234,23 +235,17 @@ def point_sequence(spark: SparkSession, base_dir: str) -> DataFrame:
 
     The ranking runs over distinct positions (one row per point, whatever
     the number of loads) and is joined back to every row, so a match loaded
-    many times never puts all its copies into one window task.
+    many times never puts all its copies into one window task; a position
+    with very many copies is spread over several join tasks.
     """
     points = inputs.point_rows(spark, base_dir)
     order = Window.partitionBy("match_id").orderBy(
         F.col("set_number").asc_nulls_first(), F.col("game_number").asc_nulls_first(), F.col("point_number").asc_nulls_first()
     )
-    ranked = distinct_positions(points).withColumn("rally_index", F.dense_rank().over(order).cast("long"))
-    p, r = points.alias("p"), ranked.alias("r")
-    cond = (
-        (F.col("p.match_id") == F.col("r.match_id"))
-        & F.col("p.set_number").eqNullSafe(F.col("r.set_number"))
-        & F.col("p.game_number").eqNullSafe(F.col("r.game_number"))
-        & F.col("p.point_number").eqNullSafe(F.col("r.point_number"))
-    )
-    return p.join(r, cond, "inner").select(
-        "p.match_id", "p.set_number", "p.game_number", "p.point_number", "p.created_at", "r.rally_index"
-    )
+    positions = points.groupBy(*POSITION).agg(F.count(F.lit(1)).alias("rows"))
+    ranked = positions.withColumn("rally_index", F.dense_rank().over(order).cast("long"))
+    numbered = spread_join(points, ranked, POSITION, "rows", how="inner", null_safe=POSITION[1:])
+    return numbered.select(*POSITION, "created_at", "rally_index")
 
 
 def longest_games(spark: SparkSession, base_dir: str, top: int = 10) -> DataFrame:

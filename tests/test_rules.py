@@ -231,8 +231,11 @@ def test_silver_plan_shape(spark, sf001):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert "Python" not in plan
-    # Point rows are shuffled once, for the join with the per-set scores; the
-    # other three exchanges carry per-set rows (the aggregate, the set window,
-    # and the set side of the join).
-    assert plan.count("Exchange hashpartitioning") == 4
+    # Point rows are shuffled once, for the join with the per-set scores. The
+    # other exchanges carry per-set rows: the closing aggregate, the set window,
+    # the set side of the join, and a count of rows per set over two narrow
+    # columns that finds the sets to split.
+    assert plan.count("Exchange hashpartitioning") == 5
+    # The list of sets to split is broadcast once and reused for both join sides.
+    assert plan.count("BroadcastExchange") - plan.count("ReusedExchange") == 1
     assert "SortMergeJoin" in plan
