@@ -143,6 +143,29 @@ def score_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def set_point_conversion(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per match, set and team: set points held (distinct positions) and whether the team won the set.
+
+    Copies of a point from repeated loads count once. Only teams that held at
+    least one set point in the set get a row.
+    """
+    points = inputs.point_rows(spark, base_dir)
+    flagged = flags.flag_points(points, SETS_TO_WIN).where("is_set_point")
+    held = (
+        flagged.select("match_id", "set_number", "game_number", "point_number", F.col("leader").alias("team"))
+        .distinct()
+        .groupBy("match_id", "set_number", "team")
+        .agg(F.count(F.lit(1)).alias("set_points"))
+    )
+    winners = sets.set_results(points).select("match_id", "set_number", "winner")
+    h, w = held.alias("h"), winners.alias("w")
+    cond = (F.col("h.match_id") == F.col("w.match_id")) & F.col("h.set_number").eqNullSafe(F.col("w.set_number"))
+    return h.join(w, cond, "left").select(
+        "h.match_id", "h.set_number", "h.team", "h.set_points",
+        F.coalesce(F.col("w.winner") == F.col("h.team"), F.lit(False)).alias("converted"),
+    )
+
+
 # --- sets and matches -------------------------------------------------------
 
 

@@ -288,3 +288,13 @@ FROM (
 SCAN_POINT_TABLE_SQL = """
 SELECT match_id, set_number, game_number, game_score_start, point_number, point_score_start, created_at FROM point_rows
 """
+
+SET_POINT_CONVERSION_SQL = FLAGGED_POINTS_CTE + """
+, held AS (
+  SELECT match_id, set_number, leader AS team, count(*) AS set_points FROM (
+    SELECT DISTINCT match_id, set_number, game_number, point_number, leader FROM flagged WHERE is_set_point)
+  GROUP BY match_id, set_number, leader
+)
+SELECT h.match_id, h.set_number, h.team, h.set_points, coalesce(w.winner = h.team, false) AS converted
+FROM held h LEFT JOIN set_wins w ON w.match_id = h.match_id AND w.set_number IS NOT DISTINCT FROM h.set_number
+"""

@@ -28,6 +28,7 @@ CASES = [
     ("score_quality_report", sql.SCORE_QUALITY_REPORT_SQL),
     ("dedup_bronze_points", sql.DEDUP_BRONZE_POINTS_SQL),
     ("scan_point_table", sql.SCAN_POINT_TABLE_SQL),
+    ("set_point_conversion", sql.SET_POINT_CONVERSION_SQL),
 ]
 
 
