@@ -48,6 +48,11 @@ def date_literal(value: str | dt.date) -> Column:
     return F.lit(value)
 
 
+def days_since(as_of: str | dt.date, day: Column | str) -> Column:
+    """Whole days from ``day`` to the ``as_of`` date, as an int."""
+    return F.datediff(date_literal(as_of), _col(day)).cast("int")
+
+
 def normalised_side(side: Column | str) -> Column:
     """Playing side compared across records: lower-cased and trimmed."""
     return F.lower(F.trim(_col(side)))

@@ -86,10 +86,7 @@ def matches_missing_duration(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def last_played_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
     """Latest day of play per category, compared exactly."""
-    rows = inputs.match_rows(spark, base_dir).where(F.col("category").isNotNull())
-    return rows.groupBy("category").agg(
-        F.max(iso_date("played_at")).alias("last_played"), F.count(F.lit(1)).alias("match_rows_count")
-    )
+    return match_ops.last_played(inputs.match_rows(spark, base_dir), ["category"])
 
 
 def preview_matches(spark: SparkSession, base_dir: str, n: int = 5) -> DataFrame:

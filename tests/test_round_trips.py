@@ -67,3 +67,30 @@ def test_replace_keeps_old_contents_on_empty(spark, odd, tmp_path):
     assert spark.read.parquet(target).count() == rows.count()
     assert write_append(rows.limit(2), target)
     assert spark.read.parquet(target).count() == rows.count() + 2
+
+
+def test_read_query_over_named_frames(spark, odd):
+    from rallyline.sources.tables import read_query
+
+    rows = spark.read.parquet(f"{odd}/match_rows.parquet")
+    out = read_query(spark, "SELECT id, count(*) AS n FROM loaded GROUP BY id HAVING count(*) > 1", {"loaded": rows})
+    want = rows.groupBy("id").count().where("count > 1").count()
+    assert out.count() == want
+
+
+def test_last_played_by_other_keys(spark, odd):
+    from rallyline.operators.matches import last_played
+
+    rows = spark.read.parquet(f"{odd}/match_rows.parquet")
+    by_round = last_played(rows, ["category", "round_name"])
+    assert by_round.columns == ["category", "round_name", "last_played", "match_rows_count"]
+    kept = rows.where("category IS NOT NULL AND round_name IS NOT NULL").count()
+    assert by_round.agg(F.sum("match_rows_count")).first()[0] == kept
+
+
+def test_date_range_filter_reaches_the_scan(spark, odd):
+    from rallyline.operators.matches import played_between
+
+    rows = spark.read.parquet(f"{odd}/match_rows.parquet")
+    plan = played_between(rows, "2026-10-01", "2026-10-31")._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [IsNotNull(played_at), GreaterThanOrEqual(played_at,2026-10-01)" in plan
