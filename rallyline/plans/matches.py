@@ -106,8 +106,9 @@ def replace_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """Replace a stored table with the match rows and read it back; an empty frame would leave it alone."""
     rows = inputs.match_rows(spark, base_dir)
     target = new_run_dir(spark, "replace_table")
-    write_replace(rows.limit(1), target)
-    write_replace(rows.limit(0), target)
+    # Earlier contents: every row under another load time, so any leftover would show.
+    write_replace(rows.withColumn("created_at", F.lit(run_timestamp()).cast("timestamp")), target)
+    write_replace(rows.where(F.lit(False)), target)
     write_replace(rows, target)
     return spark.read.parquet(target)
 
