@@ -93,3 +93,30 @@ def test_alerts_are_key_points_once(spark, odd):
     assert keys.count() == keys.distinct().count()
     assert set(r["alert"] for r in out.select("alert").distinct().collect()) <= {"game_point", "set_point", "match_point"}
     assert out.where(F.col("leader") == 0).count() == 0
+
+
+def test_alerts_match_batch_key_points(spark, odd):
+    from rallyline.operators.flags import flag_points
+    from rallyline.operators.latest import latest_per_key
+    from rallyline.operators.points import explode_points
+
+    out = alerts.stream_key_point_alerts(spark, odd)
+    docs = spark.read.parquet(f"{odd}/score_docs.parquet").where(F.col("sets").isNotNull())
+    latest = latest_per_key(docs, ["id"], ["landed_at", "source_file"])
+    points = explode_points(latest, carry=["landed_at"]).withColumn("created_at", F.col("landed_at"))
+    flagged = flag_points(points).where("is_game_point")
+    kind = (F.when(F.col("is_match_point"), "match_point").when(F.col("is_set_point"), "set_point")
+            .otherwise("game_point"))
+    want = flagged.select(*alerts.ALERT_KEY[:-1], kind.alias("alert")).distinct()
+    got = out.select(*alerts.ALERT_KEY)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_alerts_over_slices_are_emitted_once(spark, odd):
+    landing, _ = _land_in_slices(spark, odd, "score_docs", 4)
+    run = tempfile.mkdtemp(prefix="alerts-run-")
+    alerts.run_key_point_alerts(spark, f"{landing}/*/*.parquet", f"{run}/a", f"{run}/ck", max_files_per_trigger=1)
+    out = alerts.read_alerts(spark, f"{run}/a")
+    keys = out.select(*alerts.ALERT_KEY)
+    assert keys.count() == keys.distinct().count() > 0
+    assert out.select("batch_id").distinct().count() > 1
