@@ -50,10 +50,24 @@ def game_score_team(game_score: Column | str, team: int) -> Column:
     return F.when(text.rlike(GAME_SCORE_PATTERN), F.get(F.split(text, "-"), team - 1).try_cast("int"))
 
 
+# White space as the patterns' \s matches it.
+WHITE_SPACE = " \t\n\x0b\f\r"
+
+
 def point_score_team(point_score: Column | str, team: int) -> Column:
-    """Point token of ``team`` (1 or 2), kept as text; ``'nan'`` and non-matching text give null."""
-    token = F.regexp_extract(_col(point_score), POINT_SCORE_PATTERN, team)
-    return F.nullif(F.nullif(token, F.lit("")), F.lit("nan"))
+    """Point token of ``team`` (1 or 2), kept as text; ``'nan'`` and non-matching text give null.
+
+    Once the text matches the pattern it holds exactly one ':' or '-', so the
+    token is its side of that separator with leading white space dropped (a
+    side made only of white space keeps its last character, as the pattern's
+    backtracking does). This costs one regular-expression test per row
+    instead of one extraction per team.
+    """
+    text = _col(point_score)
+    side = F.substring_index(F.translate(text, "-", ":"), ":", 1 if team == 1 else -1)
+    stripped = F.ltrim(side, F.lit(WHITE_SPACE))
+    token = F.when(stripped == "", F.right(side, F.lit(1))).otherwise(stripped)
+    return F.when(text.rlike(POINT_SCORE_PATTERN), F.nullif(token, F.lit("nan")))
 
 
 def is_tiebreak(g1: Column | str, g2: Column | str) -> Column:

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from rallyline.functions import scoring, text
 
-ALPHABET = list("0145 :-A\tna6")
+ALPHABET = list("0145 :-A\tna6\x0b")
 texts = st.lists(st.text(alphabet=ALPHABET, min_size=0, max_size=9), min_size=20, max_size=60)
 
 
@@ -39,7 +39,7 @@ def _python_minutes(s):
     return float(int(vals[0].group(1)) * 60 + int(vals[1].group(1)))
 
 
-@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=40, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(values=texts)
 def test_parsers_agree_with_python(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "s string")

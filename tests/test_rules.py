@@ -239,3 +239,14 @@ def test_silver_plan_shape(spark, sf001):
     # The list of sets to split is broadcast once and reused for both join sides.
     assert plan.count("BroadcastExchange") - plan.count("ReusedExchange") == 1
     assert "SortMergeJoin" in plan
+
+
+@pytest.mark.parametrize(
+    "text_value,tokens",
+    [("  :0", (" ", "0")), ("0:  ", ("0", " ")), ("\t :\t", (" ", "\t")), (" a : b ", ("a ", "b ")),
+     ("A-40 ", ("A", "40 ")), ("\x0b5-4", ("5", "4")), ("1:2:3", (None, None)), ("nan-nan", (None, None))],
+)
+def test_point_tokens_white_space_edges(spark, text_value, tokens):
+    df = spark.createDataFrame([(text_value, "1 - 1")], "point_score_start string, game_score_start string")
+    row = flags.parse_scores(df).first()
+    assert (row["point_score_team_1"], row["point_score_team_2"]) == tokens
