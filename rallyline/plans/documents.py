@@ -302,8 +302,8 @@ def ingest(
     point_count, match_count = Observation("bronze_points"), Observation("bronze_matches")
     observed_points = in_playing_order(points).observe(point_count, F.count(F.lit(1)).alias("rows"))
     observed_matches = matches.observe(match_count, F.count(F.lit(1)).alias("rows"))
-    wrote_points = not nothing and write_table(observed_points, point_path, incremental, probe=usable)
-    wrote_matches = not nothing and write_table(observed_matches, match_path, incremental, probe=match_docs)
+    wrote_points = not nothing and write_table(observed_points, point_path, incremental, skip_empty=False)
+    wrote_matches = not nothing and write_table(observed_matches, match_path, incremental, skip_empty=False)
     return IngestResult(
         matches=spark.read.parquet(match_path) if wrote_matches else matches,
         points=spark.read.parquet(point_path) if wrote_points else points,
