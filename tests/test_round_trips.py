@@ -94,3 +94,20 @@ def test_date_range_filter_reaches_the_scan(spark, odd):
     rows = spark.read.parquet(f"{odd}/match_rows.parquet")
     plan = played_between(rows, "2026-10-01", "2026-10-31")._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(played_at), GreaterThanOrEqual(played_at,2026-10-01)" in plan
+
+
+def test_range_scan_keeps_every_row(spark, tmp_path):
+    from rallyline.sources.tables import even_cut_points, range_predicates, scan_in_ranges
+
+    # Made-up rows: null ids, repeats, a wide spread and a single hot id.
+    rows = [(None, "a"), (None, "a"), (-5, "b"), (0, "c"), (7, "d"), (7, "d"), (1_000_000, "e")] + [(42, "h")] * 50
+    path = str(tmp_path / "t")
+    spark.createDataFrame(rows, "match_id long, v string").write.parquet(path)
+    frame = spark.read.parquet(path)
+    for n in (1, 2, 3, 8, 64):
+        out = scan_in_ranges(frame, "match_id", n)
+        assert out.exceptAll(frame).count() == 0 and frame.exceptAll(out).count() == 0
+    assert even_cut_points(5, 6, 8) == []
+    assert range_predicates("x", []) == ["1 = 1"]
+    single = spark.createDataFrame([(3, "z")] * 4, "match_id long, v string")
+    assert scan_in_ranges(single, "match_id", 8).count() == 4
