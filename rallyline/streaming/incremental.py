@@ -116,16 +116,18 @@ def run_incremental_load(
     t = IncrementalTargets(root)
     ts = run_ts or run_timestamp()
 
-    def landed_ids(path: str, batch_id: int) -> DataFrame:
-        return spark.read.parquet(path).where(F.col("batch_id") == batch_id).select("id")
+    def load_landed(path: str, batch_id: int) -> None:
+        landed = read_batches(spark, path)
+        if landed is not None:
+            load_ready(landed.where(F.col("batch_id") == batch_id).select("id"), already_loaded, t, ts)
 
     def land_scores(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch.where(F.col("sets").isNotNull()), t.landed_scores, batch_id)
-        load_ready(landed_ids(t.landed_scores, batch_id), already_loaded, t, ts)
+        load_landed(t.landed_scores, batch_id)
 
     def land_matches(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, t.landed_matches, batch_id)
-        load_ready(landed_ids(t.landed_matches, batch_id), already_loaded, t, ts)
+        load_landed(t.landed_matches, batch_id)
 
     scores = stream_source(spark, score_source, schemas.LANDED_SCORE_DOCUMENT, max_files_per_trigger)
     run_available(scores.writeStream.foreachBatch(land_scores), t.score_checkpoint)

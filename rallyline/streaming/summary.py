@@ -3,8 +3,9 @@
 The stream's state holds the latest document of every match id. Each
 micro-batch then updates only the summary groups it touches: the groups of
 the changed ids' new documents and of their previous documents. Those groups
-are recomputed from the per-id table and written as one batch; a group left
-empty is written with a zero count and dropped by readers.
+are recounted from the stored per-id rows of their members and written as
+one batch; a group left empty is written with a zero count and dropped by
+readers.
 """
 
 from __future__ import annotations
@@ -15,7 +16,16 @@ from pyspark.sql import functions as F
 from rallyline import schemas
 from rallyline.functions.text import duration_minutes, iso_date
 from rallyline.session import new_run_dir
-from rallyline.streaming.tables import read_batches, read_latest, run_available, stream_source, table_glob, write_batch
+from rallyline.operators.latest import latest_per_key
+from rallyline.streaming.tables import (
+    BATCH,
+    read_batches,
+    read_latest,
+    run_available,
+    stream_source,
+    table_glob,
+    write_batch,
+)
 
 GROUP = ["category", "played_at"]
 
@@ -35,18 +45,28 @@ def _valid(df: DataFrame) -> DataFrame:
 
 
 def update_summary(updates: DataFrame, target: str, batch_id: int) -> None:
-    """Store the batch's changed ids, then rewrite the summary groups they touch."""
+    """Store the batch's changed ids, then rewrite the summary groups they touch.
+
+    Only rows that can matter are aggregated: the earlier values of the
+    changed ids (to find the groups they leave), and the ids that ever sat in
+    a touched group (to recount those groups). The shuffled work therefore
+    grows with the batch, not with the history.
+    """
     spark = updates.sparkSession
     per_id, summary = f"{target}/per_match", f"{target}/summary"
     write_batch(updates, per_id, batch_id)
-    changed = read_batches(spark, per_id).where(F.col("batch_id") == batch_id).drop("batch_id")
-    previous = read_latest(spark, per_id, ["id"], before=batch_id)
-    touched = changed.select(*GROUP)
-    if previous is not None:
-        touched = touched.unionByName(previous.join(changed.select("id"), "id", "left_semi").select(*GROUP))
-    touched = _valid(touched).distinct()
-    current = _valid(read_latest(spark, per_id, ["id"], upto=batch_id))
-    recomputed = current.join(touched, GROUP, "left_semi").groupBy(*GROUP).agg(
+    stored = read_batches(spark, per_id)
+    if stored is None:
+        return
+    history = stored.where(F.col(BATCH) <= batch_id)
+    changed = history.where(F.col(BATCH) == batch_id).drop(BATCH)
+    earlier = history.where(F.col(BATCH) < batch_id).join(changed.select("id"), "id", "left_semi")
+    previous = latest_per_key(earlier, ["id"], [BATCH]).drop(BATCH)
+    touched = _valid(changed.select(*GROUP).unionByName(previous.select(*GROUP))).distinct()
+    candidates = history.join(touched, GROUP, "left_semi").select("id").distinct()
+    current = latest_per_key(history.join(candidates, "id", "left_semi"), ["id"], [BATCH]).drop(BATCH)
+    members = current.join(touched, GROUP, "left_semi")
+    recomputed = members.groupBy(*GROUP).agg(
         F.count(F.lit(1)).alias("match_count"), F.avg("minutes").alias("avg_duration_minutes")
     )
     groups = touched.join(recomputed, GROUP, "left").select(

@@ -86,6 +86,8 @@ def write_point_batch(docs: DataFrame, target: str, batch_id: int) -> None:
     spark = docs.sparkSession
     write_batch(docs, f"{target}/documents", batch_id)
     stored = read_batches(spark, f"{target}/documents", STORED_DOCUMENT)
+    if stored is None:
+        return
     stored = stored.where(F.col("batch_id") == batch_id).drop("batch_id")
     write_batch(in_playing_order(explode_points(stored)), f"{target}/points", batch_id)
     write_batch(stored.select(F.col("id").alias("match_id")), f"{target}/matches", batch_id)

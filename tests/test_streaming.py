@@ -120,3 +120,51 @@ def test_alerts_over_slices_are_emitted_once(spark, odd):
     keys = out.select(*alerts.ALERT_KEY)
     assert keys.count() == keys.distinct().count() > 0
     assert out.select("batch_id").distinct().count() > 1
+
+
+def test_summary_follows_a_match_into_another_group(spark, tmp_path):
+    import datetime as dt
+
+    from rallyline import schemas
+
+    # Made-up documents: match 1 lands as 'men', then again as 'women'; match 2 stays 'men'.
+    def doc(i, category, landed, duration):
+        return {"id": i, "self": f"/m/{i}", "url": f"/u/{i}", "category": category, "played_at": "2026-11-30",
+                "duration": duration, "landed_at": landed, "source_file": f"f{i}-{landed:%H}"}
+
+    t0 = dt.datetime(2026, 12, 1, 8)
+    batches = [
+        [doc(1, "men", t0, "01:00"), doc(2, "men", t0, "02:00")],
+        [doc(1, "women", t0 + dt.timedelta(hours=2), "01:30")],
+        [doc(2, "men", t0 - dt.timedelta(hours=1), "09:00")],  # older copy arriving late: no change
+    ]
+    landing = str(tmp_path / "landing")
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, schemas.LANDED_MATCH_DOCUMENT).write.parquet(f"{landing}/part-{i}")
+    run = str(tmp_path / "run")
+    summary.run_stream_match_summary(spark, f"{landing}/*/*.parquet", f"{run}/t", f"{run}/ck", max_files_per_trigger=1)
+    got = {(r["category"], r["match_count"], r["avg_duration_minutes"]) for r in summary.read_summary(spark, f"{run}/t").collect()}
+    assert got == {("men", 1, 120.0), ("women", 1, 90.0)}
+
+
+def test_jobs_survive_empty_micro_batches(spark, odd, tmp_path):
+    from rallyline import schemas
+
+    def landing_with_empty_first(name, schema):
+        folder = str(tmp_path / f"landing-{name}")
+        spark.createDataFrame([], schema).coalesce(1).write.parquet(f"{folder}/part-000")
+        spark.read.parquet(f"{odd}/{name}.parquet").coalesce(1).write.parquet(f"{folder}/part-001")
+        return f"{folder}/*/*.parquet"
+
+    matches = landing_with_empty_first("match_docs", schemas.LANDED_MATCH_DOCUMENT)
+    scores = landing_with_empty_first("score_docs", schemas.LANDED_SCORE_DOCUMENT)
+    run = str(tmp_path / "run")
+    upserts.run_upsert_match_rows(spark, matches, f"{run}/m", f"{run}/ck-m", max_files_per_trigger=1)
+    assert_same_rows(upserts.read_match_table(spark, f"{run}/m"), sql.UPSERT_MATCH_ROWS_SQL, odd)
+    upserts.run_upsert_bronze_points(spark, scores, f"{run}/p", f"{run}/ck-p", max_files_per_trigger=1)
+    assert_same_rows(upserts.read_point_table(spark, f"{run}/p"), sql.UPSERT_BRONZE_POINTS_SQL, odd)
+    loaded = spark.read.parquet(f"{odd}/match_rows.parquet")
+    t = incremental.run_incremental_load(spark, matches, scores, loaded, f"{run}/inc", max_files_per_trigger=1)
+    assert_same_rows(incremental.loaded_matches(spark, t), sql.INCREMENTAL_LOAD_SQL, odd)
+    alerts.run_key_point_alerts(spark, scores, f"{run}/a", f"{run}/ck-a", max_files_per_trigger=1)
+    assert alerts.read_alerts(spark, f"{run}/a").count() > 0
