@@ -281,16 +281,23 @@ def ingest(
     target_dir: str,
     incremental: bool = False,
     run_ts: dt.datetime | None = None,
+    fail_on_rejects: bool = False,
 ) -> IngestResult:
     """Load landed documents into the bronze point table, then the bronze match table.
 
     Replaces both tables by default, appends in incremental mode; empty input
     (no match document, or no score document with sets) writes nothing.
     Points are written before matches, so a match row never appears without
-    its points.
+    its points. With ``fail_on_rejects`` a match without a usable score
+    document stops the load before anything is written, naming up to ten
+    such ids; otherwise the ids are returned as ``rejects``.
     """
     ts = run_ts or run_timestamp()
     spark = match_docs.sparkSession
+    if fail_on_rejects:
+        sample = [r["id"] for r in rejected_matches(match_docs, score_docs).orderBy("id").limit(10).collect()]
+        if sample:
+            raise ValueError(f"matches without a usable score document, for example {sample}")
     points = bronze_points_from_docs(match_docs, score_docs, ts)
     matches = bronze_matches_from_docs(match_docs, score_docs, ts)
     point_path, match_path = f"{target_dir}/fact_point", f"{target_dir}/fact_match"

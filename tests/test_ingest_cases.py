@@ -168,3 +168,14 @@ def test_players_from_responses(spark, tmp_path):
     rows = built.records.collect()
     assert [(r["id"], r["name"], r["side"], r["connections_pair"]) for r in rows] == [(7, "Cora Test ", "DRIVE", None)]
     assert [r["file_id"] for r in built.rejects.collect()] == [13]
+
+
+def test_strict_ingest_names_rejects_and_writes_nothing(spark, tmp_path):
+    import pytest
+
+    match_docs, score_docs = _frames(spark)
+    with pytest.raises(ValueError, match=r"\[2, 3\]"):
+        documents.ingest(match_docs, score_docs, str(tmp_path / "bronze"), fail_on_rejects=True)
+    assert not (tmp_path / "bronze").exists()
+    ok = documents.ingest(match_docs.where(F.col("id").isin(1, 4)), score_docs, str(tmp_path / "b2"), fail_on_rejects=True)
+    assert ok.counts["match_rows"] == 3
