@@ -234,6 +234,60 @@ def pair_records(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def player_category_records(spark: SparkSession, base_dir: str, sets_to_win: int = 2) -> DataFrame:
+    """Per player and category: matches played, sets won and matches won, from the latest documents.
+
+    Each match counts once per player, from its latest match document (null
+    categories skipped, compared exactly). Sets are won by the rule used for
+    set results, read from each set's last game and point in the latest score
+    document with sets; a team wins the match when its won sets reach
+    ``sets_to_win`` first in set order. Matches without a score document add
+    a match and no sets.
+    """
+    latest = docs_ops.latest_match_docs(inputs.match_docs(spark, base_dir)).where(F.col("category").isNotNull())
+    teams = latest.select(
+        "id",
+        "category",
+        F.explode(
+            F.array(
+                F.struct(F.lit(1).alias("team"), _team_member_ids(F.col("players.team_1")).alias("members")),
+                F.struct(F.lit(2).alias("team"), _team_member_ids(F.col("players.team_2")).alias("members")),
+            )
+        ).alias("t"),
+    ).select("id", "category", "t.team", F.explode("t.members").alias("player_id"))
+    scores = docs_ops.latest_usable_score_docs(inputs.score_docs(spark, base_dir)).select(
+        "id", docs_ops.set_winners_of_document(F.col("sets")).alias("w")
+    )
+
+    def won_sets(team: int) -> F.Column:
+        return F.size(F.filter("w", lambda x: x == team))
+
+    def reach(team: int) -> F.Column:
+        wins_at = F.filter(F.transform("w", lambda x, i: F.when(x == team, i)), lambda i: i.isNotNull())
+        return F.try_element_at(wins_at, F.lit(sets_to_win))
+
+    results = scores.select(
+        "id",
+        won_sets(1).alias("won_1"),
+        won_sets(2).alias("won_2"),
+        F.when(reach(1).isNotNull() & (reach(2).isNull() | (reach(1) < reach(2))), 1)
+        .when(reach(2).isNotNull(), 2)
+        .otherwise(0)
+        .alias("match_winner"),
+    )
+    joined = teams.join(results, "id", "left")
+    sets_won = F.when(F.col("team") == 1, F.col("won_1")).otherwise(F.col("won_2"))
+    per_match = joined.groupBy("player_id", "category", "id").agg(
+        F.sum(F.coalesce(sets_won, F.lit(0))).alias("sets_won"),
+        F.max(F.coalesce(F.col("match_winner") == F.col("team"), F.lit(False))).alias("won"),
+    )
+    return per_match.groupBy("player_id", "category").agg(
+        F.count(F.lit(1)).alias("matches"),
+        F.sum("sets_won").cast("long").alias("sets_won"),
+        F.count(F.when(F.col("won"), 1)).alias("matches_won"),
+    )
+
+
 # --- bronze ingest and full refresh ------------------------------------------
 
 

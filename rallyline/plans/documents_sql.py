@@ -233,3 +233,48 @@ sides AS (
 SELECT pair, count(DISTINCT id) AS match_count, coalesce(sum(won), 0) AS sets_won
 FROM sides WHERE pair IS NOT NULL GROUP BY pair
 """
+
+PLAYER_CATEGORY_RECORDS_SQL = "WITH" + _LATEST_MATCH + "," + _LATEST_USABLE + r""",
+set_ends AS (
+  SELECT id, CAST(generate_subscripts(sets, 1) AS INTEGER) AS k, unnest(sets) AS st FROM latest_usable
+),
+set_wins_doc AS (
+  SELECT id, k,
+    CASE WHEN g1 > g2 OR (g1 = g2 AND t1 > t2) THEN 1 WHEN g2 > g1 OR (g1 = g2 AND t2 > t1) THEN 2 ELSE 0 END AS w
+  FROM (SELECT id, k,
+    TRY_CAST(regexp_extract(string_split(st.games[-1].game_score, '-')[1], '^\s*(\d+)\s*$', 1) AS INTEGER) AS g1,
+    TRY_CAST(regexp_extract(string_split(st.games[-1].game_score, '-')[2], '^\s*(\d+)\s*$', 1) AS INTEGER) AS g2,
+    TRY_CAST(regexp_extract(string_split_regex(st.games[-1].points[-1], '[:\-]')[1], '^\s*(\d+)\s*$', 1) AS INTEGER) AS t1,
+    TRY_CAST(regexp_extract(string_split_regex(st.games[-1].points[-1], '[:\-]')[2], '^\s*(\d+)\s*$', 1) AS INTEGER) AS t2
+    FROM set_ends)
+),
+running AS (
+  SELECT id, k, w,
+    sum(CASE WHEN w = 1 THEN 1 ELSE 0 END) OVER (PARTITION BY id ORDER BY k) AS r1,
+    sum(CASE WHEN w = 2 THEN 1 ELSE 0 END) OVER (PARTITION BY id ORDER BY k) AS r2
+  FROM set_wins_doc
+),
+results AS (
+  SELECT id, count(*) FILTER (WHERE w = 1) AS won_1, count(*) FILTER (WHERE w = 2) AS won_2,
+    min(k) FILTER (WHERE r1 >= 2) AS reach_1, min(k) FILTER (WHERE r2 >= 2) AS reach_2
+  FROM running GROUP BY id
+),
+teams AS (
+  SELECT DISTINCT id, category, 1 AS team, unnest(list_filter([x.id FOR x IN players['team_1']], lambda v: v IS NOT NULL)) AS player_id
+  FROM latest_match WHERE category IS NOT NULL
+  UNION
+  SELECT DISTINCT id, category, 2 AS team, unnest(list_filter([x.id FOR x IN players['team_2']], lambda v: v IS NOT NULL)) AS player_id
+  FROM latest_match WHERE category IS NOT NULL
+),
+per_match AS (
+  SELECT t.player_id, t.category, t.id,
+    sum(coalesce(CASE WHEN t.team = 1 THEN r.won_1 ELSE r.won_2 END, 0)) AS sets_won,
+    bool_or(coalesce(CASE WHEN r.reach_1 IS NOT NULL AND (r.reach_2 IS NULL OR r.reach_1 < r.reach_2) THEN 1
+                          WHEN r.reach_2 IS NOT NULL THEN 2 ELSE 0 END = t.team, false)) AS won
+  FROM teams t LEFT JOIN results r ON r.id = t.id
+  GROUP BY t.player_id, t.category, t.id
+)
+SELECT player_id, category, count(*) AS matches, CAST(sum(sets_won) AS BIGINT) AS sets_won,
+  count(*) FILTER (WHERE won) AS matches_won
+FROM per_match GROUP BY player_id, category
+"""

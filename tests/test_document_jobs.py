@@ -24,6 +24,7 @@ CASES = [
     ("yesterdays_matches", sql.YESTERDAYS_MATCHES_SQL, None),
     ("player_match_counts", sql.PLAYER_MATCH_COUNTS_SQL, None),
     ("pair_records", sql.PAIR_RECORDS_SQL, None),
+    ("player_category_records", sql.PLAYER_CATEGORY_RECORDS_SQL, None),
 ]
 
 RUN_TIME_CASES = [
