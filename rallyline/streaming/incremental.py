@@ -56,11 +56,20 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
+def _present(ids: DataFrame, key: str, table: DataFrame, table_key: str) -> DataFrame:
+    """The ids (column ``key``) that ``table`` holds.
+
+    The large table is filtered by the small id set, so the id set is the
+    side that can be broadcast; the table is scanned, never shuffled.
+    """
+    return table.select(F.col(table_key).alias(key)).join(ids, key, "left_semi").distinct()
+
+
 def _not_in(df: DataFrame, key: str, spark: SparkSession, path: str, other_key: str) -> DataFrame:
     existing = _read_or_none(spark, path)
     if existing is None:
         return df
-    return df.join(existing.select(F.col(other_key).alias(key)).distinct(), key, "left_anti")
+    return df.join(_present(df.select(key).distinct(), key, existing, other_key), key, "left_anti")
 
 
 def load_ready(candidates: DataFrame, already_loaded: DataFrame, t: IncrementalTargets, run_ts: dt.datetime) -> None:
@@ -71,8 +80,9 @@ def load_ready(candidates: DataFrame, already_loaded: DataFrame, t: IncrementalT
     if landed_matches is None or landed_scores is None:
         return
     ids = candidates.select("id").distinct()
-    ids = ids.join(landed_matches.select("id"), "id", "left_semi").join(landed_scores.select("id"), "id", "left_semi")
-    ids = ids.join(already_loaded.select("id"), "id", "left_anti")
+    ids = ids.join(_present(ids, "id", landed_matches, "id"), "id", "left_semi")
+    ids = ids.join(_present(ids, "id", landed_scores, "id"), "id", "left_semi")
+    ids = ids.join(_present(ids, "id", already_loaded, "id"), "id", "left_anti")
     ids = _not_in(ids, "id", spark, t.bronze_match, "id").persist()
     try:
         if ids.isEmpty():
