@@ -42,7 +42,9 @@ def emit_alerts(batch: DataFrame, target: str, batch_id: int) -> None:
     alerts = key_point_alerts(latest)
     earlier = read_batches(spark, target, before=batch_id)
     if earlier is not None:
-        alerts = alerts.join(earlier.select(*ALERT_KEY), ALERT_KEY, "left_anti")
+        # Probe the alert history with this batch's keys (the broadcastable side), then drop repeats.
+        seen = earlier.select(*ALERT_KEY).join(alerts.select(*ALERT_KEY), ALERT_KEY, "left_semi").distinct()
+        alerts = alerts.join(seen, ALERT_KEY, "left_anti")
     write_batch(alerts, target, batch_id)
 
 
