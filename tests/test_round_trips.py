@@ -111,3 +111,36 @@ def test_range_scan_keeps_every_row(spark, tmp_path):
     assert range_predicates("x", []) == ["1 = 1"]
     single = spark.createDataFrame([(3, "z")] * 4, "match_id long, v string")
     assert scan_in_ranges(single, "match_id", 8).count() == 4
+
+
+def test_flatten_records_depths(spark):
+    from rallyline.operators.documents import flatten_records
+
+    df = spark.createDataFrame([(1, {"a": {"b": 2, "c": None}, "d": [1, 2]})], "id int, s struct<a: struct<b: int, c: string>, d: array<int>>")
+    assert flatten_records(df).columns == ["id", "s_a_b", "s_a_c", "s_d"]
+    assert flatten_records(df, max_level=1).columns == ["id", "s_a", "s_d"]
+    assert flatten_records(df, sep=".").first()["s.a.b"] == 2
+    nulls = spark.createDataFrame([(1, None)], "id int, s struct<a: struct<b: int>>")
+    assert flatten_records(nulls).first()["s_a_b"] is None
+
+
+def test_sheet_text_blanks_nulls_and_nan(spark):
+    import datetime as dt
+
+    from rallyline.sources.sinks import as_sheet_text
+
+    df = spark.createDataFrame(
+        [("x", dt.date(2026, 1, 2), 3, float("nan")), (None, None, None, 1.5)],
+        "c string, d date, n bigint, v double",
+    )
+    rows = [tuple(r) for r in as_sheet_text(df).collect()]
+    assert rows == [("x", "2026-01-02", "3", ""), ("", "", "", "1.5")]
+
+
+def test_read_table_with_declared_schema(spark, odd):
+    from rallyline import schemas
+    from rallyline.sources.tables import read_table
+
+    rows = read_table(spark, odd, "match_rows", schemas.BRONZE_MATCH)
+    assert rows.schema.fieldNames() == [f.name for f in schemas.BRONZE_MATCH.fields]
+    assert rows.count() == spark.read.parquet(f"{odd}/match_rows.parquet").count()
