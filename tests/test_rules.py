@@ -250,3 +250,15 @@ def test_point_tokens_white_space_edges(spark, text_value, tokens):
     df = spark.createDataFrame([(text_value, "1 - 1")], "point_score_start string, game_score_start string")
     row = flags.parse_scores(df).first()
     assert (row["point_score_team_1"], row["point_score_team_2"]) == tokens
+
+
+@pytest.mark.parametrize(
+    "num,den,want",
+    [(100, 16, 6.2), (300, 16, 18.8), (1250, 1000, 1.2), (1350, 1000, 1.4), (1, 3, 0.3), (2, 3, 0.7),
+     (0, 5, 0.0), (5, 0, None), (7, 7, 1.0)],
+)
+def test_half_even_ratio_ties(spark, num, den, want):
+    from rallyline.functions.numeric import half_even_ratio
+
+    df = spark.createDataFrame([(num, den)], "k long, n long")
+    assert df.select(half_even_ratio(F.col("k"), F.col("n")).alias("r")).first()["r"] == want
