@@ -144,3 +144,13 @@ def test_read_table_with_declared_schema(spark, odd):
     rows = read_table(spark, odd, "match_rows", schemas.BRONZE_MATCH)
     assert rows.schema.fieldNames() == [f.name for f in schemas.BRONZE_MATCH.fields]
     assert rows.count() == spark.read.parquet(f"{odd}/match_rows.parquet").count()
+
+
+def test_range_scan_pushes_its_predicates(spark, odd):
+    from rallyline.sources.tables import scan_in_ranges
+
+    frame = spark.read.parquet(f"{odd}/point_rows.parquet")
+    plan = scan_in_ranges(frame, "match_id", 4)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan parquet") == 4
+    assert "PushedFilters: [Or(LessThan(match_id," in plan
+    assert "GreaterThanOrEqual(match_id," in plan
