@@ -10,16 +10,19 @@ import pyarrow as pa
 
 from rallyline.llm import textbatch
 
-# Words that one Python worker remembers; some 100 MB. Results do not depend on it.
-REMEMBERED_WORDS = 400_000
+# Words that one Python worker remembers; some 50 MB. Results do not depend on it.
+REMEMBERED_WORDS = 250_000
+SEPARATOR = "~"
+JOINED_WORDS = 256
 
 
 class WordEncoder:
-    """Encodes texts with a tokenizers file that drops white space, one distinct word at a time.
+    """Encodes texts with a tokenizers file, one distinct word at a time.
 
-    Such a tokenizer never merges across white space, so a text's ids are its
-    words' ids in a row. Most words of a corpus repeat, and a repeated word is
-    only looked up.
+    It is for vocabularies that drop white space. A text's ids are then the ids
+    of its words in a row. Most words of a corpus repeat, and a
+    repeated word is only looked up. New words are encoded many at once, as a
+    text with a separator between them whose id shows where each word ends.
     """
 
     def __init__(self, path: str):
@@ -28,17 +31,30 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.vocabulary_size = self.tokenizer.get_vocab_size()
+        self.separator = self._ids([SEPARATOR])[0]
         self.known: dict[str, bytes] = {}
 
+    def _ids(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, words: list[str]) -> None:
+        """Encode new words; those that hold the separator by themselves."""
+        alone = [w for w in words if SEPARATOR in w] if len(self.separator) == 1 else words
+        self.known.update(zip(alone, (ids.tobytes() for ids in self._ids(alone)), strict=True))
+        together = [w for w in words if w not in self.known]
+        groups = [together[i : i + JOINED_WORDS] for i in range(0, len(together), JOINED_WORDS)]
+        for group, ids in zip(groups, self._ids([f" {SEPARATOR} ".join([*g, ""]) for g in groups]), strict=True):
+            ends, coded = (4 * np.flatnonzero(ids == self.separator)).tolist(), ids.tobytes()
+            starts = [0, *(end + 4 for end in ends[:-1])]
+            self.known.update(zip(group, [coded[a:b] for a, b in zip(starts, ends, strict=True)], strict=True))
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of all texts as one array, and the number of ids of each text."""
         rows, word_ids, vocabulary = textbatch.words(texts)
         words = vocabulary.to_pylist()
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
-        unknown = [w for w in words if w not in self.known]
-        for word, found in zip(unknown, self.tokenizer.encode_batch_fast(unknown, add_special_tokens=False), strict=True):
-            self.known[word] = np.array(found.ids, np.uint32).tobytes()
+        if len(self.known) > REMEMBERED_WORDS:  # common words are in these texts too, and stay
+            self.known = {w: self.known[w] for w in words if w in self.known}
+        self._learn([w for w in words if w not in self.known])
         coded = [self.known[w] for w in words]
         ids = np.frombuffer(b"".join(coded), np.uint32)
         sizes = np.fromiter(map(len, coded), np.int64, len(coded)) // 4

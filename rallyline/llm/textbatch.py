@@ -2,7 +2,7 @@
 
 A word is a run of characters other than space, tab, line feed, vertical tab,
 form feed and carriage return. Spark hands texts to these helpers in Arrow
-batches; every helper works on a slice of a few megabytes, so memory does not
+batches; every helper works on a slice of some megabytes, so memory does not
 follow the size of a batch.
 """
 
@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 TEXT = pa.large_string()
 
 
