@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from functools import lru_cache
 
 import numpy as np
@@ -10,8 +11,9 @@ import pyarrow as pa
 
 from rallyline.llm import textbatch
 
-# Words that one Python worker remembers; some 50 MB. Results do not depend on it.
-REMEMBERED_WORDS = 250_000
+# Words that one Python worker remembers; some 100 MB. Results do not depend on it.
+REMEMBERED_WORDS = 450_000
+CLOSED = re.compile(rb"([a-z])([.,;:!?])")
 SEPARATOR = "~"
 JOINED_WORDS = 256
 
@@ -19,10 +21,11 @@ JOINED_WORDS = 256
 class WordEncoder:
     """Encodes texts with a tokenizers file, one distinct word at a time.
 
-    It is for vocabularies that drop white space. A text's ids are then the ids
-    of its words in a row. Most words of a corpus repeat, and a
-    repeated word is only looked up. New words are encoded many at once, as a
-    text with a separator between them whose id shows where each word ends.
+    It is for vocabularies that ignore case, drop white space, and never join a
+    letter to a punctuation mark. A text's ids are then the ids of its words in a
+    row, with case and closing marks out of the way. Most words of a corpus
+    repeat, and a repeated word is only looked up. New words are encoded many at
+    once, as a text with a separator between them whose id shows where each ends.
     """
 
     def __init__(self, path: str):
@@ -50,7 +53,8 @@ class WordEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of all texts as one array, and the number of ids of each text."""
-        rows, word_ids, vocabulary = textbatch.words(texts)
+        plain = [CLOSED.sub(rb"\1 \2", t.encode().translate(textbatch.LOWER)) for t in texts.to_pylist()]
+        rows, word_ids, vocabulary = textbatch.words(pa.array(plain, pa.large_binary()).cast(textbatch.TEXT))
         words = vocabulary.to_pylist()
         if len(self.known) > REMEMBERED_WORDS:  # common words are in these texts too, and stay
             self.known = {w: self.known[w] for w in words if w in self.known}

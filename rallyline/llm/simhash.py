@@ -33,13 +33,12 @@ SHINGLE_WORDS = 3
 MOST_BITS = 3
 SEED = 42
 HALF = 32
-LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 BLOCK = 1 << 16
 
 
 def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
     """The 64-bit fingerprint of one text, as an unsigned number; 0 for a text without words."""
-    words = (text or "").encode("utf-8", "surrogatepass").translate(LOWER).split()
+    words = (text or "").encode("utf-8", "surrogatepass").translate(textbatch.LOWER).split()
     if not words:
         return 0
     joined = b" ".join(words)

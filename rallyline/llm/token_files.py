@@ -50,7 +50,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
                       text_bytes_per_file: int = TEXT_BYTES_PER_FILE) -> None:
     """Encode every text of ``docs`` (doc_id, text) and write the ids, each document closed by ``end_id``, to ``folder``.
 
-    ``tokenizer`` is the path of a tokenizers file that drops white space, the
+    ``tokenizer`` is the path of a tokenizers file as ``WordEncoder`` expects it, the
     same on every executor. A null text counts as empty and gives ``end_id``
     alone. Rows without a doc_id come first; rows that share one are ordered by
     a hash of their text. An empty table gives a folder without documents.
