@@ -107,18 +107,19 @@ def leaks(docs: DataFrame, questions: DataFrame) -> DataFrame:
     laid = (
         p.join(q, (F.col("p.item_id").eqNullSafe(F.col("q.item_id"))) & (F.col("p.names") == F.col("q.names")))
         .join(d, F.col("p.doc_id").eqNullSafe(F.col("d.doc_id")) & (F.col("p.text_key") == F.col("d.text_key")))
-        .select("p.doc_id", "p.text_key", "p.item_id", "shift", "words", "values",
+        .select("p.doc_id", "p.text_key", "p.item_id", "p.names", "shift", "words", "values",
                 _template(F.col("d.text"), names=True).alias("doc_words"), _values(F.col("d.text")).alias("doc_values"))
     )
-    agreeing = F.filter(
-        F.sequence(F.lit(0), F.size("words") - 1), lambda i: _at("doc_words", i + F.col("shift")) == _at("words", i)
-    )
+    places = F.sequence(F.lit(0), F.size("words") - 1)
+    agreeing = F.filter(places, lambda i: _at("doc_words", i + F.col("shift")) == _at("words", i))
+    # The form without name placeholders is for copies in which no word looks like a name.
+    own_form = F.col("names") | ~F.exists(places, lambda i: F.coalesce(_at("doc_words", i + F.col("shift")) == NAME, F.lit(False)))
     slots = F.transform(
         F.filter("agreeing", lambda i: _at("words", i).isin(NAME, NUMBER, UNIT)),
         lambda i: F.struct(_at("values", i).alias("asked"), _at("doc_values", i + F.col("shift")).alias("found")),
     )
     consistent = F.size(F.array_distinct("slots")) == F.size(F.array_distinct(F.transform("slots", lambda s: s["asked"])))
-    found = computed_once(computed_once(laid).withColumn("agreeing", agreeing))
+    found = computed_once(computed_once(laid).where(own_form).withColumn("agreeing", agreeing))
     found = computed_once(found.withColumn("slots", slots))
     enough = F.size("agreeing") >= F.least(F.lit(LEAST_WORDS), F.size("words"))
     changed = F.exists("slots", lambda s: s["asked"] != s["found"])
