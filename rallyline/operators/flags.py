@@ -82,7 +82,7 @@ def attach_set_scores(points: DataFrame, sets: DataFrame, spread_rows: int = DEF
     """
     return spread_join(
         points, sets, ["match_id", "set_number"], "rows", how="left", null_safe=["set_number"],
-        spread_rows=spread_rows,
+        spread_rows=spread_rows, spread_by=["created_at"] if "created_at" in points.columns else None,
     )
 
 

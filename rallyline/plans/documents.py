@@ -319,7 +319,7 @@ def bronze_matches_from_docs(match_docs: DataFrame, score_docs: DataFrame, run_t
     """
     usable = docs_ops.ids_with_usable_scores(score_docs)
     landings = match_docs.groupBy("id").agg(F.count(F.lit(1)).alias("rows")).join(usable, "id", "left_semi")
-    kept = spread_join(match_docs, landings, ["id"], "rows", how="left_semi")
+    kept = spread_join(match_docs, landings, ["id"], "rows", how="left_semi", spread_by=["landed_at", "source_file"])
     return match_ops.project_matches(kept, run_ts)
 
 
@@ -339,8 +339,9 @@ def ingest(
 ) -> IngestResult:
     """Load landed documents into the bronze point table, then the bronze match table.
 
-    Replaces both tables by default, appends in incremental mode; empty input
-    (no match document, or no score document with sets) writes nothing.
+    Replaces both tables by default, appends in incremental mode; input without
+    a single match that has a usable score document leaves them as they are.
+    The ids of matches without one are stored beside them, under ``rejects``.
     Points are written before matches, so a match row never appears without
     its points. With ``fail_on_rejects`` a match without a usable score
     document stops the load before anything is written, naming up to ten
@@ -355,20 +356,21 @@ def ingest(
     points = bronze_points_from_docs(match_docs, score_docs, ts)
     matches = bronze_matches_from_docs(match_docs, score_docs, ts)
     point_path, match_path = f"{target_dir}/fact_point", f"{target_dir}/fact_match"
-    # Empty input means no usable score document or no match document at all;
-    # probing the feeds costs one small read instead of the whole derivation.
-    usable = docs_ops.usable_score_docs(score_docs)
-    nothing = usable.isEmpty() or match_docs.isEmpty()
+    # Probing the ids costs one small read instead of the whole derivation.
+    usable = docs_ops.ids_with_usable_scores(score_docs)
+    nothing = match_docs.select("id").join(usable, "id", "left_semi").isEmpty()
     # Row counts are gathered while the writes run, without another pass.
     point_count, match_count = Observation("bronze_points"), Observation("bronze_matches")
     observed_points = in_playing_order(points).observe(point_count, F.count(F.lit(1)).alias("rows"))
     observed_matches = matches.observe(match_count, F.count(F.lit(1)).alias("rows"))
     wrote_points = not nothing and write_table(observed_points, point_path, incremental, skip_empty=False)
     wrote_matches = not nothing and write_table(observed_matches, match_path, incremental, skip_empty=False)
+    rejects = rejected_matches(match_docs, score_docs)
+    write_table(rejects, f"{target_dir}/rejects", skip_empty=match_docs.isEmpty())
     return IngestResult(
         matches=spark.read.parquet(match_path) if wrote_matches else matches,
         points=spark.read.parquet(point_path) if wrote_points else points,
-        rejects=rejected_matches(match_docs, score_docs),
+        rejects=rejects,
         match_path=match_path,
         point_path=point_path,
         counts={

@@ -7,17 +7,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rallyline import schemas
 from rallyline.sources.tables import read_table
 
 
 def match_docs(spark: SparkSession, base_dir: str) -> DataFrame:
     """Match documents as landed: one row per landed document, nested players and links."""
-    return read_table(spark, base_dir, "match_docs")
+    return read_table(spark, base_dir, "match_docs", schemas.LANDED_MATCH_DOCUMENT)
 
 
 def score_docs(spark: SparkSession, base_dir: str) -> DataFrame:
     """Point-by-point score documents as landed: sets, games, point strings."""
-    return read_table(spark, base_dir, "score_docs")
+    return read_table(spark, base_dir, "score_docs", schemas.LANDED_SCORE_DOCUMENT)
 
 
 def feed_files(spark: SparkSession, base_dir: str) -> DataFrame:

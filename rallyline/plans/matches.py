@@ -19,8 +19,10 @@ from rallyline.operators import flags
 from rallyline.operators import matches as match_ops
 from rallyline.operators.latest import latest_per_key
 from rallyline.plans import inputs
+from rallyline.plans.matches_sql import ROUND_POINTS_SQL
 from rallyline.session import new_run_dir, run_timestamp
 from rallyline.sources.sinks import export_csv, write_append, write_replace
+from rallyline.sources.tables import read_query
 
 AS_OF = "2027-01-01"
 FLAG_COLUMNS = ["is_tiebreak", "is_deuce", "is_game_point", "is_set_point", "is_match_point"]
@@ -138,6 +140,12 @@ def points_per_match(spark: SparkSession, base_dir: str) -> DataFrame:
     return joined.select("id", F.coalesce("point_rows", F.lit(0)).alias("point_count"), "load_count")
 
 
+def round_points(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per round: matches with points, their points (copies counted once), and the fewest and most in a match."""
+    views = {"match_rows": inputs.match_rows(spark, base_dir), "point_rows": inputs.point_rows(spark, base_dir)}
+    return read_query(spark, ROUND_POINTS_SQL, views)
+
+
 def load_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Match rows, distinct matches, point rows, and point rows whose match is unknown."""
     loads = inputs.match_rows(spark, base_dir).groupBy("id").agg(F.count(F.lit(1)).alias("loads"))

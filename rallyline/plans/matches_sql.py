@@ -147,3 +147,13 @@ FROM (SELECT category, {PLAY_DATE} AS d, {MINUTES} AS m FROM match_rows)
 WHERE category IS NOT NULL AND d IS NOT NULL
 GROUP BY category, d
 """
+
+# Runs on Spark and DuckDB alike.
+ROUND_POINTS_SQL = """
+WITH positions AS (SELECT DISTINCT match_id, set_number, game_number, point_number FROM point_rows),
+  per_match AS (SELECT match_id, count(*) AS points FROM positions GROUP BY match_id),
+  rounds AS (SELECT DISTINCT id, round_name FROM match_rows WHERE round_name IS NOT NULL)
+SELECT round_name, count(*) AS match_count, sum(points) AS point_count, min(points) AS fewest, max(points) AS most
+FROM rounds JOIN per_match ON id = match_id
+GROUP BY round_name
+"""

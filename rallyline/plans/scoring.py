@@ -15,6 +15,7 @@ from rallyline.functions import scoring
 from rallyline.functions.numeric import half_even_ratio
 from rallyline.operators import flags, sets
 from rallyline.operators.latest import latest_per_key
+from rallyline.operators.evaluate import computed_once
 from rallyline.operators.skew import spread_join
 from rallyline.plans import inputs
 from rallyline.session import new_run_dir, run_timestamp
@@ -97,9 +98,8 @@ def key_points_per_match(spark: SparkSession, base_dir: str) -> DataFrame:
 def match_points(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every point row at which the game leader would win the match by winning the point."""
     flagged = flags.flag_points(inputs.point_rows(spark, base_dir), SETS_TO_WIN)
-    return flagged.where("is_match_point").select(
-        *POSITION, "created_at", "game_score_start", "point_score_start", "leader"
-    )
+    shown = [*POSITION, "created_at", "game_score_start", "point_score_start", "leader"]
+    return computed_once(flagged.select(*shown, "is_match_point")).where("is_match_point").select(*shown)
 
 
 def game_leaders(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -150,7 +150,8 @@ def set_point_conversion(spark: SparkSession, base_dir: str) -> DataFrame:
     least one set point in the set get a row.
     """
     points = inputs.point_rows(spark, base_dir)
-    flagged = flags.flag_points(points, SETS_TO_WIN).where("is_set_point")
+    flagged = flags.flag_points(points, SETS_TO_WIN).select(*POSITION, "leader", "is_set_point")
+    flagged = computed_once(flagged).where("is_set_point")
     held = (
         flagged.select("match_id", "set_number", "game_number", "point_number", F.col("leader").alias("team"))
         .distinct()
@@ -267,7 +268,7 @@ def point_sequence(spark: SparkSession, base_dir: str) -> DataFrame:
     )
     positions = points.groupBy(*POSITION).agg(F.count(F.lit(1)).alias("rows"))
     ranked = positions.withColumn("rally_index", F.dense_rank().over(order).cast("long"))
-    numbered = spread_join(points, ranked, POSITION, "rows", how="inner", null_safe=POSITION[1:])
+    numbered = spread_join(points, ranked, POSITION, "rows", how="inner", null_safe=POSITION[1:], spread_by=["created_at"])
     return numbered.select(*POSITION, "created_at", "rally_index")
 
 

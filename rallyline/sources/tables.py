@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -96,15 +95,5 @@ def read_jdbc_in_ranges(
 
 
 def scan_in_ranges(frame: DataFrame, column: str, num_ranges: int) -> DataFrame:
-    """Read a table as a union of range scans of ``column``.
-
-    The bounds come from one min/max aggregate of the column. Each range is a
-    filtered scan of the same source, so the filter is pushed into the reader
-    (row groups outside a range are skipped by their statistics).
-    """
-    row = frame.agg(F.min(column).alias("lo"), F.max(column).alias("hi")).first()
-    if row is None or row["lo"] is None:
-        return frame
-    cuts = even_cut_points(int(row["lo"]), int(row["hi"]), num_ranges)
-    parts = [frame.where(pred) for pred in range_predicates(column, cuts)]
-    return reduce(DataFrame.unionByName, parts)
+    """Read a table once and deal its rows out to ``num_ranges`` partitions by ranges of ``column``."""
+    return frame.repartitionByRange(num_ranges, column)

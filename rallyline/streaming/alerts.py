@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rallyline import schemas
+from rallyline.operators.evaluate import computed_once
 from rallyline.operators.flags import flag_points
 from rallyline.operators.latest import latest_per_key
 from rallyline.operators.points import explode_points
@@ -26,7 +27,7 @@ ALERT_COLUMNS = ALERT_KEY + ["leader", "game_score_start", "point_score_start",
 def key_point_alerts(docs: DataFrame, sets_to_win: int = 2) -> DataFrame:
     """Alerts for the key points in a set of score documents (one per match)."""
     points = explode_points(docs, carry=["landed_at"]).withColumn("created_at", F.col("landed_at"))
-    flagged = flag_points(points, sets_to_win).where("is_game_point")
+    flagged = computed_once(flag_points(points, sets_to_win)).where("is_game_point")
     kind = (
         F.when(F.col("is_match_point"), F.lit("match_point"))
         .when(F.col("is_set_point"), F.lit("set_point"))

@@ -146,11 +146,10 @@ def test_read_table_with_declared_schema(spark, odd):
     assert rows.count() == spark.read.parquet(f"{odd}/match_rows.parquet").count()
 
 
-def test_range_scan_pushes_its_predicates(spark, odd):
+def test_range_scan_reads_the_table_once(spark, odd):
     from rallyline.sources.tables import scan_in_ranges
 
     frame = spark.read.parquet(f"{odd}/point_rows.parquet")
-    plan = scan_in_ranges(frame, "match_id", 4)._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("FileScan parquet") == 4
-    assert "PushedFilters: [Or(LessThan(match_id," in plan
-    assert "GreaterThanOrEqual(match_id," in plan
+    ranged = scan_in_ranges(frame, "match_id", 4)
+    assert ranged._jdf.queryExecution().executedPlan().toString().count("FileScan parquet") == 1
+    assert ranged.rdd.getNumPartitions() == 4
