@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rallyline.llm import inputs
+from rallyline.llm.columns import small_side
 from rallyline.operators.evaluate import computed_once
 
 WINDOW = 6
@@ -83,15 +84,13 @@ def leaks(docs: DataFrame, questions: DataFrame) -> DataFrame:
     """
     templates = question_templates(questions.where("text is not null")).checkpoint()
     literal = F.size(F.filter(F.slice("words", F.col("w.at") + 1, WINDOW), lambda x: ~x.isin(NAME, NUMBER, UNIT)))
-    known = (
+    windows = (
         templates.select("item_id", "names", "words", F.explode(_windows(F.col("words"), 1)).alias("w"))
         .where(literal >= WINDOW // 2)
         .select("item_id", "names", F.col("w.at").alias("item_at"), "w.hash")
         .distinct()
-        .checkpoint()
     )
-    if known.count() <= BROADCAST_WINDOWS:
-        known = F.broadcast(known)
+    known = small_side(windows, BROADCAST_WINDOWS)
 
     keyed = docs.where("text is not null").select("doc_id", F.xxhash64("text").alias("text_key"), "text")
     probes = (

@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rallyline.llm import inputs
-from rallyline.llm.columns import fresh_name
+from rallyline.llm.columns import fresh_name, small_side
 
 WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (5.0, 2.0, 1.0)
@@ -128,7 +128,7 @@ def mix(docs: DataFrame, **options) -> DataFrame:
     """``docs`` (doc_id, text, source and any more columns) as the mix takes them: a row for each time it is taken."""
     limits = cuts(sized(docs).checkpoint(), **options)
     key, source, copies = (fresh_name(docs, n) for n in ("mix_key", "mix_source", "mix_copies"))
-    limits = limits.withColumnRenamed("source", source)
+    limits = small_side(limits.withColumnRenamed("source", source))
     keyed = docs.withColumn(key, _key(docs))
     taken = keyed.join(limits, keyed["source"].eqNullSafe(limits[source]))
     repeated = taken.select(*[docs[c] for c in docs.columns], _copies(keyed[key]).alias(copies))
@@ -138,7 +138,7 @@ def mix(docs: DataFrame, **options) -> DataFrame:
 def document_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     """For every document its size, its source's size and target, and how many words of it the mix takes."""
     documents = sized(inputs.documents(spark, base_dir), keep=["doc_id"]).checkpoint()
-    d, c = documents.alias("d"), cuts(documents).alias("c")
+    d, c = documents.alias("d"), small_side(cuts(documents)).alias("c")
     taken = (_copies(F.col("key")) * F.col("size")).alias("taken")
     return d.join(c, F.col("d.source").eqNullSafe(F.col("c.source"))).select(
         "doc_id", "size", "source_size", "target", taken

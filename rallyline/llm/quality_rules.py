@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rallyline.llm import inputs, textbatch
-from rallyline.llm.columns import fresh_name
+from rallyline.llm.columns import fresh_name, small_side
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_upper", "n_lines", "n_dup_lines", "n_repeat_words"]
 SYMBOLS = "#*$%&|<>"
@@ -119,7 +119,7 @@ def fences(measured: DataFrame, name: str, lang: str = "lang", source: str = "so
 def judge(measured: DataFrame, limits: DataFrame, name: str, verdict: str, lang: str = "lang",
           source: str = "source") -> DataFrame:
     """``measured`` with the boolean column ``verdict``: true where the text passes every rule."""
-    m, f = measured.alias("m"), limits.alias("f")
+    m, f = measured.alias("m"), small_side(limits).alias("f")
     same_group = F.col(f"m.{lang}").eqNullSafe(F.col("f.lang")) & F.col(f"m.{source}").eqNullSafe(F.col("f.source"))
     within = ~base_failed(f"m.{name}")
     for share in SHARES:
