@@ -39,3 +39,8 @@ def match_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 def point_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """The bronze point table earlier loads appended to."""
     return read_table(spark, base_dir, "point_rows")
+
+
+def game_starts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Court-side records of games as they begin: serving team and time of the first point."""
+    return read_table(spark, base_dir, "game_starts", schemas.GAME_START)

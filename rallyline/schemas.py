@@ -176,3 +176,14 @@ MATCH_SUMMARY = T.StructType(
         T.StructField("days_since_last_match", T.IntegerType()),
     ]
 )
+
+GAME_START = T.StructType(
+    [
+        T.StructField("match_id", T.LongType()),
+        T.StructField("set_number", T.IntegerType()),
+        T.StructField("game_number", T.IntegerType()),
+        T.StructField("serving_team", T.IntegerType()),
+        T.StructField("started_at", T.TimestampType()),
+        T.StructField("landed_at", T.TimestampType()),
+    ]
+)

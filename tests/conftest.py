@@ -11,7 +11,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["match_docs", "score_docs", "feed_files", "player_docs", "match_rows", "point_rows"]
+TABLES = ["match_docs", "score_docs", "feed_files", "player_docs", "match_rows", "point_rows", "game_starts"]
 
 
 def data_root() -> str:
