@@ -23,8 +23,10 @@ from rallyline.operators.points import POINT_COLUMNS, in_playing_order, stamp_lo
 from rallyline.operators.points import explode_points as unnest_points
 from rallyline.operators.points import union_point_batches as union_points
 from rallyline.plans import inputs
+from rallyline.plans.documents_sql import COURT_USAGE_SQL
 from rallyline.session import new_run_dir, run_timestamp
 from rallyline.sources.sinks import write_table
+from rallyline.sources.tables import read_query
 
 # --- flattening and sides ---------------------------------------------------
 
@@ -234,6 +236,11 @@ def pair_records(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def court_usage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many matches and minutes each court hosted per tournament day, asked as one SQL text."""
+    return read_query(spark, COURT_USAGE_SQL, {"match_docs": inputs.match_docs(spark, base_dir)})
+
+
 def player_category_records(spark: SparkSession, base_dir: str, sets_to_win: int = 2) -> DataFrame:
     """Per player and category: matches played, sets won and matches won, from the latest documents.
 

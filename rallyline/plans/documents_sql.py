@@ -1,5 +1,6 @@
 """Reference SQL (DuckDB dialect) for the landed-document jobs, over ``match_docs`` and ``score_docs`` views."""
 
+from rallyline.plans.matches_sql import MINUTES, PLAY_DATE
 from rallyline.plans.scoring_sql import FLAGGED_POINTS_CTE
 
 # 0-based position of the player on a side: last declared match, else a fixed position.
@@ -278,3 +279,34 @@ SELECT player_id, category, count(*) AS matches, CAST(sum(sets_won) AS BIGINT) A
   count(*) FILTER (WHERE won) AS matches_won
 FROM per_match GROUP BY player_id, category
 """
+
+# Spark SQL: matches and minutes that each court hosted per tournament day.
+COURT_USAGE_SQL = r"""
+WITH latest AS (
+  SELECT max(struct(landed_at, source_file, court, connections.tournament AS tournament, played_at, duration)) AS d
+  FROM match_docs GROUP BY id
+),
+matches AS (
+  SELECT d.tournament, d.court,
+    CASE WHEN d.played_at RLIKE r'^\d{4}-\d{2}-\d{2}$' THEN try_to_date(d.played_at, 'yyyy-MM-dd') END AS played_at,
+    CAST(60 * try_cast(regexp_extract(get(split(d.duration, ':'), 0), r'^\s*(\d+)\s*$', 1) AS INT)
+         + try_cast(regexp_extract(get(split(d.duration, ':'), 1), r'^\s*(\d+)\s*$', 1) AS INT) AS DOUBLE) AS minutes
+  FROM latest
+)
+SELECT tournament, court, played_at, count(*) AS match_count, sum(minutes) AS court_minutes,
+  count_if(minutes IS NULL) AS unknown_durations
+FROM matches
+WHERE tournament IS NOT NULL AND court IS NOT NULL AND played_at IS NOT NULL
+GROUP BY tournament, court, played_at
+"""
+
+COURT_USAGE_REFERENCE_SQL = f"""
+WITH latest AS (
+  SELECT court, connections.tournament AS tournament, {PLAY_DATE} AS play_day, {MINUTES} AS minutes FROM match_docs
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY landed_at DESC NULLS LAST, source_file DESC NULLS LAST) = 1
+)
+SELECT tournament, court, play_day AS played_at, count(*) AS match_count, sum(minutes) AS court_minutes,
+  count(*) - count(minutes) AS unknown_durations
+FROM latest WHERE tournament IS NOT NULL AND court IS NOT NULL AND play_day IS NOT NULL
+GROUP BY tournament, court, play_day
+"""

@@ -44,3 +44,20 @@ def player_side_changes(spark: SparkSession, base_dir: str) -> DataFrame:
         F.max(F.struct("last_at", "side"))["side"].alias("last_side"),
     )
     return summary.where(F.col("side_values") >= 2).select("id", "first_side", "last_side", "side_values")
+
+
+def player_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every version of each player's record with the period in which it was valid.
+
+    A record landed again unchanged adds no version; a return to earlier values does.
+    """
+    shown = F.struct("name", "side", "self", F.col("connections.pair").alias("pair"))
+    landed = inputs.player_docs(spark, base_dir).groupBy("id", "landed_at").agg(F.max(shown).alias("d"))
+    player = Window.partitionBy("id").orderBy("landed_at")
+    before = F.lag("d").over(player)
+    versions = landed.withColumn("new", before.isNull() | ~F.col("d").eqNullSafe(before)).where("new")
+    following = F.lead("landed_at").over(player)
+    return versions.select(
+        "id", F.col("landed_at").alias("valid_from"), following.alias("valid_to"), following.isNull().alias("is_current"),
+        "d.self", "d.name", "d.side", "d.pair",
+    )

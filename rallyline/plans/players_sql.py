@@ -19,3 +19,19 @@ lasts AS (SELECT id, side FROM (SELECT id, side, row_number() OVER (PARTITION BY
 SELECT c.id, f.side AS first_side, l.side AS last_side, c.side_values
 FROM counted c JOIN firsts f USING (id) JOIN lasts l USING (id)
 """
+
+PLAYER_HISTORY_SQL = """
+WITH landed AS (
+  SELECT id, landed_at, self, name, side, connections.pair AS pair FROM player_docs
+  QUALIFY row_number() OVER (PARTITION BY id, landed_at ORDER BY name DESC NULLS LAST, side DESC NULLS LAST,
+                             self DESC NULLS LAST, connections.pair DESC NULLS LAST) = 1
+),
+marked AS (
+  SELECT *, row_number() OVER w = 1 OR name IS DISTINCT FROM lag(name) OVER w OR side IS DISTINCT FROM lag(side) OVER w
+    OR self IS DISTINCT FROM lag(self) OVER w OR pair IS DISTINCT FROM lag(pair) OVER w AS starts
+  FROM landed WINDOW w AS (PARTITION BY id ORDER BY landed_at)
+)
+SELECT id, landed_at AS valid_from, lead(landed_at) OVER w AS valid_to, lead(landed_at) OVER w IS NULL AS is_current,
+  self, name, side, pair
+FROM marked WHERE starts WINDOW w AS (PARTITION BY id ORDER BY landed_at)
+"""
