@@ -6,13 +6,17 @@ other rules compare a text with the texts around it. A KLL quantile sketch per
 (language, source) summarises each measured share over the texts that pass the
 base rules; sketches merge, so map tasks pre-aggregate and a group of any size
 costs one small row per task. A text is rejected if one of its shares lies
-beyond the upper fence of its group,
+beyond an upper fence,
 
     q75 + 3 * max(q75 - q25, least spread),
 
 where the least spread keeps groups of near-identical texts from rejecting
-slight deviations. Groups with fewer than ``LEAST_GROUP`` texts have no stable
-quartiles; their fences come from the merged sketches of their language.
+slight deviations. The fence of a language holds for all its texts. Its
+quartiles are medians over the quartiles of its sources, so a source full of
+junk cannot move it. Sources with fewer than ``LEAST_SOURCE`` texts count
+together as one. A group of at least ``LEAST_GROUP`` texts has stable quartiles
+and also a fence of its own, where that is lower. A language with a single
+source has nothing to be compared with but itself.
 
 Null texts count as empty (and fail the base rules). Null languages and
 sources form groups of their own. Repeated rows are judged alike.
@@ -39,7 +43,9 @@ UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 LEAST_WORDS = 50
 SKETCH_K = 1024
 LEAST_GROUP = 200
+LEAST_SOURCE = 20
 FENCE = 3.0
+QUARTILES = (0.25, 0.75)
 # Share: (counted, out of, least spread)
 SHARES = {
     "symbols": ("n_symbols", "word_chars", 0.02),
@@ -101,21 +107,36 @@ def fences(measured: DataFrame, name: str, lang: str = "lang", source: str = "so
         F.count(F.when(~base_failed(name), 1)).alias("texts"),
         *[F.kll_sketch_agg_double(F.when(~base_failed(name), _share(name, s)), SKETCH_K).alias(s) for s in SHARES],
     )
-    merged = sketches.groupBy("lang").agg(*[F.kll_merge_agg_double(s).alias(s) for s in SHARES])
+    large = F.col("texts") >= LEAST_SOURCE
+    sources = sketches.groupBy("lang", large.alias("large"), F.when(large, F.col("source")).alias("source")).agg(
+        *[F.kll_merge_agg_double(s).alias(s) for s in SHARES]
+    )
+    # With an even number of sources this takes the lower of the two in the middle.
+    typical = sources.groupBy("lang").agg(
+        *[F.percentile_approx(_quantile(F.col(s), q), 0.5).alias(f"{s}_{q}") for s in SHARES for q in QUARTILES]
+    )
 
     def fence(share: str) -> Column:
-        sketch = F.when(F.col("s.texts") >= LEAST_GROUP, F.col(f"s.{share}")).otherwise(F.col(f"m.{share}"))
-        filled = F.when(F.kll_sketch_get_n_double(sketch) > 0, sketch)
-        low, high = (F.kll_sketch_get_quantile_double(filled, F.lit(q)) for q in (0.25, 0.75))
-        return (high + FENCE * F.greatest(high - low, F.lit(SHARES[share][2]))).alias(share)
+        own = _fence(share, *[_quantile(F.col(f"s.{share}"), q) for q in QUARTILES])
+        common = _fence(share, *[F.col(f"t.`{share}_{q}`") for q in QUARTILES])
+        return F.least(common, F.when(F.col("s.texts") >= LEAST_GROUP, own)).alias(share)
 
     return (
         sketches.alias("s")
-        .join(merged.alias("m"), F.col("s.lang").eqNullSafe(F.col("m.lang")))
+        .join(typical.alias("t"), F.col("s.lang").eqNullSafe(F.col("t.lang")))
         .select("s.lang", "s.source", *[fence(s) for s in SHARES])
     )
 
 
+def _quantile(sketch: Column, q: float) -> Column:
+    """The quantile of a sketch, null if it is empty."""
+    return F.kll_sketch_get_quantile_double(F.when(F.kll_sketch_get_n_double(sketch) > 0, sketch), F.lit(q))
+
+
+def _fence(share: str, low: Column, high: Column) -> Column:
+    return high + FENCE * F.greatest(high - low, F.lit(SHARES[share][2]))
+
+
 def judge(measured: DataFrame, limits: DataFrame, name: str, verdict: str, lang: str = "lang",
           source: str = "source") -> DataFrame:
     """``measured`` with the boolean column ``verdict``: true where the text passes every rule."""

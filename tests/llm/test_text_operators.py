@@ -78,6 +78,14 @@ def test_quality_rules_keep_rows_as_they_are(docs):
     assert not same_rows(kept) - same_rows(docs)
 
 
+@pytest.mark.parametrize("size", [100, 400])
+def test_junk_is_dropped_whatever_its_part_of_a_source(spark, size):
+    # Invented texts; those with an odd number in the first source are junk.
+    rows = [(s * size + i, text(i) + " $$$$ ####" * (12 * (s == 0 and i % 2)), "en", f"s{s}") for s in range(4) for i in range(size)]
+    kept = quality_rules.keep_good(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"))
+    assert {r.doc_id for r in kept.collect()} == {i for i, t, _, _ in rows if "$" not in t}
+
+
 def plain_fingerprint(t: str | None) -> int:
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
     shingles = [" ".join(words[i : i + 3]) for i in range(max(1, len(words) - 2))] if words else []
