@@ -13,6 +13,11 @@ if the question is shorter), and every name, number or unit of the question
 must stand for one and the same value of the document wherever it occurs. That
 accepts a question with its parameters changed and rejects chance likeness.
 
+Questions copied word for word are found by themselves, however short they are
+and however they are capitalised. The plain words of a question are cut into
+windows that cover it, a short question being one window. A document in which
+all of them lie at the right distances holds the question.
+
 Everything runs as DataFrame expressions.
 """
 
@@ -63,6 +68,48 @@ def _windows(words: Column, stride: int) -> Column:
     return F.transform(starts, lambda i: F.struct(i.alias("at"), F.xxhash64(F.slice(words, i + 1, WINDOW)).alias("hash")))
 
 
+def _runs(words: Column, length: int) -> Column:
+    """``at`` (from 0) and ``hash`` of every run of ``length`` words."""
+    last = F.size(words) - length
+    starts = F.when(last >= 0, F.sequence(F.lit(0), last)).otherwise(F.array().cast("array<int>"))
+    return F.transform(starts, lambda i: F.struct(i.alias("at"), F.xxhash64(F.slice(words, i + 1, length)).alias("hash")))
+
+
+def exact_copies(docs: DataFrame, questions: DataFrame) -> DataFrame:
+    """``doc_id, text_key, item_id, item_words``: questions whose words, case aside, stand in a document in a row.
+
+    ``docs`` has doc_id, text_key and text, ``questions`` item_id and text.
+    """
+    # Numbers are cheaper to cut and to hash than words.
+    hashed = F.transform(_values(F.col("text")), lambda w: F.xxhash64(w))
+    size, last = F.size("words"), F.size("words") - WINDOW
+    starts = F.when(last < 0, F.array(F.lit(0))).otherwise(
+        F.array_union(F.sequence(F.lit(0), F.greatest(last, F.lit(0)), F.lit(WINDOW)), F.array(last))
+    )
+    pieces = (
+        computed_once(questions.select("item_id", hashed.alias("words"))).where(size > 0)
+        .select("item_id", "words", F.xxhash64("words").alias("item_key"), size.alias("item_words"),
+                F.size(starts).alias("pieces"), F.explode(starts).alias("item_at"))
+        .select("item_id", "item_key", "item_words", "pieces", "item_at",
+                F.xxhash64(F.slice("words", F.col("item_at") + 1, WINDOW)).alias("hash"))
+        .distinct()
+    )
+    known = small_side(pieces, BROADCAST_WINDOWS)
+    # At most WINDOW numbers.
+    lengths = [r[0] for r in known.select(F.least("item_words", F.lit(WINDOW))).distinct().collect()]
+    runs = F.concat(*[_runs(F.col("words"), n) for n in sorted(lengths) or [WINDOW]])
+    probes = computed_once(docs.select("doc_id", "text_key", hashed.alias("words"))).select(
+        "doc_id", "text_key", F.inline(runs)
+    )
+    return (
+        probes.join(known, "hash")
+        .groupBy("doc_id", "text_key", "item_id", "item_key", "item_words", "pieces", (F.col("at") - F.col("item_at")).alias("shift"))
+        .agg(F.count_distinct("item_at").alias("found"))
+        .where("found = pieces")
+        .select("doc_id", "text_key", "item_id", "item_words")
+    )
+
+
 def question_templates(questions: DataFrame) -> DataFrame:
     """``item_id, names, words, values`` for each question (item_id, text), with and without name placeholders."""
     forms = [
@@ -79,10 +126,12 @@ def leaks(docs: DataFrame, questions: DataFrame) -> DataFrame:
     ``docs`` has doc_id and text, ``questions`` item_id and text. ``text_key``
     is the text's xxhash64 and tells rows that share a doc_id apart; repeated
     rows give one. ``changed`` says that a name, number or unit differs. Null
-    and empty texts hold no leak; a question of fewer than WINDOW + STRIDE - 1
-    words may be missed.
+    and empty texts hold no leak. A question of fewer than WINDOW + STRIDE - 1
+    words is sure to be found only if it is copied word for word; one of a single
+    word is found wherever that word stands.
     """
-    templates = question_templates(questions.where("text is not null")).checkpoint()
+    questions = questions.where("text is not null")
+    templates = question_templates(questions).checkpoint()
     literal = F.size(F.filter(F.slice("words", F.col("w.at") + 1, WINDOW), lambda x: ~x.isin(NAME, NUMBER, UNIT)))
     windows = (
         templates.select("item_id", "names", "words", F.explode(_windows(F.col("words"), 1)).alias("w"))
@@ -122,8 +171,13 @@ def leaks(docs: DataFrame, questions: DataFrame) -> DataFrame:
     found = computed_once(found.withColumn("slots", slots))
     enough = F.size("agreeing") >= F.least(F.lit(LEAST_WORDS), F.size("words"))
     changed = F.exists("slots", lambda s: s["asked"] != s["found"])
-    best = F.max(F.struct(F.size("agreeing").alias("words_shared"), (~changed).alias("same"), F.size("words").alias("n")))
-    return found.where(enough & consistent).groupBy("doc_id", "text_key", "item_id").agg(best.alias("b")).select(
+    match = F.struct(F.size("agreeing").alias("words_shared"), (~changed).alias("same"), F.size("words").alias("n"))
+    copied = F.struct(F.col("item_words").alias("words_shared"), F.lit(True).alias("same"), F.col("item_words").alias("n"))
+    key = ["doc_id", "text_key", "item_id"]
+    matches = found.where(enough & consistent).select(*key, match.alias("match")).union(
+        exact_copies(keyed, questions).select(*key, copied.alias("match"))
+    )
+    return matches.groupBy(*key).agg(F.max("match").alias("b")).select(
         "doc_id", "text_key", "item_id", "b.words_shared", F.col("b.n").alias("item_words"), (~F.col("b.same")).alias("changed")
     )
 
