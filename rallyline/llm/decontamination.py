@@ -1,10 +1,9 @@
 """Finding evaluation questions in training texts, also with other names and numbers.
 
-Texts become templates: lower-case words, with capitalised words, numbers and
-units after numbers replaced by typed placeholders. Windows of ``WINDOW``
-template words are hashed, every one of a question and every ``STRIDE``-th of a
-document, and joined. Any run of WINDOW + STRIDE - 1 shared words therefore
-gives a match. Questions are also indexed without name placeholders, so that
+Texts become templates: lower-case words, with names (runs of capitalised
+words), numbers and units after numbers replaced by typed placeholders. All windows of
+``WINDOW`` template words are hashed and joined, so any run of WINDOW shared
+words gives a match. Questions are also indexed without name placeholders, so that
 shouted or lower-case copies match too.
 
 A match only proposes how a question may lie over a document. The two are then
@@ -31,13 +30,13 @@ from rallyline.llm.columns import small_side
 from rallyline.operators.evaluate import computed_once
 
 WINDOW = 6
-STRIDE = 3
 LEAST_WORDS = 13
 BROADCAST_WINDOWS = 1_000_000  # some 30 MB
 
 # Placeholders are private-use characters, which texts have no reason to hold.
 NAME, NUMBER, UNIT = "", "", ""
-NAME_PATTERN = r"(?<!\p{L})\p{Lu}\p{L}*\p{Ll}\p{L}*"
+CAPITALISED = r"\p{Lu}\p{L}*\p{Ll}\p{L}*"
+NAME_PATTERN = rf"(?<!\p{{L}}){CAPITALISED}(?:\s+{CAPITALISED})*"
 NUMBER_PATTERN = r"\p{N}+(?:[.,:/]\p{N}+)*"
 # Units of length, weight, time, volume, speed, temperature, data and money that follow a number.
 UNITS = """
@@ -56,16 +55,13 @@ def _template(text: Column, names: bool) -> Column:
     return F.regexp_extract_all(text, F.lit(rf"\p{{L}}+|[{NAME}{NUMBER}{UNIT}]"), F.lit(0))
 
 
-def _values(text: Column) -> Column:
-    """What stands in the text for each of its template words."""
-    return F.regexp_extract_all(F.lower(text), F.lit(rf"{NUMBER_PATTERN}|\p{{L}}+"), F.lit(0))
-
-
-def _windows(words: Column, stride: int) -> Column:
-    """``at`` (from 0) and ``hash`` of every ``stride``-th window of the template words."""
-    last = F.size(words) - WINDOW
-    starts = F.when(last >= 0, F.sequence(F.lit(0), last, F.lit(stride)))
-    return F.transform(starts, lambda i: F.struct(i.alias("at"), F.xxhash64(F.slice(words, i + 1, WINDOW)).alias("hash")))
+def _values(text: Column, names: bool = False) -> Column:
+    """What stands in the text for each of its template words; a name is one value of one or more words."""
+    if not names:
+        return F.regexp_extract_all(F.lower(text), F.lit(rf"{NUMBER_PATTERN}|\p{{L}}+"), F.lit(0))
+    marked = F.lower(F.regexp_replace(text, NAME_PATTERN, f"{NAME}$0{NAME}"))
+    found = F.regexp_extract_all(marked, F.lit(rf"{NAME}[^{NAME}]+{NAME}|{NUMBER_PATTERN}|\p{{L}}+"), F.lit(0))
+    return F.transform(found, lambda v: F.replace(v, F.lit(NAME), F.lit("")))
 
 
 def _runs(words: Column, length: int) -> Column:
@@ -114,7 +110,7 @@ def question_templates(questions: DataFrame) -> DataFrame:
     """``item_id, names, words, values`` for each question (item_id, text), with and without name placeholders."""
     forms = [
         questions.select("item_id", F.lit(names).alias("names"), _template(F.col("text"), names).alias("words"),
-                         _values(F.col("text")).alias("values"))
+                         _values(F.col("text"), names).alias("values"))
         for names in (True, False)
     ]
     return forms[0].union(forms[1])
@@ -126,15 +122,15 @@ def leaks(docs: DataFrame, questions: DataFrame) -> DataFrame:
     ``docs`` has doc_id and text, ``questions`` item_id and text. ``text_key``
     is the text's xxhash64 and tells rows that share a doc_id apart; repeated
     rows give one. ``changed`` says that a name, number or unit differs. Null
-    and empty texts hold no leak. A question of fewer than WINDOW + STRIDE - 1
-    words is sure to be found only if it is copied word for word; one of a single
+    and empty texts hold no leak. A question of fewer than WINDOW
+    template words is found only if it is copied word for word; one of a single
     word is found wherever that word stands.
     """
     questions = questions.where("text is not null")
     templates = question_templates(questions).checkpoint()
     literal = F.size(F.filter(F.slice("words", F.col("w.at") + 1, WINDOW), lambda x: ~x.isin(NAME, NUMBER, UNIT)))
     windows = (
-        templates.select("item_id", "names", "words", F.explode(_windows(F.col("words"), 1)).alias("w"))
+        templates.select("item_id", "names", "words", F.explode(_runs(F.col("words"), WINDOW)).alias("w"))
         .where(literal >= WINDOW // 2)
         .select("item_id", "names", F.col("w.at").alias("item_at"), "w.hash")
         .distinct()
@@ -144,8 +140,7 @@ def leaks(docs: DataFrame, questions: DataFrame) -> DataFrame:
     keyed = docs.where("text is not null").select("doc_id", F.xxhash64("text").alias("text_key"), "text")
     probes = (
         computed_once(keyed.select("doc_id", "text_key", _template(F.col("text"), names=True).alias("words")))
-        .select("doc_id", "text_key", F.explode_outer(_windows(F.col("words"), STRIDE)).alias("w"))
-        .select("doc_id", "text_key", "w.*")
+        .select("doc_id", "text_key", F.inline(_runs(F.col("words"), WINDOW)))
     )
     placed = probes.join(known, "hash").select(
         "doc_id", "text_key", "item_id", "names", (F.col("at") - F.col("item_at")).alias("shift")
@@ -156,22 +151,24 @@ def leaks(docs: DataFrame, questions: DataFrame) -> DataFrame:
         p.join(q, (F.col("p.item_id").eqNullSafe(F.col("q.item_id"))) & (F.col("p.names") == F.col("q.names")))
         .join(d, F.col("p.doc_id").eqNullSafe(F.col("d.doc_id")) & (F.col("p.text_key") == F.col("d.text_key")))
         .select("p.doc_id", "p.text_key", "p.item_id", "p.names", "shift", "words", "values",
-                _template(F.col("d.text"), names=True).alias("doc_words"), _values(F.col("d.text")).alias("doc_values"))
+                _template(F.col("d.text"), names=True).alias("doc_words"), _values(F.col("d.text"), names=True).alias("doc_values"))
     )
     places = F.sequence(F.lit(0), F.size("words") - 1)
     agreeing = F.filter(places, lambda i: _at("doc_words", i + F.col("shift")) == _at("words", i))
     # The form without name placeholders is for copies in which no word looks like a name.
     own_form = F.col("names") | ~F.exists(places, lambda i: F.coalesce(_at("doc_words", i + F.col("shift")) == NAME, F.lit(False)))
-    slots = F.transform(
-        F.filter("agreeing", lambda i: _at("words", i).isin(NAME, NUMBER, UNIT)),
-        lambda i: F.struct(_at("values", i).alias("asked"), _at("doc_values", i + F.col("shift")).alias("found")),
-    )
+    slots = F.flatten(F.transform(F.filter("agreeing", lambda i: _at("words", i).isin(NAME, NUMBER, UNIT)), _slots))
     consistent = F.size(F.array_distinct("slots")) == F.size(F.array_distinct(F.transform("slots", lambda s: s["asked"])))
     found = computed_once(computed_once(laid).where(own_form).withColumn("agreeing", agreeing))
     found = computed_once(found.withColumn("slots", slots))
-    enough = F.size("agreeing") >= F.least(F.lit(LEAST_WORDS), F.size("words"))
+    # A name counts as many words as it has on the side where it is shorter.
+    shared = F.aggregate("agreeing", F.lit(0), lambda n, i: n + F.least(_length(_at("values", i)), _length(_at("doc_values", i + F.col("shift")))))
+    item_words = F.aggregate("values", F.lit(0), lambda n, v: n + _length(v))
+    found = computed_once(found.withColumn("shared", shared).withColumn("all_words", item_words))
+    whole = (F.size("agreeing") == F.size("words")) & (2 * F.col("shared") >= F.col("all_words"))
+    enough = (F.col("shared") >= LEAST_WORDS) | whole
     changed = F.exists("slots", lambda s: s["asked"] != s["found"])
-    match = F.struct(F.size("agreeing").alias("words_shared"), (~changed).alias("same"), F.size("words").alias("n"))
+    match = F.struct(F.col("shared").alias("words_shared"), (~changed).alias("same"), F.col("all_words").alias("n"))
     copied = F.struct(F.col("item_words").alias("words_shared"), F.lit(True).alias("same"), F.col("item_words").alias("n"))
     key = ["doc_id", "text_key", "item_id"]
     matches = found.where(enough & consistent).select(*key, match.alias("match")).union(
@@ -182,6 +179,28 @@ def leaks(docs: DataFrame, questions: DataFrame) -> DataFrame:
     )
 
 
+def _length(value: Column) -> Column:
+    """The number of words of a value."""
+    return F.size(F.split(value, r"\s+"))
+
+
+def _slots(i: Column) -> Column:
+    """``asked`` and ``found`` for the value at place ``i`` of a question: also word by word if both sides have as many words."""
+    asked, found = _at("values", i), _at("doc_values", i + F.col("shift"))
+    words, others = F.split(asked, r"\s+"), F.split(found, r"\s+")
+    pairs = F.zip_with(words, others, lambda a, b: F.struct(a.alias("asked"), b.alias("found")))
+    # Capitalised words around a question join the name at its edge, which therefore binds no other place.
+    edge = (i == 0) | (i == F.size("words") - 1)
+    longer = F.contains(F.concat(F.lit(" "), F.array_join(others, " "), F.lit(" ")), F.concat(F.lit(" "), F.array_join(words, " "), F.lit(" ")))
+    name = F.when(edge, F.concat(asked, F.lit(NAME), i.cast("string"))).otherwise(asked)
+    whole = F.array(F.struct(asked.alias("asked"), found.alias("found")))
+    return (
+        F.when(F.size(words) == F.size(others), F.concat(pairs, whole))
+        .when(longer, F.transform(words, lambda a: F.struct(a.alias("asked"), a.alias("found"))))
+        .otherwise(F.array(F.struct(name.alias("asked"), found.alias("found"))))
+    )
+
+
 def _at(array: str, index: Column) -> Column:
     """The element at ``index`` from 0, null outside the array."""
     return F.when(index >= 0, F.get(F.col(array), index))
