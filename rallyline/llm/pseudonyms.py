@@ -30,13 +30,16 @@ SOCIAL = r"(?<![\w-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\w-])"
 ADDRESS = r"(?<![\w.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![\w]|\.[0-9])"
 DATE = r"(?<![\w/.-])(?:19|20)[0-9]{2}-[0-9]{2}-[0-9]{2}(?![\w/-])"
 EMAIL = r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
-KEY = r"(?<!\w)(?=[0-9a-f]{32})(?<=(?:token|secret|password|passwd|api_key|apikey) ?[=:] ?[\"']?)[0-9a-f]{32,}(?![\w])"
+KEY = (
+    r"(?<!\w)(?=[0-9A-Fa-f]{32})(?<=(?i:token|secret|password|passwd|api_key|apikey) ?[=:] ?[\"']?)[0-9A-Fa-f]{32,}(?![\w])"
+)
 KINDS = {"card": CARD, "phone": PHONE, "social": SOCIAL, "address": ADDRESS, "date": DATE, "email": EMAIL, "key": KEY}
 FOUND = "|".join(KINDS.values())
 
 DIGITS = "0123456789"
 HEX = "0123456789abcdef"
 ALPHANUMERIC = DIGITS + "abcdefghijklmnopqrstuvwxyz" + "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+MIXED_HEX = DIGITS + "abcdef" + "ABCDEF"
 # Days from 1900-01-01 to 2099-12-31: 73,049 = 319 * 229, the moduli of a date's halves.
 DATE_HALVES = (319, 229)
 
@@ -61,9 +64,10 @@ def _shifted(text: Column, digest: Column, alphabet: str) -> Column:
     def move(char: Column, place: Column, keys: Column) -> Column:
         at = F.instr(F.lit(alphabet), char) - 1
         first, size = F.lit(0), F.lit(len(alphabet))
-        if alphabet == ALPHANUMERIC:
-            first = F.when(at < 10, 0).when(at < 36, 10).otherwise(36)
-            size = F.when(at < 10, 10).otherwise(26)
+        if alphabet in (ALPHANUMERIC, MIXED_HEX):
+            letters = (len(alphabet) - 10) // 2
+            first = F.when(at < 10, 0).when(at < 10 + letters, 10).otherwise(10 + letters)
+            size = F.when(at < 10, 10).otherwise(letters)
         moved = first + (at - first + _number(keys, place % 21)) % size
         return F.when(at < 0, char).otherwise(F.substr(F.lit(alphabet), moved + 1, F.lit(1)))
 
@@ -154,6 +158,16 @@ def _date(text: Column, secret: str) -> Column:
     return F.date_add(first, moved).cast("string")
 
 
+def _key(text: Column, secret: str) -> Column:
+    """A key in capitals gets the pseudonym of the same key in small letters, in capitals."""
+    moved = permuted(F.lower(text), secret, "key", HEX)
+    return (
+        F.when(text == F.lower(text), moved)
+        .when(text == F.upper(text), F.upper(moved))
+        .otherwise(permuted(text, secret, "key", MIXED_HEX))
+    )
+
+
 def pseudonym(text: Column, secret: str) -> Column:
     """The pseudonym of one found value; null if the value is not valid in any format."""
     is_kind = {kind: text.rlike(f"^(?:{pattern})$") for kind, pattern in KINDS.items() if kind != "key"}
@@ -166,7 +180,7 @@ def pseudonym(text: Column, secret: str) -> Column:
         .when(is_kind["phone"], _phone(text, secret))
         .when(is_kind["social"], _laid_out(text, permuted(_digits(text), secret, "social", DIGITS)))
         .when(is_kind["card"], _card(text, secret))
-        .when(text.rlike("^[0-9a-f]{32,}$"), permuted(text, secret, "key", HEX))
+        .when(text.rlike("^[0-9A-Fa-f]{32,}$"), _key(text, secret))
     )
 
 
