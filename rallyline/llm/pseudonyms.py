@@ -25,6 +25,9 @@ from rallyline.operators.evaluate import computed_once
 
 ROUNDS = 6
 CARD = r"(?<![\w.-])[0-9](?:[ -]?[0-9]){12,18}(?![\w-])"
+# How cards are printed. Unlike other layouts, these are also found next to further numbers.
+PRINTED = r"[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{4,5}"
+CARD_START, CARD_END = r"(?<![\w.])(?<![A-Za-z_]-)", r"(?!\w)(?!-[A-Za-z_])"
 PHONE = r"(?<![\w+])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![\w-])"
 SOCIAL = r"(?<![\w-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\w-])"
 ADDRESS = r"(?<![\w.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![\w]|\.[0-9])"
@@ -34,7 +37,7 @@ KEY = (
     r"(?<!\w)(?=[0-9A-Fa-f]{32})(?<=(?i:token|secret|password|passwd|api_key|apikey) ?[=:] ?[\"']?)[0-9A-Fa-f]{32,}(?![\w])"
 )
 KINDS = {"card": CARD, "phone": PHONE, "social": SOCIAL, "address": ADDRESS, "date": DATE, "email": EMAIL, "key": KEY}
-FOUND = "|".join(KINDS.values())
+OTHERS = "|".join(pattern for kind, pattern in KINDS.items() if kind != "card")
 
 DIGITS = "0123456789"
 HEX = "0123456789abcdef"
@@ -113,6 +116,26 @@ def check_digit(digits: Column) -> Column:
     return ((10 - F.aggregate(F.sequence(F.lit(0), F.length(digits) - 1), F.lit(0), add) % 10) % 10).cast("string")
 
 
+def _is_card(text: Column) -> Column:
+    return _once(_digits(text), lambda d: F.endswith(d, check_digit(F.substr(d, F.lit(1), F.length(d) - 1))))
+
+
+def _pattern(text: Column) -> Column:
+    """What to look for in a text: the valid card numbers that it holds, and every other kind of value."""
+    printed = F.regexp_extract_all(text, F.lit(f"{CARD_START}(?=((?:{PRINTED}){CARD_END}))"), F.lit(1))
+    longest = F.regexp_extract_all(text, F.lit(CARD), F.lit(0))
+
+    def others(cards: Column) -> Column:
+        alone = F.filter(longest, lambda x: ~F.exists(cards, lambda c: F.contains(x, c)))
+        return F.concat(cards, F.filter(F.array_distinct(alone), _is_card))
+
+    cards = _once(F.filter(F.array_distinct(printed), _is_card), others)
+    pattern = _once(cards, lambda c: F.when(
+        F.size(c) > 0, F.concat(F.lit(f"{CARD_START}(?:"), F.array_join(c, "|"), F.lit(f"){CARD_END}|{OTHERS}"))
+    ))
+    return F.coalesce(F.when(text.rlike("[0-9](?:[ -]?[0-9]){12}"), pattern), F.lit(OTHERS))
+
+
 def _card(text: Column, secret: str) -> Column:
 
     def moved(body: Column) -> Column:
@@ -191,10 +214,12 @@ def pseudonymise(docs: DataFrame, secret: str, text: str = "text") -> DataFrame:
     number with a wrong check digit, the 30th of February) stay.
     """
     whole = F.col(f"d.{text}")
-    found = F.when(whole.rlike("[0-9@]"), F.regexp_extract_all(whole, F.lit(FOUND), F.lit(0)))
     # A row's own columns travel in one struct, so that helper columns cannot clash with them.
-    rows = computed_once(docs.alias("d").select(F.struct(*docs.columns).alias("row"), found.alias("found")))
-    between = F.split(F.col(f"row.{text}"), FOUND)
+    rows = computed_once(docs.alias("d").select(F.struct(*docs.columns).alias("row"), _pattern(whole).alias("pattern")))
+    whole = F.col(f"row.{text}")
+    found = F.when(whole.rlike("[0-9@]"), F.regexp_extract_all(whole, F.col("pattern"), F.lit(0)))
+    rows = computed_once(rows.select("row", "pattern", found.alias("found")))
+    between = F.split(whole, F.col("pattern"))
     replaced = F.zip_with(
         between, F.transform("found", lambda v: F.coalesce(pseudonym(v, secret), v)), lambda t, v: F.concat(t, F.coalesce(v, F.lit("")))
     )

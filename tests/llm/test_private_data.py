@@ -19,3 +19,17 @@ def test_keys_in_any_case(spark):
     assert key not in small and capital == f'TOKEN = "{small[9:-1].upper()}"'
     shape = lambda t: re.sub("[A-F]", "A", re.sub("[a-f]", "a", re.sub("[0-9]", "0", t)))
     assert mixed != texts[2] and shape(mixed[8:]) == shape(texts[2][8:])
+
+
+def test_cards_next_to_other_numbers(spark):
+    # Invented card numbers.
+    card, spaced = "4845168114407329", "4845 1681 1440 7329"
+    around = ["{}", "{} 123", "{} 12 apples", "2 {}", "1234 {}", "{} 078-05-1120", "{}-123", "{} {}"]
+    texts = [a.replace("{}", c) for c in (card, spaced) for a in around]
+    out = replaced(spark, texts)
+    for c, new in ((card, out[0]), (spaced, out[len(around)])):
+        assert new != c
+        for a, t, o in zip(around * 2, texts, out):
+            if c in t and "078" not in a:
+                assert o == a.replace("{}", new)
+    assert not any("078-05-1120" in o or c in o for o in out for c in (card, spaced))
