@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from importlib import resources
+
 DISCLAIMER = """\
 THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, \
 INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE \
@@ -22,7 +24,7 @@ disclaimer.
 disclaimer in the documentation and/or other materials provided with the distribution.
 """
 
-# Whole licence texts, without title and copyright line.
+# Short licence texts, without title and copyright line.
 TEXTS = {
     "MIT": """\
 Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated \
@@ -64,6 +66,13 @@ Unless required by applicable law or agreed to in writing, software distributed
 language governing permissions and limitations under the License.""",
 }
 
+
+def full_texts() -> list[tuple[str, str]]:
+    """Every (licence, text) of the long licences, which are files named by their identifiers."""
+    files = resources.files("rallyline.llm").joinpath("license_files").iterdir()
+    return sorted((f.name.removesuffix(".txt"), f.read_text("utf-8")) for f in files if f.name.endswith(".txt"))
+
+
 # What a notice calls each licence.
 NAMES = {
     "MIT": ["MIT License", "MIT"],

@@ -1,7 +1,7 @@
 """Finding known licences in texts by canonical digests.
 
 Two copies of a licence rarely agree letter by letter. A canonical form removes
-what does not matter: case, punctuation, line breaks, copyright lines and
+what does not matter: case, punctuation, line breaks, titles, copyright lines and
 differences between equivalent spellings. Its digest is then looked up by a
 hash join among the digests of known licence texts and notices.
 
@@ -12,16 +12,24 @@ as DataFrame expressions.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rallyline.llm import inputs
-from rallyline.llm.license_texts import TEXTS, notices
+from rallyline.llm.license_texts import TEXTS, full_texts, notices
 from rallyline.operators.evaluate import computed_once
 
 # Every known text holds one of these words, so a text without them needs no look-up.
 MARKS = r"(?i)licen[cs]e|permi|redistribut|under|warrant"
 COPYRIGHT_LINE = r"(?m)^[^\p{L}\n]*(?:copyright\b|\(c\)|©|all rights reserved)[^\n]*$"
+# Lines above a text that only name a licence, such as "The 2-Clause BSD License".
+TITLE_WORDS = (
+    r"the|mit|isc|bsd|apache|gnu|lesser|library|affero|general|mozilla|public|new|modified|simplified|revised|original"
+    r"|expat|x11|clause|licen[cs]e|version|v?[0-9]+"
+)
+TITLE = rf"\A(?:\s*+(?=[^\n]*licen[cs]e)[^\p{{L}}\p{{N}}\n]*+(?:(?:{TITLE_WORDS})(?![\p{{L}}\p{{N}}])[^\p{{L}}\p{{N}}\n]*+)++\n)+"
 # Spellings that count as the same.
 EQUIVALENT = {
     "licenc": "licens",
@@ -39,8 +47,9 @@ SHORTEST_PARAGRAPH = 100
 
 
 def canonical(text: Column) -> Column:
-    """What is left of a text when case, punctuation, copyright lines and spelling do not count."""
+    """What is left of a text when case, punctuation, titles, copyright lines and spelling do not count."""
     text = F.regexp_replace(F.lower(text), COPYRIGHT_LINE, "")
+    text = F.regexp_replace(text, TITLE, "")
     for spelling, standard in EQUIVALENT.items():
         text = F.regexp_replace(text, spelling, standard)
     return F.trim(F.regexp_replace(text, r"[^\p{L}\p{N}]+", " "))
@@ -52,8 +61,10 @@ def _digest(text: Column) -> Column:
 
 def known_digests(spark: SparkSession) -> DataFrame:
     """``digest, license``: known texts and notices, and long paragraphs that only one licence has."""
-    paragraphs = [(k, p) for k, text in TEXTS.items() for p in text.split("\n\n") if len(p) >= SHORTEST_PARAGRAPH]
-    known = spark.createDataFrame([*TEXTS.items(), *notices(), *paragraphs], "license string, text string")
+    texts = [*TEXTS.items(), *full_texts()]
+    paragraphs = [(k, p) for k, text in texts for p in re.split(r"\n\s*\n", text) if len(p) >= SHORTEST_PARAGRAPH]
+    known = spark.createDataFrame([*texts, *notices(), *paragraphs], "license string, text string")
+    known = known.where(canonical(F.col("text")) != "")
     by_digest = known.groupBy(_digest(F.col("text")).alias("digest"))
     return by_digest.agg(F.min("license").alias("license"), F.max("license").alias("other")).where("license = other").drop("other")
 
