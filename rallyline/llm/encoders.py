@@ -14,6 +14,8 @@ from rallyline.llm import textbatch
 # Words that one Python worker remembers; some 100 MB. Results do not depend on it.
 REMEMBERED_WORDS = 450_000
 CLOSED = re.compile(rb"([a-z])([.,;:!?])")
+# Words that may hold a special token, which only its own spelling stands for.
+SPECIAL = re.compile(rb"[^\x20\x09-\x0D]*<\|[^\x20\x09-\x0D]*")
 SEPARATOR = "~"
 JOINED_WORDS = 256
 
@@ -41,8 +43,8 @@ class WordEncoder:
         return [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _learn(self, words: list[str]) -> None:
-        """Encode new words; those that hold the separator by themselves."""
-        alone = [w for w in words if SEPARATOR in w] if len(self.separator) == 1 else words
+        """Encode new words; those that hold the separator or may hold a special token by themselves."""
+        alone = [w for w in words if SEPARATOR in w or "<|" in w] if len(self.separator) == 1 else words
         self.known.update(zip(alone, (ids.tobytes() for ids in self._ids(alone)), strict=True))
         together = [w for w in words if w not in self.known]
         groups = [together[i : i + JOINED_WORDS] for i in range(0, len(together), JOINED_WORDS)]
@@ -53,7 +55,7 @@ class WordEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of all texts as one array, and the number of ids of each text."""
-        plain = [CLOSED.sub(rb"\1 \2", t.encode().translate(textbatch.LOWER)) for t in texts.to_pylist()]
+        plain = [CLOSED.sub(rb"\1 \2", _lower(t.encode())) for t in texts.to_pylist()]
         rows, word_ids, vocabulary = textbatch.words(pa.array(plain, pa.large_binary()).cast(textbatch.TEXT))
         words = vocabulary.to_pylist()
         if len(self.known) > REMEMBERED_WORDS:  # common words are in these texts too, and stay
@@ -65,6 +67,17 @@ class WordEncoder:
         return _gather(ids, np.cumsum(sizes) - sizes, sizes, word_ids), textbatch.per_row(rows, len(texts), sizes[word_ids])
 
 
+def _lower(text: bytes) -> bytes:
+    """``text`` in small letters, but for words that may hold a special token."""
+    lower = text.translate(textbatch.LOWER)
+    if b"<|" not in text:
+        return lower
+    mixed = bytearray(lower)
+    for word in SPECIAL.finditer(text):
+        mixed[word.start() : word.end()] = word[0]
+    return bytes(mixed)
+
+
 def _gather(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray, order: np.ndarray) -> np.ndarray:
     """The runs ``values[starts[i]:starts[i] + sizes[i]]`` for each i of ``order``, one after the other."""
     sizes, starts = sizes[order], starts[order]
