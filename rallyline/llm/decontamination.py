@@ -33,11 +33,12 @@ WINDOW = 6
 LEAST_WORDS = 13
 BROADCAST_WINDOWS = 1_000_000  # some 30 MB
 
-# Placeholders are private-use characters, which texts have no reason to hold.
+# Placeholders are private-use characters, which texts have no reason to hold. Repeated groups are
+# possessive, since Java needs stack for every repeat of others and long runs would overflow it.
 NAME, NUMBER, UNIT = "", "", ""
 CAPITALISED = r"\p{Lu}\p{L}*\p{Ll}\p{L}*"
-NAME_PATTERN = rf"(?<!\p{{L}}){CAPITALISED}(?:\s+{CAPITALISED})*"
-NUMBER_PATTERN = r"\p{N}+(?:[.,:/]\p{N}+)*"
+NAME_PATTERN = rf"(?<!\p{{L}}){CAPITALISED}(?:\s+{CAPITALISED})*+"
+NUMBER_PATTERN = r"\p{N}+(?:[.,:/]\p{N}+)*+"
 # Units of length, weight, time, volume, speed, temperature, data and money that follow a number.
 UNITS = """
 mm cm m km inch inches foot feet ft yard yards mile miles mg g kg ton tons tonne tonnes gram grams kilogram kilograms

@@ -29,7 +29,7 @@ TITLE_WORDS = (
     r"the|mit|isc|bsd|apache|gnu|lesser|library|affero|general|mozilla|public|new|modified|simplified|revised|original"
     r"|expat|x11|clause|licen[cs]e|version|v?[0-9]+"
 )
-TITLE = rf"\A(?:\s*+(?=[^\n]*licen[cs]e)[^\p{{L}}\p{{N}}\n]*+(?:(?:{TITLE_WORDS})(?![\p{{L}}\p{{N}}])[^\p{{L}}\p{{N}}\n]*+)++\n)+"
+TITLE = rf"\A(?:\s*+(?=[^\n]*licen[cs]e)[^\p{{L}}\p{{N}}\n]*+(?:(?:{TITLE_WORDS})(?![\p{{L}}\p{{N}}])[^\p{{L}}\p{{N}}\n]*+)++\n)++"
 # Spellings that count as the same.
 EQUIVALENT = {
     "licenc": "licens",
