@@ -145,9 +145,12 @@ def leaks(docs: DataFrame, questions: DataFrame) -> DataFrame:
     )
     placed = probes.join(known, "hash").select(
         "doc_id", "text_key", "item_id", "names", (F.col("at") - F.col("item_at")).alias("shift")
-    ).distinct()
+    ).distinct().checkpoint()
 
-    d, p, q = keyed.alias("d"), placed.alias("p"), templates.alias("q")
+    # Only texts that a question may lie in are moved.
+    wanted = small_side(placed.select(F.col("doc_id").alias("id"), F.col("text_key").alias("key")).distinct(), BROADCAST_WINDOWS)
+    held = keyed.join(wanted, keyed["doc_id"].eqNullSafe(wanted["id"]) & (keyed["text_key"] == wanted["key"]), "left_semi")
+    d, p, q = held.alias("d"), placed.alias("p"), templates.alias("q")
     laid = (
         p.join(q, (F.col("p.item_id").eqNullSafe(F.col("q.item_id"))) & (F.col("p.names") == F.col("q.names")))
         .join(d, F.col("p.doc_id").eqNullSafe(F.col("d.doc_id")) & (F.col("p.text_key") == F.col("d.text_key")))
