@@ -18,3 +18,13 @@ def benchmark(spark: SparkSession, base_dir: str) -> DataFrame:
 def labels(spark: SparkSession, base_dir: str) -> DataFrame:
     """doc_id, quality, toxic: judgements for a part of the documents."""
     return spark.read.parquet(f"{base_dir}/labels.parquet")
+
+
+def embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """vec_id, embedding, label: one row per vector."""
+    return spark.read.parquet(f"{base_dir}/embeddings.parquet")
+
+
+def conversations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """conv_id, turn, role, text: one row per turn."""
+    return spark.read.parquet(f"{base_dir}/conversations.parquet")
