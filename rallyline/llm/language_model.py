@@ -30,7 +30,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 import zstandard
-from pyspark import TaskContext
+from pyspark import StorageLevel, TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -229,12 +229,12 @@ def _totals(merged: np.ndarray, length: int) -> dict[str, int]:
     return dict(zip(TOTALS, map(int, [(count > 0).sum(), *few[1:5], count.sum(), words])))
 
 
-def _with_answers(parts: DataFrame, answers: list[DataFrame]) -> DataFrame:
-    """Each chunk with all ``answers`` to it."""
+def _with_answers(parts: DataFrame, answers: list[DataFrame], partitions: int) -> DataFrame:
+    """Each chunk with all ``answers`` to it, which are moved to where the chunks are."""
     together = answers[0]
     for more in answers[1:]:
         together = together.union(more)
-    own = together.groupBy("chunk").agg(F.collect_list(F.struct("length", "slice", "found")).alias("answers"))
+    own = together.repartition(partitions, "chunk").groupBy("chunk").agg(F.collect_list(F.struct("length", "slice", "found")).alias("answers"))
     return parts.join(own, "chunk")
 
 
@@ -291,10 +291,11 @@ def score(docs: DataFrame, learn: Column, order: int = ORDER) -> DataFrame:
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     slices = max(1, -(-size // CHUNK_BYTES))
-    parts = chunks(docs, learn).checkpoint()
+    # Chunks are moved once. A checkpoint would forget that, and every join would move them again.
+    parts = chunks(docs, learn).repartition(slices, "chunk").persist(StorageLevel.DISK_ONLY)
     answers, totals = {}, {}
     for length in range(order, 0, -1):
-        asking = parts if length == order else _with_answers(parts, [answers[length + 1]])
+        asking = parts if length == order else _with_answers(parts, [answers[length + 1]], slices)
         answers[length] = answer(ask(asking, length, order, slices), length, order).checkpoint()
         sums = answers[length].agg(*[F.coalesce(F.sum(t), F.lit(0)).alias(t) for t in TOTALS]).first()
         totals[length] = sums.asDict()
@@ -313,7 +314,7 @@ def score(docs: DataFrame, learn: Column, order: int = ORDER) -> DataFrame:
                 ["doc_id", "learned", "n_tokens", "n_known", "train_tokens", "base_score", "score"],
             )
 
-    return _with_answers(parts, list(answers.values())).mapInArrow(
+    return _with_answers(parts, list(answers.values()), slices).mapInArrow(
         run, "doc_id long, learned boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     )
 
