@@ -4,7 +4,8 @@ The model is an interpolated Kneser-Ney model with three discounts for each
 order. Words are runs of characters other than white space, in small letters;
 every text is closed by an end token.
 
-N-grams are known by 56-bit hashes. Texts are gathered into chunks of some
+N-grams are known by hashes, which get longer with the corpus, so that about one
+look-up in a million meets another n-gram's hash. Texts are gathered into chunks of some
 megabytes, and each chunk asks once for every different n-gram in it. What
 chunks send is therefore already combined, and no common word or passage makes a
 task larger than others. The hash range is cut into slices. A task merges what
@@ -23,6 +24,7 @@ appoints one of the chunks that hold the n-gram to do that.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from itertools import groupby
 from tempfile import TemporaryFile
 
@@ -30,33 +32,59 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 import zstandard
-from pyspark import StorageLevel, TaskContext
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rallyline.llm import inputs, textbatch
 
 ORDER = 3
-CHUNK_BYTES = 16 << 20
-KEY_BITS = 56
+CHUNK_BYTES = 8 << 20
+SPARE_BITS = 18  # of a hash, beyond what it takes to number the bytes of all texts
 EDGE, END = 0, 1  # numbers of the tokens before and behind each text; words follow
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)  # where too few n-grams were counted to estimate them
-# What a slice knows about an n-gram: how often it counts, and for the n-grams that continue it
-# their counts in total and how many of them have count 1, 2, and 3 or more; its plain occurrences.
-FIELDS = ("count", "followed", "ones", "twos", "more", "seen")
+# What a slice knows about an n-gram: how often it counts; how many n-grams that continue it have count 1, 2, and 3 or
+# more; what the counts beyond 3 come to beyond 3; its plain occurrences.
+FIELDS = ("count", "ones", "twos", "more", "beyond", "seen")
 TOTALS = ("different", "n1", "n2", "n3", "n4", "sum", "words")
 
 
+@dataclass(frozen=True)
+class Layout:
+    """The longest n-grams' number of words, and how the n-grams' hashes are spread over slices."""
+
+    order: int
+    slices: int
+    key_bits: int
+
+    def bounds(self) -> np.ndarray:
+        """The first hash of each slice, and one past the last."""
+        return np.array([(i << self.key_bits) // self.slices for i in range(self.slices + 1)], np.int64)
+
+
 def packed(columns: list[np.ndarray]) -> bytes:
-    """Non-negative integers, compressed; equal places of all numbers come together, since high ones are mostly zero."""
-    numbers = np.ascontiguousarray(np.stack(columns), "<u8")
-    return zstandard.compress(numbers.view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+    """Non-negative integers of equally long columns, compressed.
 
+    Equal places of all numbers of a column come together, and places that are zero everywhere are left out.
+    """
+    planes = []
+    for column in columns:
+        width = max(1, -(-int(column.max(initial=0)).bit_length() // 8))
+        planes += [bytes([width]), np.ascontiguousarray(column, "<i8").view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()]
+    return len(columns[0]).to_bytes(8, "little") + zstandard.compress(b"".join(planes), 3)
 
-def unpacked(data: bytes, columns: int = 1) -> np.ndarray:
+
+def unpacked(data: bytes) -> np.ndarray:
     """What ``packed`` was given, a row for each column."""
-    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(8, -1)
-    return np.ascontiguousarray(planes.T).view("<u8").reshape(columns, -1).astype(np.int64)
+    size, planes = int.from_bytes(data[:8], "little"), np.frombuffer(zstandard.decompress(data[8:]), np.uint8)
+    columns, at = [], 0
+    while at < len(planes):
+        width = int(planes[at])
+        column = np.zeros((size, 8), np.uint8)
+        column[:, :width] = planes[at + 1 : at + 1 + size * width].reshape(width, size).T
+        columns.append(column.view("<i8").ravel())
+        at += 1 + size * width
+    return np.stack(columns)
 
 
 def _mixed(hashes: np.ndarray) -> np.ndarray:
@@ -79,11 +107,11 @@ def chunks(docs: DataFrame, learn: Column, keep: str = "doc_id") -> DataFrame:
         number = TaskContext.get().partitionId() << 32
         for rows in textbatch.slices(batches, "text", CHUNK_BYTES):
             owners, words, vocabulary = textbatch.words(textbatch.texts(rows, "text"))
-            hashes = [xxhash.xxh64_intdigest(w.lower()) for w in vocabulary.cast(pa.large_binary()).to_pylist()]
+            hashes = [xxhash.xxh64_intdigest(w.lower()) >> 8 for w in vocabulary.cast(pa.large_binary()).to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([number]), listed(rows.column(0)), listed(rows.column(1)),
                  listed(pa.array(textbatch.per_row(owners, rows.num_rows))),
-                 pa.array([packed([np.array(hashes, np.uint64)])]), pa.array([packed([words])])],
+                 pa.array([packed([np.array(hashes, np.int64)])]), pa.array([packed([words])])],
                 ["chunk", "ids", "learn", "sizes", "hashes", "words"],
             )
             number += 1
@@ -95,9 +123,10 @@ def chunks(docs: DataFrame, learn: Column, keep: str = "doc_id") -> DataFrame:
 
 
 class Chunk:
-    """The tokens of a chunk, with ``order`` - 1 edge tokens before each text, and their n-grams."""
+    """The tokens of a chunk, with one edge token less than the order before each text, and their n-grams."""
 
-    def __init__(self, row: dict, order: int):
+    def __init__(self, row: dict, layout: Layout):
+        order = layout.order
         sizes = np.array(row["sizes"], np.int64)
         lengths = sizes + order  # with the edges and the end
         starts = np.cumsum(lengths) - lengths
@@ -111,7 +140,7 @@ class Chunk:
         self.learned = np.array(row["learn"], bool)[self.text]
         known = np.concatenate([np.array([EDGE, END], np.uint64), unpacked(row["hashes"])[0].astype(np.uint64)])
         self.last = _mixed(known)[tokens]
-        self.order = order
+        self.order, self.key_bits = order, layout.key_bits
 
     def grams(self, length: int) -> tuple[np.ndarray, np.ndarray]:
         """The keys of the different n-grams in order, and for each token the number of the n-gram that it ends."""
@@ -119,7 +148,7 @@ class Chunk:
         for _ in range(length - 1):
             hashes = _mixed(np.concatenate([[np.uint64(0)], hashes[:-1]]) * np.uint64(3) + self.last)
         ends = np.flatnonzero(self.said if length == self.order else self.placed)
-        keys, which = np.unique(hashes[ends] >> np.uint64(64 - KEY_BITS), return_inverse=True)
+        keys, which = np.unique(hashes[ends] >> np.uint64(64 - self.key_bits), return_inverse=True)
         number = np.full(len(hashes), -1)
         number[ends] = which
         return keys.astype(np.int64), number
@@ -141,21 +170,17 @@ def _reports(chunk: Chunk, length: int, answers: dict[int, np.ndarray]) -> tuple
     def continued(weights: np.ndarray) -> np.ndarray:
         return np.bincount(before, weights, len(keys)).astype(np.int64)
 
-    return keys, [np.bincount(number[ends], minlength=len(keys)), continued(count), continued(count == 1),
-                  continued(count == 2), continued(count > 2), seen if length == 1 else np.zeros_like(seen)]
-
+    return keys, [np.bincount(number[ends], minlength=len(keys)), continued(count == 1), continued(count == 2),
+                  continued(count > 2), continued(np.maximum(count - 3, 0)), seen if length == 1 else np.zeros_like(seen)]
 
-def _slice_bounds(slices: int) -> np.ndarray:
-    return np.array([(i << KEY_BITS) // slices for i in range(slices + 1)], np.int64)
 
-
-def ask(parts: DataFrame, length: int, order: int, slices: int) -> DataFrame:
+def ask(parts: DataFrame, length: int, layout: Layout) -> DataFrame:
     """``slice, chunk, keys, added``: what each chunk (with the answers for longer n-grams) sends to each slice."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _one_by_one(batches):
-            keys, added = _reports(Chunk(row, order), length, _answers(row, order))
-            cuts = np.searchsorted(keys, _slice_bounds(slices))
+            keys, added = _reports(Chunk(row, layout), length, _answers(row))
+            cuts = np.searchsorted(keys, layout.bounds())
             for number in np.flatnonzero(np.diff(cuts)).tolist():
                 own = slice(cuts[number], cuts[number + 1])
                 yield pa.RecordBatch.from_pylist([{
@@ -175,19 +200,17 @@ def _one_by_one(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
             yield batch.slice(i, 1).to_pylist()[0]
 
 
-def answer(asked: DataFrame, length: int, order: int) -> DataFrame:
+def answer(asked: DataFrame, length: int) -> DataFrame:
     """``chunk, length, slice, found`` for each request, and the ``TOTALS`` of the slice in one row of each slice.
 
     ``found`` has the merged ``FIELDS`` (for the longest n-grams their count alone) and whether the chunk is appointed.
     """
-    width = 1 if length == order else len(FIELDS)
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in batch.to_pylist())
         for number, requests in groupby(rows, key=lambda row: row["slice"]):
             requests = list(requests)
             keys = [np.cumsum(unpacked(r["keys"])[0]) for r in requests]
-            added = np.concatenate([unpacked(r["added"], width) for r in requests], axis=1)
+            added = np.concatenate([unpacked(r["added"]) for r in requests], axis=1)
             every = np.concatenate(keys)
             order_of = np.argsort(every, kind="stable")
             firsts = np.flatnonzero(np.diff(every[order_of], prepend=-1))
@@ -229,21 +252,20 @@ def _totals(merged: np.ndarray, length: int) -> dict[str, int]:
     return dict(zip(TOTALS, map(int, [(count > 0).sum(), *few[1:5], count.sum(), words])))
 
 
-def _with_answers(parts: DataFrame, answers: list[DataFrame], partitions: int) -> DataFrame:
-    """Each chunk with all ``answers`` to it, which are moved to where the chunks are."""
-    together = answers[0]
-    for more in answers[1:]:
-        together = together.union(more)
-    own = together.repartition(partitions, "chunk").groupBy("chunk").agg(F.collect_list(F.struct("length", "slice", "found")).alias("answers"))
-    return parts.join(own, "chunk")
+def _with_answers(parts: DataFrame, answers: list[DataFrame]) -> DataFrame:
+    """Each chunk with the ``answers`` to it for one or more lengths."""
+    for number, found in enumerate(answers):
+        own = found.groupBy("chunk").agg(F.collect_list(F.struct("length", "slice", "found")).alias(f"answers{number}"))
+        parts = parts.join(own, "chunk")
+    return parts
 
 
-def _answers(row: dict, order: int) -> dict[int, np.ndarray]:
+def _answers(row: dict) -> dict[int, np.ndarray]:
     """For each length the found numbers of the chunk's n-grams in order of keys."""
     found: dict[int, list[np.ndarray]] = {}
-    for a in sorted(row.get("answers", ()), key=lambda a: (a["length"], a["slice"])):
-        width = 2 if a["length"] == order else len(FIELDS) + 1
-        found.setdefault(a["length"], []).append(unpacked(a["found"], width))
+    given = [a for name, listed in row.items() if name.startswith("answers") for a in listed]
+    for a in sorted(given, key=lambda a: (a["length"], a["slice"])):
+        found.setdefault(a["length"], []).append(unpacked(a["found"]))
     return {length: np.concatenate(parts, axis=1) for length, parts in found.items()}
 
 
@@ -272,7 +294,8 @@ def _probabilities(chunk: Chunk, answers: dict[int, np.ndarray], totals: dict[in
             chance = kept / total + free / (t["different"] + 1)
             seen = found[FIELDS.index("seen"), number[ends]]
         else:
-            followed, *kinds = answers[length - 1][1:5, before[ends - 1]]
+            *kinds, beyond = answers[length - 1][1:5, before[ends - 1]]
+            followed = np.array([1, 2, 3]) @ np.array(kinds) + beyond
             free = np.where(followed > 0, off[1:] @ np.array(kinds), 1.0)
             chance = (kept + free * chance) / np.maximum(followed, 1)
         before = number
@@ -290,21 +313,21 @@ def score(docs: DataFrame, learn: Column, order: int = ORDER) -> DataFrame:
     nothing to learn from, every token has probability 1.
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    slices = max(1, -(-size // CHUNK_BYTES))
-    # Chunks are moved once. A checkpoint would forget that, and every join would move them again.
-    parts = chunks(docs, learn).repartition(slices, "chunk").persist(StorageLevel.DISK_ONLY)
+    layout = Layout(order, max(1, -(-size // CHUNK_BYTES)), min(63, size.bit_length() + SPARE_BITS))
+    # Chunks and answers are moved once. A checkpoint would forget where they are, and every join would move them again.
+    parts = chunks(docs, learn).repartition(layout.slices, "chunk").persist()
     answers, totals = {}, {}
     for length in range(order, 0, -1):
-        asking = parts if length == order else _with_answers(parts, [answers[length + 1]], slices)
-        answers[length] = answer(ask(asking, length, order, slices), length, order).checkpoint()
+        asking = parts if length == order else _with_answers(parts, [answers[length + 1]])
+        answers[length] = answer(ask(asking, length, layout), length).repartition(layout.slices, "chunk").persist()
         sums = answers[length].agg(*[F.coalesce(F.sum(t), F.lit(0)).alias(t) for t in TOTALS]).first()
         totals[length] = sums.asDict()
     learned, different = totals[1]["words"], totals[1]["different"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _one_by_one(batches):
-            chunk = Chunk(row, order)
-            chance, seen = _probabilities(chunk, _answers(row, order), totals)
+            chunk = Chunk(row, layout)
+            chance, seen = _probabilities(chunk, _answers(row), totals)
             text, texts = chunk.text[chunk.said], len(row["ids"])
             base = np.log10((seen + 1) / (learned + different + 1))
             yield pa.RecordBatch.from_arrays(
@@ -314,7 +337,7 @@ def score(docs: DataFrame, learn: Column, order: int = ORDER) -> DataFrame:
                 ["doc_id", "learned", "n_tokens", "n_known", "train_tokens", "base_score", "score"],
             )
 
-    return _with_answers(parts, list(answers.values()), slices).mapInArrow(
+    return _with_answers(parts, list(answers.values())).mapInArrow(
         run, "doc_id long, learned boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     )
 
