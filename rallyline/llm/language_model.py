@@ -39,7 +39,8 @@ from pyspark.sql import functions as F
 from rallyline.llm import inputs, textbatch
 
 ORDER = 3
-CHUNK_BYTES = 8 << 20
+CHUNK_BYTES = 4 << 20
+CHUNKS_PER_SLICE = 2
 SPARE_BITS = 18  # of a hash, beyond what it takes to number the bytes of all texts
 EDGE, END = 0, 1  # numbers of the tokens before and behind each text; words follow
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)  # where too few n-grams were counted to estimate them
@@ -313,7 +314,8 @@ def score(docs: DataFrame, learn: Column, order: int = ORDER) -> DataFrame:
     nothing to learn from, every token has probability 1.
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    layout = Layout(order, max(1, -(-size // CHUNK_BYTES)), min(63, size.bit_length() + SPARE_BITS))
+    slices = max(1, -(-size // (CHUNK_BYTES * CHUNKS_PER_SLICE)))
+    layout = Layout(order, slices, min(63, size.bit_length() + SPARE_BITS))
     # Chunks and answers are moved once. A checkpoint would forget where they are, and every join would move them again.
     parts = chunks(docs, learn).repartition(layout.slices, "chunk").persist()
     answers, totals = {}, {}
