@@ -310,32 +310,30 @@ class IngestResult:
     counts: dict[str, int]
 
 
-def bronze_points_from_docs(match_docs: DataFrame, score_docs: DataFrame, run_ts: dt.datetime) -> DataFrame:
-    """Points of each known match's latest score document that has sets; orphan documents are ignored."""
+def landed_matches(match_docs: DataFrame, score_docs: DataFrame) -> DataFrame:
+    """``id, rows, scored``: how often each match landed, and whether it has a score document with sets."""
+    usable = docs_ops.ids_with_usable_scores(score_docs).withColumn("found", F.lit(True))
+    landings = match_docs.groupBy("id").agg(F.count(F.lit(1)).alias("rows"))
+    return landings.join(usable, "id", "left").select("id", "rows", F.coalesce("found", F.lit(False)).alias("scored"))
+
+
+def bronze_points_from_docs(known: DataFrame, score_docs: DataFrame, run_ts: dt.datetime) -> DataFrame:
+    """Points of the latest score document with sets of each match in ``known`` (id); orphan documents are ignored."""
     latest = docs_ops.latest_usable_score_docs(score_docs)
-    known = match_docs.select("id").distinct()
-    loaded = latest.join(known, "id", "left_semi")
+    loaded = latest.join(known.select("id").distinct(), "id", "left_semi")
     return stamp_load_time(unnest_points(loaded), run_ts).select(*POINT_COLUMNS, "created_at")
 
 
-def bronze_matches_from_docs(match_docs: DataFrame, score_docs: DataFrame, run_ts: dt.datetime) -> DataFrame:
-    """Every match document whose id has a score document with sets, as bronze match rows.
+def bronze_matches_from_docs(match_docs: DataFrame, scored: DataFrame, run_ts: dt.datetime) -> DataFrame:
+    """Every match document whose id is in ``scored`` (id, rows), as bronze match rows.
 
     Repeated landings of one id stay repeated; an id landed very many times
     is spread over several join tasks.
     """
-    usable = docs_ops.ids_with_usable_scores(score_docs)
-    landings = match_docs.groupBy("id").agg(F.count(F.lit(1)).alias("rows")).join(usable, "id", "left_semi")
-    kept = spread_join(match_docs, landings, ["id"], "rows", how="left_semi", spread_by=["landed_at", "source_file"])
+    kept = spread_join(match_docs, scored.select("id", "rows"), ["id"], "rows", how="left_semi", spread_by=["landed_at", "source_file"])
     return match_ops.project_matches(kept, run_ts)
 
 
-def rejected_matches(match_docs: DataFrame, score_docs: DataFrame) -> DataFrame:
-    """Match ids without a usable score document."""
-    usable = docs_ops.ids_with_usable_scores(score_docs)
-    return match_docs.select("id").distinct().join(usable, "id", "left_anti")
-
-
 def ingest(
     match_docs: DataFrame,
     score_docs: DataFrame,
@@ -354,26 +352,34 @@ def ingest(
     document stops the load before anything is written, naming up to ten
     such ids; otherwise the ids are returned as ``rejects``.
     """
-    ts = run_ts or run_timestamp()
+    # What is written, rejected and counted all follows from this one table of ids.
+    landed = landed_matches(match_docs, score_docs).persist()
+    try:
+        return _ingest(match_docs, score_docs, landed, target_dir, incremental, run_ts or run_timestamp(), fail_on_rejects)
+    finally:
+        landed.unpersist()
+
+
+def _ingest(match_docs: DataFrame, score_docs: DataFrame, landed: DataFrame, target_dir: str, incremental: bool,
+            ts: dt.datetime, fail_on_rejects: bool) -> IngestResult:
     spark = match_docs.sparkSession
+    scored, rejects = landed.where("scored"), landed.where("NOT scored").select("id")
     if fail_on_rejects:
-        sample = [r["id"] for r in rejected_matches(match_docs, score_docs).orderBy("id").limit(10).collect()]
+        sample = [r["id"] for r in rejects.orderBy("id").limit(10).collect()]
         if sample:
             raise ValueError(f"matches without a usable score document, for example {sample}")
-    points = bronze_points_from_docs(match_docs, score_docs, ts)
-    matches = bronze_matches_from_docs(match_docs, score_docs, ts)
-    point_path, match_path = f"{target_dir}/fact_point", f"{target_dir}/fact_match"
-    # Probing the ids costs one small read instead of the whole derivation.
-    usable = docs_ops.ids_with_usable_scores(score_docs)
-    nothing = match_docs.select("id").join(usable, "id", "left_semi").isEmpty()
+    points = bronze_points_from_docs(scored, score_docs, ts)
+    matches = bronze_matches_from_docs(match_docs, scored, ts)
+    point_path, match_path, reject_path = (f"{target_dir}/{name}" for name in ("fact_point", "fact_match", "rejects"))
+    nothing = scored.isEmpty()
     # Row counts are gathered while the writes run, without another pass.
     point_count, match_count = Observation("bronze_points"), Observation("bronze_matches")
     observed_points = in_playing_order(points).observe(point_count, F.count(F.lit(1)).alias("rows"))
     observed_matches = matches.observe(match_count, F.count(F.lit(1)).alias("rows"))
     wrote_points = not nothing and write_table(observed_points, point_path, incremental, skip_empty=False)
     wrote_matches = not nothing and write_table(observed_matches, match_path, incremental, skip_empty=False)
-    rejects = rejected_matches(match_docs, score_docs)
-    write_table(rejects, f"{target_dir}/rejects", skip_empty=match_docs.isEmpty())
+    if write_table(rejects, reject_path, skip_empty=landed.isEmpty()):
+        rejects = spark.read.parquet(reject_path)
     return IngestResult(
         matches=spark.read.parquet(match_path) if wrote_matches else matches,
         points=spark.read.parquet(point_path) if wrote_points else points,
