@@ -55,15 +55,18 @@ def build_match_summary(matches: DataFrame, as_of: str | dt.date = AS_OF, target
     return summary.sparkSession.read.parquet(target)
 
 
-def match_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Daily summary per category, stored in place of the previous one."""
-    return build_match_summary(inputs.match_rows(spark, base_dir), AS_OF, new_run_dir(spark, "match_summary"))
+def match_summary(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    """Daily summary per category, stored in place of the previous one in ``target`` (default: in a new folder)."""
+    return build_match_summary(inputs.match_rows(spark, base_dir), AS_OF, target or new_run_dir(spark, "match_summary"))
 
 
-def summary_export(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The daily summary exported as a CSV with a header and blanks for nulls; returns the exported text."""
+def summary_export(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    """The daily summary exported as a CSV with a header and blanks for nulls; returns the exported text.
+
+    It replaces the export in the folder ``target``; without one, it gets a new folder.
+    """
     summary = match_ops.daily_summary(inputs.match_rows(spark, base_dir), AS_OF)
-    return export_csv(summary, new_run_dir(spark, "summary_export"))
+    return export_csv(summary, target or new_run_dir(spark, "summary_export"))
 
 
 # --- row selections -------------------------------------------------------------

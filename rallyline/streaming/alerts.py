@@ -65,8 +65,11 @@ def read_alerts(spark: SparkSession, target: str) -> DataFrame:
     return table.select(*ALERT_COLUMNS, "batch_id")
 
 
-def stream_key_point_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Stream the landed score documents and return every game, set and match point alert emitted."""
-    run = new_run_dir(spark, "key_point_alerts")
+def stream_key_point_alerts(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    """Stream the landed score documents and return every game, set and match point alert emitted.
+
+    With a ``target`` folder, a later run goes on where the last one stopped.
+    """
+    run = target or new_run_dir(spark, "key_point_alerts")
     run_key_point_alerts(spark, table_glob(base_dir, "score_docs"), f"{run}/alerts", f"{run}/checkpoint")
     return read_alerts(spark, f"{run}/alerts")

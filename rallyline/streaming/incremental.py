@@ -84,6 +84,7 @@ def load_ready(candidates: DataFrame, already_loaded: DataFrame, t: IncrementalT
     ids = ids.join(_present(ids, "id", landed_scores, "id"), "id", "left_semi")
     ids = ids.join(_present(ids, "id", already_loaded, "id"), "id", "left_anti")
     ids = _not_in(ids, "id", spark, t.bronze_match, "id").persist()
+    kept = [ids]
     try:
         if ids.isEmpty():
             return
@@ -91,6 +92,7 @@ def load_ready(candidates: DataFrame, already_loaded: DataFrame, t: IncrementalT
         scores = latest_usable_score_docs(landed_scores.drop("batch_id").join(ids, "id", "left_semi"))
         points = stamp_load_time(explode_points(scores), run_ts).select(*POINT_COLUMNS, "created_at").persist()
         bronze_matches = match_ops.project_matches(docs, run_ts).persist()
+        kept += [points, bronze_matches]
         # The bronze match table is written last: it marks a match as loaded. A
         # batch replayed after a failure part-way re-derives the missing rows,
         # and each target only receives ids it does not hold yet.
@@ -102,10 +104,9 @@ def load_ready(candidates: DataFrame, already_loaded: DataFrame, t: IncrementalT
             _not_in(match_ops.silver_matches(bronze_matches, run_ts), "id", spark, t.silver_match, "id"), t.silver_match
         )
         write_append(bronze_matches, t.bronze_match)
-        points.unpersist()
-        bronze_matches.unpersist()
     finally:
-        ids.unpersist()
+        for frame in kept:
+            frame.unpersist()
 
 
 def run_incremental_load(
@@ -154,9 +155,12 @@ def loaded_matches(spark: SparkSession, t: IncrementalTargets) -> DataFrame:
     return table.select("id", "played_at")
 
 
-def incremental_load(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Stream the landed feeds into bronze and silver, loading each new match once; returns the loaded ids."""
-    root = new_run_dir(spark, "incremental_load")
+def incremental_load(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    """Stream the landed feeds into bronze and silver, loading each new match once; returns the loaded ids.
+
+    With a ``target`` folder, a later run goes on where the last one stopped.
+    """
+    root = target or new_run_dir(spark, "incremental_load")
     t = run_incremental_load(
         spark,
         table_glob(base_dir, "match_docs"),

@@ -91,8 +91,11 @@ def read_summary(spark: SparkSession, target: str) -> DataFrame:
     return table.where(F.col("match_count") > 0).select(*GROUP, "match_count", "avg_duration_minutes")
 
 
-def stream_match_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Stream the landed match documents into a daily summary; returns the summary after the stream."""
-    run = new_run_dir(spark, "stream_match_summary")
+def stream_match_summary(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    """Stream the landed match documents into a daily summary; returns the summary after the stream.
+
+    With a ``target`` folder, a later run goes on where the last one stopped.
+    """
+    run = target or new_run_dir(spark, "stream_match_summary")
     run_stream_match_summary(spark, table_glob(base_dir, "match_docs"), f"{run}/table", f"{run}/checkpoint")
     return read_summary(spark, f"{run}/table")

@@ -58,9 +58,12 @@ def read_match_table(spark: SparkSession, target: str) -> DataFrame:
     return table.select(*MATCH_TABLE_COLUMNS)
 
 
-def upsert_match_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Stream the landed match documents into a bronze match table keyed by id; returns the merged table."""
-    run = new_run_dir(spark, "upsert_match_rows")
+def upsert_match_rows(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    """Stream the landed match documents into a bronze match table keyed by id; returns the merged table.
+
+    With a ``target`` folder, a later run goes on where the last one stopped.
+    """
+    run = target or new_run_dir(spark, "upsert_match_rows")
     run_upsert_match_rows(spark, table_glob(base_dir, "match_docs"), f"{run}/table", f"{run}/checkpoint")
     return read_match_table(spark, f"{run}/table")
 
@@ -111,8 +114,11 @@ def read_point_table(spark: SparkSession, target: str) -> DataFrame:
     return points.join(current, ["match_id", "batch_id"], "left_semi").select(*POINT_COLUMNS)
 
 
-def upsert_bronze_points(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Stream the landed score documents into the bronze point table, newest document per match winning."""
-    run = new_run_dir(spark, "upsert_bronze_points")
+def upsert_bronze_points(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    """Stream the landed score documents into the bronze point table, newest document per match winning.
+
+    With a ``target`` folder, a later run goes on where the last one stopped.
+    """
+    run = target or new_run_dir(spark, "upsert_bronze_points")
     run_upsert_bronze_points(spark, table_glob(base_dir, "score_docs"), f"{run}/table", f"{run}/checkpoint")
     return read_point_table(spark, f"{run}/table")

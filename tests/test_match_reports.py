@@ -51,3 +51,12 @@ def test_preview_is_first_five(spark, odd):
     _, want = duck(odd, "SELECT id, created_at FROM match_rows ORDER BY id, created_at LIMIT 5")
     assert [g[0] for g in got] == [w[0] for w in want]
     assert len(got) == 5
+
+
+def test_second_run_replaces_the_summary(spark, tiny, odd, tmp_path):
+    stored, exported = str(tmp_path / "summary"), str(tmp_path / "export")
+    for base in (odd, tiny):
+        matches.match_summary(spark, base, stored)
+        matches.summary_export(spark, base, exported)
+    assert_same_rows(spark.read.parquet(stored), sql.MATCH_SUMMARY_SQL, tiny)
+    assert spark.read.option("header", True).csv(exported).count() == spark.read.parquet(stored).count()

@@ -168,3 +168,20 @@ def test_jobs_survive_empty_micro_batches(spark, odd, tmp_path):
     assert_same_rows(incremental.loaded_matches(spark, t), sql.INCREMENTAL_LOAD_SQL, odd)
     alerts.run_key_point_alerts(spark, scores, f"{run}/a", f"{run}/ck-a", max_files_per_trigger=1)
     assert alerts.read_alerts(spark, f"{run}/a").count() > 0
+
+
+@pytest.mark.parametrize(
+    "job,query",
+    [
+        (upserts.upsert_match_rows, sql.UPSERT_MATCH_ROWS_SQL),
+        (upserts.upsert_bronze_points, sql.UPSERT_BRONZE_POINTS_SQL),
+        (summary.stream_match_summary, sql.STREAM_MATCH_SUMMARY_SQL),
+        (incremental.incremental_load, sql.INCREMENTAL_LOAD_SQL),
+    ],
+    ids=["upsert_match_rows", "upsert_bronze_points", "stream_match_summary", "incremental_load"],
+)
+def test_second_run_goes_on(spark, tiny, tmp_path, job, query):
+    job(spark, tiny, str(tmp_path))
+    files = {p: p.stat().st_mtime_ns for p in tmp_path.rglob("*.parquet")}
+    assert_same_rows(job(spark, tiny, str(tmp_path)), query, tiny)
+    assert files == {p: p.stat().st_mtime_ns for p in tmp_path.rglob("*.parquet")}
