@@ -1,0 +1,103 @@
+"""Points that the feed lost, told from scores that cannot directly follow each other.
+
+A game has few points, so its scores are put into one row and walked through in
+order there. Repeated loads are combined before that.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from rallyline.functions import scoring
+
+GAME = ["match_id", "set_number", "game_number"]
+DEUCE, ADVANTAGE = 3, 4
+LOST = "struct<point_number:int,previous_score:string,point_score_start:string,lost_points:int>"
+WALK = f"struct<own:struct<a:int,b:int>,text:string,passed:int,found:array<{LOST}>>"
+NO_SCORE = "struct<a:int,b:int>"
+
+
+def standing(text: Column, tiebreak: Column) -> Column:
+    """Points of both teams (0 to 3 for 0 to 40, 4 for advantage; plain in tiebreaks), null if no game can stand so."""
+    bare = F.regexp_replace(text, r"\s", "")
+    tokens = F.when(bare.rlike(r"^[^:\-]+[:\-][^:\-]+$"), F.split(bare, r"[:\-]"))
+
+    def value(team: int) -> Column:
+        token = F.get(tokens, team - 1)
+        return F.when(tiebreak, F.when(token.rlike(scoring.DIGITS_ONLY), token.try_cast("int"))).otherwise(scoring.point_rank(token))
+
+    def possible(s: Column) -> Column:
+        high, low = F.greatest(s["a"], s["b"]), F.least(s["a"], s["b"])
+        return F.when(tiebreak, (high < 7) | (high - low < 2)).otherwise((high < ADVANTAGE) | (low == DEUCE))
+
+    both = F.struct(value(1).alias("a"), value(2).alias("b")).cast(NO_SCORE)
+    whole = both["a"].isNotNull() & both["b"].isNotNull() & possible(both)
+    return F.when(whole, both)
+
+
+def points_between(before: Column, after: Column, tiebreak: Column) -> Column:
+    """The fewest points that lead from one standing to another, null if none do."""
+
+    def upward(a: Column, b: Column) -> Column:
+        return F.when((a >= before["a"]) & (b >= before["b"]), a - before["a"] + b - before["b"])
+
+    had, has = (F.greatest(s["a"], s["b"]) == ADVANTAGE for s in (before, after))
+    from_advantage = F.when(has, 2).when(after["a"] + after["b"] == 2 * DEUCE, 1)
+    ordinary = F.when(had, from_advantage).when(has, upward(F.lit(DEUCE), F.lit(DEUCE)) + 1).otherwise(upward(after["a"], after["b"]))
+    return F.when(before == after, 0).when(tiebreak, upward(after["a"], after["b"])).otherwise(ordinary)
+
+
+def points_to_win(before: Column, winner: Column, tiebreak: Column) -> Column:
+    """The fewest points with which ``winner`` (1 or 2) wins the game; at 40:40 one is enough."""
+    own = F.when(winner == 1, before["a"]).otherwise(before["b"])
+    other = F.when(winner == 1, before["b"]).otherwise(before["a"])
+    ordinary = F.when(own == ADVANTAGE, 1).when(other == ADVANTAGE, 2).otherwise(ADVANTAGE - own)
+    return F.when(tiebreak, F.greatest(F.lit(7), other + 2) - own).otherwise(ordinary)
+
+
+def lost_points(points: DataFrame, winners: DataFrame) -> DataFrame:
+    """One row for each place in a game where points are missing, or where a score cannot follow.
+
+    ``points`` has one row for each position, ``winners`` the ``winner`` of games
+    where it is known. A game is walked through from 0:0 to its end.
+    ``lost_points`` is null for a score that cannot follow the readable one before
+    it; the walk then passes over it.
+    """
+    at_six_all = scoring.is_tiebreak(
+        scoring.game_score_team("game_score_start", 1), scoring.game_score_team("game_score_start", 2)
+    )
+    games = points.where("set_number IS NOT NULL AND game_number IS NOT NULL").groupBy(*GAME).agg(
+        F.array_sort(F.collect_list(F.struct("point_number", "point_score_start"))).alias("rows"),
+        F.bool_or(at_six_all).alias("tiebreak"),
+    )
+    tiebreak = F.col("tiebreak")
+    read = F.transform("rows", lambda r: F.struct(
+        r["point_number"].alias("number"), r["point_score_start"].alias("text"), standing(r["point_score_start"], tiebreak).alias("own")
+    ))
+    start = F.struct(
+        F.struct(F.lit(0).alias("a"), F.lit(0).alias("b")).alias("own"), F.lit(None).cast("string").alias("text"),
+        F.lit(0).alias("passed"), F.array().alias("found"),
+    ).cast(WALK)
+
+    def step(walk: Column, row: Column) -> Column:
+        needed = points_between(walk["own"], row["own"], tiebreak)
+        lost = needed - walk["passed"]
+        report = F.struct(row["number"], walk["text"], row["text"], lost).cast(LOST)
+        follows = row["own"].isNotNull() & needed.isNotNull()
+        told = row["own"].isNotNull() & (needed.isNull() | (lost > 0))
+        # The row of an accepted score stands for the point that was played at it.
+        return F.struct(
+            F.when(follows, row["own"]).otherwise(walk["own"]), F.when(follows, row["text"]).otherwise(walk["text"]),
+            F.when(follows, 1).otherwise(walk["passed"] + 1), F.when(told, F.array_append(walk["found"], report)).otherwise(walk["found"]),
+        ).cast(WALK)
+
+    walked = games.select(*GAME, "tiebreak", F.aggregate(read, start, step).alias("walk")).join(
+        winners.select(*GAME, "winner"), GAME, "left"
+    )
+    missing = points_to_win(F.col("walk.own"), F.col("winner"), tiebreak) - F.col("walk.passed")
+    nothing = F.lit(None)
+    last = F.struct(nothing, F.col("walk.text"), nothing, missing).cast(LOST)
+    ended = F.col("winner").isNotNull() & F.col("walk.text").isNotNull() & (missing > 0)
+    every = F.when(ended, F.array_append("walk.found", last)).otherwise(F.col("walk.found"))
+    return walked.select(*GAME, F.inline(every))

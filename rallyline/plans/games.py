@@ -13,8 +13,10 @@ from rallyline.functions import scoring
 from rallyline.operators import flags
 from rallyline.operators import sets as set_ops
 from rallyline.operators.evaluate import computed_once
+from rallyline.operators.lost_points import lost_points as lost_points_of
 from rallyline.operators.skew import spread_join
 from rallyline.plans import inputs
+from rallyline.plans.scoring import dedup_bronze_points_of
 
 GAME = ["match_id", "set_number", "game_number"]
 SCORE_TEXTS = ["game_score_start", "point_score_start"]
@@ -49,8 +51,8 @@ def break_points(spark: SparkSession, base_dir: str) -> DataFrame:
     return break_points_of(inputs.point_rows(spark, base_dir), inputs.game_starts(spark, base_dir))
 
 
-def game_winners(points: DataFrame) -> DataFrame:
-    """Winner of every game outside tiebreaks, where the scores tell it, and each team's chances to win it.
+def game_winners(points: DataFrame, tiebreaks: bool = False) -> DataFrame:
+    """Winner of every game, where the scores tell it, and each team's chances to win it; tiebreaks only if asked for.
 
     The next game's score shows who won a game. For a set's last game it is the
     set's winner, if one more game completes the set. ``chances_k`` counts the
@@ -89,7 +91,8 @@ def game_winners(points: DataFrame) -> DataFrame:
 
     ordinary = ~((F.col("games_1") == 6) & (F.col("games_2") == 6))
     winner = F.when(won(1), 1).when(won(2), 2).alias("winner")
-    return following.where(ordinary).select(*GAME, "chances_1", "chances_2", winner).where("winner IS NOT NULL")
+    wanted = following if tiebreaks else following.where(ordinary)
+    return wanted.select(*GAME, "chances_1", "chances_2", winner).where("winner IS NOT NULL")
 
 
 def hold_rates(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -105,6 +108,12 @@ def hold_rates(spark: SparkSession, base_dir: str) -> DataFrame:
     return rates.withColumn("hold_pct", 100.0 * F.col("games_held") / F.col("service_games"))
 
 
+def lost_points(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every place in a game where the feed lost points, with the least number of them."""
+    points = inputs.point_rows(spark, base_dir)
+    return lost_points_of(dedup_bronze_points_of(points), game_winners(points, tiebreaks=True))
+
+
 def win_chances(spark: SparkSession, base_dir: str, sets_to_win: int = 2) -> DataFrame:
     """How often a team went on to win the match from each score in sets and games."""
     points = inputs.point_rows(spark, base_dir)

@@ -35,3 +35,21 @@ SELECT id, landed_at AS valid_from, lead(landed_at) OVER w AS valid_to, lead(lan
   self, name, side, pair
 FROM marked WHERE starts WINDOW w AS (PARTITION BY id ORDER BY landed_at)
 """
+
+MATCH_DAY_PLAYERS_SQL = f"""
+WITH latest AS (
+  SELECT id, TRY_CAST(played_at AS DATE) AS day, players FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY landed_at DESC, source_file DESC) AS rn FROM match_docs
+  ) WHERE rn = 1 AND regexp_full_match(played_at, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND TRY_CAST(played_at AS DATE) IS NOT NULL
+),
+entries AS (
+  SELECT id, day, 1 AS team, unnest(players.team_1).id AS player_id FROM latest
+  UNION
+  SELECT id, day, 2, unnest(players.team_2).id FROM latest
+),
+versions AS ({PLAYER_HISTORY_SQL})
+SELECT e.id AS match_id, team, player_id, day AS played_at, name, side, pair, valid_from
+FROM entries e LEFT JOIN versions v
+  ON v.id = player_id AND valid_from <= day::TIMESTAMP AT TIME ZONE 'UTC' AND (valid_to IS NULL OR valid_to > day::TIMESTAMP AT TIME ZONE 'UTC')
+WHERE player_id IS NOT NULL
+"""
