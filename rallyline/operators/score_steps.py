@@ -1,4 +1,4 @@
-"""Points that the feed lost, told from scores that cannot directly follow each other.
+"""Games from score to score: who won the points between, and which points the feed lost.
 
 A game has few points, so its scores are put into one row and walked through in
 order there. Repeated loads are combined before that.
@@ -13,8 +13,8 @@ from rallyline.functions import scoring
 
 GAME = ["match_id", "set_number", "game_number"]
 DEUCE, ADVANTAGE = 3, 4
-LOST = "struct<point_number:int,previous_score:string,point_score_start:string,lost_points:int>"
-WALK = f"struct<own:struct<a:int,b:int>,text:string,passed:int,found:array<{LOST}>>"
+STEP = "struct<point_number:int,previous_score:string,point_score_start:string,won_1:int,won_2:int,lost_points:int>"
+WALK = f"struct<own:struct<a:int,b:int>,text:string,passed:int,steps:array<{STEP}>>"
 NO_SCORE = "struct<a:int,b:int>"
 
 
@@ -56,13 +56,16 @@ def points_to_win(before: Column, winner: Column, tiebreak: Column) -> Column:
     return F.when(tiebreak, F.greatest(F.lit(7), other + 2) - own).otherwise(ordinary)
 
 
-def lost_points(points: DataFrame, winners: DataFrame) -> DataFrame:
-    """One row for each place in a game where points are missing, or where a score cannot follow.
+def score_steps(points: DataFrame, winners: DataFrame) -> DataFrame:
+    """One row for each readable score of a game, and for its end if it has such a score and the winner is known.
 
     ``points`` has one row for each position, ``winners`` the ``winner`` of games
-    where it is known. A game is walked through from 0:0 to its end.
-    ``lost_points`` is null for a score that cannot follow the readable one before
-    it; the walk then passes over it.
+    where it is known. A game is walked through from 0:0 to its end. ``won_1``
+    and ``won_2`` are the fewest points that lead from the score before, by the
+    team that won them. ``lost_points`` says how many more they are than rows
+    were recorded for them. All three are null for a score that cannot follow the
+    readable one before it; the walk then passes over it. ``tiebreak`` tells
+    tiebreaks.
     """
     at_six_all = scoring.is_tiebreak(
         scoring.game_score_team("game_score_start", 1), scoring.game_score_team("game_score_start", 2)
@@ -77,27 +80,38 @@ def lost_points(points: DataFrame, winners: DataFrame) -> DataFrame:
     ))
     start = F.struct(
         F.struct(F.lit(0).alias("a"), F.lit(0).alias("b")).alias("own"), F.lit(None).cast("string").alias("text"),
-        F.lit(0).alias("passed"), F.array().alias("found"),
+        F.lit(0).alias("passed"), F.array().alias("steps"),
     ).cast(WALK)
 
     def step(walk: Column, row: Column) -> Column:
-        needed = points_between(walk["own"], row["own"], tiebreak)
-        lost = needed - walk["passed"]
-        report = F.struct(row["number"], walk["text"], row["text"], lost).cast(LOST)
-        follows = row["own"].isNotNull() & needed.isNotNull()
-        told = row["own"].isNotNull() & (needed.isNull() | (lost > 0))
+        before, after = walk["own"], row["own"]
+        needed = points_between(before, after, tiebreak)
+        # Behind an advantage, the other team has won all points of the shortest way.
+        ahead = ~tiebreak & (before["a"] == ADVANTAGE), ~tiebreak & (before["b"] == ADVANTAGE)
+        won_1 = F.when(before == after, 0).when(ahead[0], 0).when(ahead[1], needed).otherwise(after["a"] - before["a"])
+        told = F.struct(
+            row["number"], walk["text"], row["text"], F.when(needed.isNotNull(), won_1), needed - won_1, needed - walk["passed"]
+        ).cast(STEP)
+        follows = after.isNotNull() & needed.isNotNull()
         # The row of an accepted score stands for the point that was played at it.
         return F.struct(
             F.when(follows, row["own"]).otherwise(walk["own"]), F.when(follows, row["text"]).otherwise(walk["text"]),
-            F.when(follows, 1).otherwise(walk["passed"] + 1), F.when(told, F.array_append(walk["found"], report)).otherwise(walk["found"]),
+            F.when(follows, 1).otherwise(walk["passed"] + 1), F.when(after.isNotNull(), F.array_append(walk["steps"], told)).otherwise(walk["steps"]),
         ).cast(WALK)
 
     walked = games.select(*GAME, "tiebreak", F.aggregate(read, start, step).alias("walk")).join(
         winners.select(*GAME, "winner"), GAME, "left"
     )
-    missing = points_to_win(F.col("walk.own"), F.col("winner"), tiebreak) - F.col("walk.passed")
+    needed = points_to_win(F.col("walk.own"), F.col("winner"), tiebreak)
+    won = [F.when(F.col("winner") == team, needed).otherwise(0) for team in (1, 2)]
     nothing = F.lit(None)
-    last = F.struct(nothing, F.col("walk.text"), nothing, missing).cast(LOST)
-    ended = F.col("winner").isNotNull() & F.col("walk.text").isNotNull() & (missing > 0)
-    every = F.when(ended, F.array_append("walk.found", last)).otherwise(F.col("walk.found"))
-    return walked.select(*GAME, F.inline(every))
+    last = F.struct(nothing, F.col("walk.text"), nothing, *won, needed - F.col("walk.passed")).cast(STEP)
+    ended = F.col("winner").isNotNull() & F.col("walk.text").isNotNull()
+    every = F.when(ended, F.array_append("walk.steps", last)).otherwise(F.col("walk.steps"))
+    return walked.select(*GAME, "tiebreak", F.inline(every))
+
+
+def lost_points(points: DataFrame, winners: DataFrame) -> DataFrame:
+    """The steps of ``score_steps`` between which points are missing, or whose score cannot follow (null)."""
+    missing = score_steps(points, winners).where("lost_points IS NULL OR lost_points > 0")
+    return missing.select(*GAME, "point_number", "previous_score", "point_score_start", "lost_points")

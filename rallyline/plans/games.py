@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from rallyline.functions import scoring
 from rallyline.operators import flags
+from rallyline.operators import score_steps
 from rallyline.operators import sets as set_ops
 from rallyline.operators.evaluate import computed_once
-from rallyline.operators.lost_points import lost_points as lost_points_of
 from rallyline.operators.skew import spread_join
 from rallyline.plans import inputs
 from rallyline.plans.scoring import dedup_bronze_points_of
@@ -111,7 +111,34 @@ def hold_rates(spark: SparkSession, base_dir: str) -> DataFrame:
 def lost_points(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every place in a game where the feed lost points, with the least number of them."""
     points = inputs.point_rows(spark, base_dir)
-    return lost_points_of(dedup_bronze_points_of(points), game_winners(points, tiebreaks=True))
+    return score_steps.lost_points(dedup_bronze_points_of(points), game_winners(points, tiebreaks=True))
+
+
+def statistics_of(points: DataFrame, game_starts: DataFrame) -> DataFrame:
+    """Per match and team: points won, points played on the team's own serve, and those of them it won.
+
+    Tiebreaks have no single server and count for ``points_won`` alone.
+    """
+    steps = score_steps.score_steps(dedup_bronze_points_of(points), game_winners(points, tiebreaks=True))
+    won = [F.coalesce(F.sum(f"won_{team}"), F.lit(0)).alias(f"won_{team}") for team in (1, 2)]
+    per_game = steps.groupBy(*GAME, "tiebreak").agg(*won).join(servers(game_starts), GAME, "left")
+
+    def counts(team: int) -> F.Column:
+        serves = (F.col("serving_team") == team) & ~F.col("tiebreak")
+        own = F.col(f"won_{team}")
+        return F.struct(
+            F.lit(team).alias("team"), own.alias("points_won"), F.when(serves, F.col("won_1") + F.col("won_2")).otherwise(0).alias("serve_points"),
+            F.when(serves, own).otherwise(0).alias("serve_points_won"),
+        )
+
+    sums = ["points_won", "serve_points", "serve_points_won"]
+    both = per_game.select("match_id", F.inline(F.array(counts(1), counts(2))))
+    return both.groupBy("match_id", "team").agg(*[F.sum(c).alias(c) for c in sums])
+
+
+def match_statistics(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Points won by each team of every match, overall and on its own serve."""
+    return statistics_of(inputs.point_rows(spark, base_dir), inputs.game_starts(spark, base_dir))
 
 
 def win_chances(spark: SparkSession, base_dir: str, sets_to_win: int = 2) -> DataFrame:

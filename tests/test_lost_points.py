@@ -8,8 +8,9 @@ from functools import lru_cache
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from rallyline.operators.lost_points import lost_points
+from rallyline.operators.score_steps import lost_points
 from rallyline.plans import games, scoring
 from rallyline.plans.games import game_winners
 
@@ -104,3 +105,22 @@ def test_recorded_games_equal_a_search(spark, request, sample):
         tiebreak = any(re.fullmatch(r"\s*6\s*-\s*6\s*", r.game_score_start or "") for r in rows)
         expected.update((*game, *x) for x in plain([(r.point_number, r.point_score_start) for r in rows], tiebreak, winner.get(game)))
     assert expected and Counter(map(tuple, games.lost_points(spark, base).where("match_id % 7 = 0").collect())) == expected
+
+
+def test_points_count_for_who_must_have_won_them(spark):
+    games_played = {
+        1: ["0:0", "15:0", "30:30", "x", "40:40", "A:40", "40:A"],  # 1-0, 1-2, 1-1, 1-0, 0-2; team 2 wins: 0-1
+        2: ["15:0", "0:0", "40:0"],  # 1-0, cannot follow, 2-0; winner unknown
+        3: ["nan"],
+    }
+    rows = [(1, 1, n, f"{0 if n < 2 else 3} - {n - 1}", i + 1, t, None) for n, texts in games_played.items() for i, t in enumerate(texts)]
+    points = spark.createDataFrame(
+        rows, "match_id long, set_number int, game_number int, game_score_start string, point_number int, point_score_start string, created_at timestamp"
+    )
+    points = points.withColumn("game_score_start", F.when(F.col("game_number") == 2, "0 - 1").otherwise(F.col("game_score_start")))
+    starts = spark.createDataFrame(
+        [(1, 1, 1, 1, None, None), (1, 1, 2, 2, None, None)],
+        "match_id long, set_number int, game_number int, serving_team int, started_at timestamp, landed_at timestamp",
+    )
+    found = {r.team: tuple(r)[2:] for r in games.statistics_of(points.union(points), starts).collect()}
+    assert found == {1: (7, 10, 4), 2: (6, 3, 0)}
