@@ -75,17 +75,18 @@ def packed(columns: list[np.ndarray]) -> bytes:
     return len(columns[0]).to_bytes(8, "little") + zstandard.compress(b"".join(planes), 3)
 
 
-def unpacked(data: bytes) -> np.ndarray:
-    """What ``packed`` was given, a row for each column."""
+def unpacked(data: bytes) -> list[np.ndarray]:
+    """What ``packed`` was given; columns of small numbers take few bytes, so cast what you calculate with."""
     size, planes = int.from_bytes(data[:8], "little"), np.frombuffer(zstandard.decompress(data[8:]), np.uint8)
     columns, at = [], 0
     while at < len(planes):
         width = int(planes[at])
-        column = np.zeros((size, 8), np.uint8)
+        kind = np.dtype(f"<u{1 << (width - 1).bit_length()}")
+        column = np.zeros((size, kind.itemsize), np.uint8)
         column[:, :width] = planes[at + 1 : at + 1 + size * width].reshape(width, size).T
-        columns.append(column.view("<i8").ravel())
+        columns.append(column.view(kind).ravel())
         at += 1 + size * width
-    return np.stack(columns)
+    return columns
 
 
 def _mixed(hashes: np.ndarray) -> np.ndarray:
@@ -136,7 +137,7 @@ class Chunk:
         tokens = np.full(len(self.text), EDGE)
         tokens[place == lengths[self.text] - 1] = END
         self.said = place >= order - 1  # all but the edges
-        tokens[self.said & (tokens != END)] = unpacked(row["words"])[0] + 2
+        tokens[self.said & (tokens != END)] = unpacked(row["words"])[0].astype(np.int64) + 2
         self.placed = place >= order - 2  # the last edge is a context, too
         self.learned = np.array(row["learn"], bool)[self.text]
         known = np.concatenate([np.array([EDGE, END], np.uint64), unpacked(row["hashes"])[0].astype(np.uint64)])
@@ -155,7 +156,7 @@ class Chunk:
         return keys.astype(np.int64), number
 
 
-def _reports(chunk: Chunk, length: int, answers: dict[int, np.ndarray]) -> tuple[np.ndarray, list[np.ndarray]]:
+def _reports(chunk: Chunk, length: int, answers: dict[int, list[np.ndarray]]) -> tuple[np.ndarray, list[np.ndarray]]:
     """The chunk's different n-grams of one length, and what it adds to their ``FIELDS``."""
     keys, number = chunk.grams(length)
     seen = np.bincount(number[chunk.said & chunk.learned], minlength=len(keys))
@@ -164,7 +165,7 @@ def _reports(chunk: Chunk, length: int, answers: dict[int, np.ndarray]) -> tuple
     longer = chunk.grams(length + 1)[1]
     ends = np.flatnonzero(chunk.said)
     ends = ends[np.unique(longer[ends], return_index=True)[1]]  # one place for each longer n-gram
-    count, appointed = answers[length + 1][[0, -1]][:, longer[ends]]
+    count, appointed = (answers[length + 1][i][longer[ends]].astype(np.int64) for i in (0, -1))
     ends, count = ends[appointed > 0], count[appointed > 0]
     before = number[ends - 1]
 
@@ -210,20 +211,21 @@ def answer(asked: DataFrame, length: int) -> DataFrame:
         rows = (row for batch in batches for row in batch.to_pylist())
         for number, requests in groupby(rows, key=lambda row: row["slice"]):
             requests = list(requests)
-            keys = [np.cumsum(unpacked(r["keys"])[0]) for r in requests]
-            added = np.concatenate([unpacked(r["added"]) for r in requests], axis=1)
+            keys = [np.cumsum(unpacked(r["keys"])[0], dtype=np.int64) for r in requests]
+            added = _joined([unpacked(r.pop("added")) for r in requests])
             every = np.concatenate(keys)
             order_of = np.argsort(every, kind="stable")
             firsts = np.flatnonzero(np.diff(every[order_of], prepend=-1))
-            merged = np.add.reduceat(added[:, order_of], firsts, axis=1)
+            merged = [np.add.reduceat(column[order_of], firsts, dtype=np.int64) for column in added]
             # The first chunk that has learned an n-gram is appointed.
-            learned = order_of[added[0, order_of] > 0]
-            appointed = np.zeros(len(every), np.int64)
+            learned = order_of[added[0][order_of] > 0]
+            appointed = np.zeros(len(every), np.uint8)
             appointed[learned[np.flatnonzero(np.diff(every[learned], prepend=-1))]] = 1
-            table, facts = _mapped(every[order_of][firsts]), _mapped(merged)
+            table, facts = _mapped(every[order_of][firsts]), [_mapped(column) for column in merged]
             at, totals = 0, _totals(merged, length)
             for request, own in zip(requests, keys):
-                found = facts[:, np.searchsorted(table, own)]
+                places = np.searchsorted(table, own)
+                found = [fact[places] for fact in facts]
                 yield pa.RecordBatch.from_pylist([{
                     "chunk": request["chunk"], "length": length, "slice": number,
                     "found": packed([*found, appointed[at : at + len(own)]]), **totals,
@@ -246,7 +248,7 @@ def _mapped(values: np.ndarray) -> np.ndarray:
         return np.memmap(file, values.dtype, "r", shape=values.shape)
 
 
-def _totals(merged: np.ndarray, length: int) -> dict[str, int]:
+def _totals(merged: list[np.ndarray], length: int) -> dict[str, int]:
     count = merged[0]
     few = np.bincount(np.minimum(count, 5), minlength=6)
     words = merged[FIELDS.index("seen")].sum() if length == 1 else 0
@@ -261,13 +263,18 @@ def _with_answers(parts: DataFrame, answers: list[DataFrame]) -> DataFrame:
     return parts
 
 
-def _answers(row: dict) -> dict[int, np.ndarray]:
+def _joined(parts: list[list[np.ndarray]]) -> list[np.ndarray]:
+    """Each column of all parts in a row."""
+    return [np.concatenate(column) for column in zip(*parts, strict=True)]
+
+
+def _answers(row: dict) -> dict[int, list[np.ndarray]]:
     """For each length the found numbers of the chunk's n-grams in order of keys."""
-    found: dict[int, list[np.ndarray]] = {}
+    found: dict[int, list[list[np.ndarray]]] = {}
     given = [a for name, listed in row.items() if name.startswith("answers") for a in listed]
     for a in sorted(given, key=lambda a: (a["length"], a["slice"])):
         found.setdefault(a["length"], []).append(unpacked(a["found"]))
-    return {length: np.concatenate(parts, axis=1) for length, parts in found.items()}
+    return {length: _joined(parts) for length, parts in found.items()}
 
 
 def discounts(n1: int, n2: int, n3: int, n4: int) -> np.ndarray:
@@ -279,13 +286,13 @@ def discounts(n1: int, n2: int, n3: int, n4: int) -> np.ndarray:
     return np.array([0, *(d if 0 < d < i else FALLBACK_DISCOUNTS[i - 1] for i, d in enumerate(found, 1))])
 
 
-def _probabilities(chunk: Chunk, answers: dict[int, np.ndarray], totals: dict[int, dict]) -> tuple[np.ndarray, np.ndarray]:
+def _probabilities(chunk: Chunk, answers: dict[int, list[np.ndarray]], totals: dict[int, dict]) -> tuple[np.ndarray, np.ndarray]:
     """For every token but the edges its probability, and how often its word was learned."""
     ends, before = np.flatnonzero(chunk.said), None
     for length in range(1, chunk.order + 1):
         t, found, number = totals[length], answers[length], chunk.grams(length)[1]
         off = discounts(t["n1"], t["n2"], t["n3"], t["n4"])
-        count = found[0, number[ends]]
+        count = found[0][number[ends]].astype(np.int64)
         kept = np.maximum(count - off[np.minimum(count, 3)], 0.0)
         if length == 1:
             # Words that were never learned share what the discounts free like one more word.
@@ -293,9 +300,9 @@ def _probabilities(chunk: Chunk, answers: dict[int, np.ndarray], totals: dict[in
             total = max(t["sum"], 1)
             free = off[1:] @ kinds / total if t["sum"] else 1.0
             chance = kept / total + free / (t["different"] + 1)
-            seen = found[FIELDS.index("seen"), number[ends]]
+            seen = found[FIELDS.index("seen")][number[ends]].astype(np.int64)
         else:
-            *kinds, beyond = answers[length - 1][1:5, before[ends - 1]]
+            *kinds, beyond = (column[before[ends - 1]].astype(np.int64) for column in answers[length - 1][1:5])
             followed = np.array([1, 2, 3]) @ np.array(kinds) + beyond
             free = np.where(followed > 0, off[1:] @ np.array(kinds), 1.0)
             chance = (kept + free * chance) / np.maximum(followed, 1)
