@@ -13,10 +13,11 @@ range, a running total over the ranges of a source, and a running total inside
 the one range where the budget ends. The key at which it ends then decides
 about each document by itself, so no text is shuffled.
 
-Documents stay whole: the one that crosses the end of a budget is taken if at
-least half of it fits. Keys come from doc_id and text, so reruns agree and
-repeated rows are taken alike. Null texts have no words; a source without words
-has nothing to give, and its documents are left out.
+The document that crosses the end of a budget is cut there, so every source gives
+exactly its target, rounded. Keys come from doc_id and text, so reruns agree and
+repeated rows are taken alike; if they cross the end, each is cut to an equal part
+of what is left. Null texts have no words; a source without words has nothing to
+give, and its documents are left out.
 """
 
 from __future__ import annotations
@@ -87,8 +88,8 @@ def cuts(documents: DataFrame, **options) -> DataFrame:
     """One row per source: source_size, target, epochs, and where the last, partial epoch ends.
 
     A document is in the partial epoch if its range is before ``cut_range``, or
-    is ``cut_range`` and its key is at most ``cut_key``. ``options`` go to
-    ``source_targets``.
+    is ``cut_range`` and its key is below ``cut_key``. Of the document with that
+    key, ``cut_words`` words are. ``options`` go to ``source_targets``.
     """
     ranges = documents.groupBy("source", _range(F.col("key")).alias("range")).agg(F.sum("size").alias("words")).checkpoint()
     targets = source_targets(ranges.groupBy("source").agg(F.sum("words").alias("source_size")), **options)
@@ -105,41 +106,62 @@ def cuts(documents: DataFrame, **options) -> DataFrame:
 
     d, e = documents.alias("d"), ends.alias("e")
     here = F.col("d.source").eqNullSafe(F.col("e.source")) & (_range(F.col("d.key")) == F.col("e.range"))
-    last = d.join(e, here).groupBy("d.source", "range", "before", "rest", "key").agg(F.sum("size").alias("words"))
+    last = d.join(e, here).groupBy("d.source", "range", "before", "rest", "key").agg(
+        F.sum("size").alias("words"), F.count("*").alias("rows")
+    )
     in_range = Window.partitionBy("source").orderBy("key").rowsBetween(Window.unboundedPreceding, -1)
     start = F.col("before") + F.coalesce(F.sum("words").over(in_range), F.lit(0))
-    fits = last.select("*", (2 * start + F.col("words") <= 2 * F.col("rest")).alias("fits"))
-    cut = fits.groupBy("source").agg(
-        F.first("range").alias("cut_range"), F.max(F.when(F.col("fits"), F.col("key"))).alias("cut_key")
+    crossing = last.select("*", start.alias("start")).where("start < rest AND rest <= start + words")
+    cut = crossing.select(
+        "source", F.col("range").alias("cut_range"), F.col("key").alias("cut_key"),
+        F.floor((F.col("rest") - F.col("start")) / F.col("rows")).alias("cut_words"),
     )
     return p.join(cut.alias("c"), F.col("p.source").eqNullSafe(F.col("c.source")), "left").select(
-        "p.source", "source_size", "target", "epochs", "cut_range", "cut_key"
+        "p.source", "source_size", "target", "epochs", "cut_range", "cut_key", "cut_words"
     )
 
 
 def _copies(key: Column) -> Column:
-    """How often the mix takes the document with ``key``, given its source's row of ``cuts``."""
+    """How often the mix takes the whole document with ``key``, given its source's row of ``cuts``."""
     at, end = _range(key), F.col("cut_range")
-    partial = (at < end) | ((at == end) & (key <= F.col("cut_key")))
+    partial = (at < end) | ((at == end) & (key < F.col("cut_key")))
     return F.col("epochs") + F.when(partial, 1).otherwise(0)
 
 
+def _cut_words(key: Column) -> Column:
+    """How many words the mix takes of the document with ``key`` besides."""
+    return F.when(key == F.col("cut_key"), F.col("cut_words")).otherwise(0)
+
+
+def _first_words(text: Column, count: Column) -> Column:
+    """``text`` up to the end of its word number ``count``."""
+    word = r"[\x20\x09-\x0D]*+[^\x20\x09-\x0D]++"
+    return F.regexp_substr(text, F.concat(F.lit(f"^(?:{word}){{"), count.cast("string"), F.lit("}+")))
+
+
 def mix(docs: DataFrame, **options) -> DataFrame:
-    """``docs`` (doc_id, text, source and any more columns) as the mix takes them: a row for each time it is taken."""
+    """``docs`` (doc_id, text, source and any more columns) as the mix takes them: a row for each time it is taken.
+
+    One document of a source may be there once more with only its first words.
+    """
     limits = cuts(sized(docs).checkpoint(), **options)
     key, source, copies = (fresh_name(docs, n) for n in ("mix_key", "mix_source", "mix_copies"))
     limits = small_side(limits.withColumnRenamed("source", source))
     keyed = docs.withColumn(key, _key(docs))
     taken = keyed.join(limits, keyed["source"].eqNullSafe(limits[source]))
-    repeated = taken.select(*[docs[c] for c in docs.columns], _copies(keyed[key]).alias(copies))
-    return repeated.where(F.col(copies) > 0).withColumn(copies, F.explode(F.array_repeat(F.lit(1), F.col(copies)))).drop(copies)
+    cut = _cut_words(keyed[key])
+    # A null for each whole copy, and the number of words of a cut one.
+    times = F.concat(F.array_repeat(F.lit(None).cast("long"), _copies(keyed[key])), F.when(cut > 0, F.array(cut)).otherwise(F.array()))
+    repeated = taken.select(*[docs[c] for c in docs.columns], F.explode(times).alias(copies))
+    text = F.when(F.col(copies).isNull(), F.col("text")).otherwise(_first_words(F.col("text"), F.col(copies)))
+    return repeated.withColumn("text", text).drop(copies)
 
 
 def document_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     """For every document its size, its source's size and target, and how many words of it the mix takes."""
     documents = sized(inputs.documents(spark, base_dir), keep=["doc_id"]).checkpoint()
     d, c = documents.alias("d"), small_side(cuts(documents)).alias("c")
-    taken = (_copies(F.col("key")) * F.col("size")).alias("taken")
+    taken = (_copies(F.col("key")) * F.col("size") + _cut_words(F.col("key"))).alias("taken")
     return d.join(c, F.col("d.source").eqNullSafe(F.col("c.source"))).select(
         "doc_id", "size", "source_size", "target", taken
     )

@@ -161,7 +161,7 @@ def test_targets_equal_repeated_sharing(spark, sizes):
     assert [found[f"s{i}" if i else None] for i in order] == pytest.approx(plain_targets([sizes[i] for i in order]))
 
 
-def test_mix_meets_targets_with_whole_documents(spark):
+def test_mix_meets_targets_to_the_word(spark):
     rows = [(i, text(i, 5 + i % 50), None if i % 7 == 0 else f"s{i % 4}", i) for i in range(600)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string, size long")
     limits = {r.source: r.target for r in mixing.cuts(mixing.sized(docs)).collect()}
@@ -169,8 +169,16 @@ def test_mix_meets_targets_with_whole_documents(spark):
     taken = Counter()
     for r in mixed:
         taken[r.source] += len(r.text.split())
-    assert all(abs(taken[s] - target) <= 28 for s, target in limits.items())
-    assert max(Counter(r.doc_id for r in mixed).values()) <= 2 and set(mixed) <= set(docs.collect())
+    assert all(taken[s] == round(target) for s, target in limits.items())
+    whole = {r.doc_id: r.text for r in docs.collect()}
+    assert max(Counter(r.doc_id for r in mixed).values()) <= 2 and all(whole[r.doc_id].startswith(r.text) for r in mixed)
+    assert sum(whole[r.doc_id] != r.text for r in mixed) <= len(limits)
+
+
+def test_one_long_document_is_cut(spark):
+    docs = spark.createDataFrame([(1, " a\tb  c " * 30_000, "s1"), (2, "x " * 10, "s2")], "doc_id long, text string, source string")
+    mixed = [(r.source, len(r.text.split())) for r in mixing.mix(docs, most_repeats=2.0, mix_share=0.5).collect()]
+    assert sum(n for s, n in mixed if s == "s1") == 44_985 and sum(n for s, n in mixed if s == "s2") == 20
 
 
 def test_token_files_round_trip_and_random_access(spark, docs, tmp_path):
@@ -294,3 +302,15 @@ def test_conversations_read_back_across_parts(spark):
         assert found[1].n_turns == 5 and found[1].turns_sha256 == chat_format.hashlib.sha256(said.encode()).hexdigest()
         assert found[1].loss_chars == 10 and found[1].loss_sha256 == chat_format.hashlib.sha256("né <s>done".encode()).hexdigest()
         assert (found[2].n_turns, found[2].loss_chars, found[None].n_turns) == (1, 0, 1)
+
+
+def test_one_more_text_changes_no_verdict(spark):
+    """A source of 199 texts is judged like one of 200, and its junk is dropped at both sizes."""
+    others = [(i, text(i, 60 + i % 30), "en", f"s{i % 5}") for i in range(1000, 1400)]
+    junk = [(i, f"{text(i, 80)} {'### ' * 60}", "en", "new") for i in range(70)]
+    verdicts = []
+    for size in (199, 200):
+        rows = others + junk + [(i, f"{text(i, 100)} {'# ' * (i % 7)}", "en", "new") for i in range(70, size)]
+        kept = quality_rules.keep_good(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"))
+        verdicts.append({r.doc_id for r in kept.collect() if r.doc_id < 199})
+    assert verdicts[0] == verdicts[1] == set(range(70, 199))
