@@ -14,9 +14,9 @@ where the least spread keeps groups of near-identical texts from rejecting
 slight deviations. The fence of a language holds for all its texts. Its
 quartiles are medians over the quartiles of its sources, so a source full of
 junk cannot move it. Sources with fewer than ``LEAST_SOURCE`` texts count
-together as one. A group of at least ``LEAST_GROUP`` texts has stable quartiles
-and also a fence of its own, where that is lower. A language with a single
-source has nothing to be compared with but itself.
+together as one. A group whose own fence is lower moves its fence towards that,
+the further the more texts it has, half of the way at ``HALF_OWN`` texts. A
+language with a single source has nothing to be compared with but itself.
 
 Null texts count as empty (and fail the base rules). Null languages and
 sources form groups of their own. Repeated rows are judged alike.
@@ -42,7 +42,7 @@ UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 LEAST_WORDS = 50
 SKETCH_K = 1024
-LEAST_GROUP = 200
+HALF_OWN = 200
 LEAST_SOURCE = 20
 FENCE = 3.0
 QUARTILES = (0.25, 0.75)
@@ -119,7 +119,8 @@ def fences(measured: DataFrame, name: str, lang: str = "lang", source: str = "so
     def fence(share: str) -> Column:
         own = _fence(share, *[_quantile(F.col(f"s.{share}"), q) for q in QUARTILES])
         common = _fence(share, *[F.col(f"t.`{share}_{q}`") for q in QUARTILES])
-        return F.least(common, F.when(F.col("s.texts") >= LEAST_GROUP, own)).alias(share)
+        trust = F.col("s.texts") / (F.col("s.texts") + HALF_OWN)
+        return (common + trust * F.least(F.coalesce(own - common, F.lit(0.0)), F.lit(0.0))).alias(share)
 
     return (
         sketches.alias("s")
