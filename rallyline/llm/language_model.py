@@ -23,6 +23,7 @@ appoints one of the chunks that hold the n-gram to do that.
 
 from __future__ import annotations
 
+import struct
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import groupby
@@ -41,6 +42,8 @@ from rallyline.llm import inputs, textbatch
 ORDER = 3
 CHUNK_BYTES = 4 << 20
 CHUNKS_PER_SLICE = 2
+ALONE = 4096  # so many numbers make it worth compressing each byte of them by itself
+PIECE = struct.Struct("<Q?")
 SPARE_BITS = 18  # of a hash, beyond what it takes to number the bytes of all texts
 EDGE, END = 0, 1  # numbers of the tokens before and behind each text; words follow
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)  # where too few n-grams were counted to estimate them
@@ -66,19 +69,31 @@ class Layout:
 def packed(columns: list[np.ndarray]) -> bytes:
     """Non-negative integers of equally long columns, compressed.
 
-    Equal places of all numbers of a column come together, and places that are zero everywhere are left out.
+    Equal bytes of all numbers of a column come together, and bytes that are zero everywhere are left out. Of many
+    numbers, each byte is compressed by itself, or left as it is if that is shorter, as for the low bytes of hashes.
     """
-    planes = []
+    planes: list[bytes] = []
     for column in columns:
         width = max(1, -(-int(column.max(initial=0)).bit_length() // 8))
-        planes += [bytes([width]), np.ascontiguousarray(column, "<i8").view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()]
-    return len(columns[0]).to_bytes(8, "little") + zstandard.compress(b"".join(planes), 3)
+        whole = np.ascontiguousarray(column, "<i8").view(np.uint8).reshape(-1, 8)
+        planes += [bytes([width]), *(whole[:, i].tobytes() for i in range(width))]
+    size = len(columns[0])
+    out = [size.to_bytes(8, "little")]
+    for piece in planes if size >= ALONE else [b"".join(planes)]:
+        short = zstandard.compress(piece, 3)
+        plain = len(short) >= len(piece)
+        out += [PIECE.pack(len(piece) if plain else len(short), plain), piece if plain else short]
+    return b"".join(out)
 
 
 def unpacked(data: bytes) -> list[np.ndarray]:
     """What ``packed`` was given; columns of small numbers take few bytes, so cast what you calculate with."""
-    size, planes = int.from_bytes(data[:8], "little"), np.frombuffer(zstandard.decompress(data[8:]), np.uint8)
-    columns, at = [], 0
+    size, pieces, at = int.from_bytes(data[:8], "little"), [], 8
+    while at < len(data):
+        length, plain = PIECE.unpack_from(data, at)
+        at += PIECE.size + length
+        pieces.append(data[at - length : at] if plain else zstandard.decompress(data[at - length : at]))
+    planes, columns, at = np.frombuffer(b"".join(pieces), np.uint8), [], 0
     while at < len(planes):
         width = int(planes[at])
         kind = np.dtype(f"<u{1 << (width - 1).bit_length()}")
