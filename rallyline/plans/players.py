@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rallyline.functions.text import iso_date, normalised_side
 from rallyline.operators.documents import latest_match_docs
+from rallyline.operators.names import link_names
 from rallyline.plans import inputs
 
 
@@ -102,3 +103,10 @@ def match_day_players(spark: SparkSession, base_dir: str) -> DataFrame:
     return entries.join(records, ["player_id", "played_at"]).select(
         "match_id", "team", "player_id", "played_at", "name", "side", "pair", "valid_from"
     )
+
+
+def link_player_names(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The player behind each name in the loaded match table, also if it is spelled slightly differently."""
+    slots = F.array("team_1_backhand", "team_1_drive", "team_2_backhand", "team_2_drive")
+    names = inputs.match_rows(spark, base_dir).select(F.explode(slots).alias("name"))
+    return link_names(names, inputs.player_docs(spark, base_dir))
