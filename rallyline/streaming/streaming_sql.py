@@ -41,3 +41,11 @@ WHERE rn = 1
   AND id IN (SELECT id FROM score_docs WHERE sets IS NOT NULL)
   AND id NOT IN (SELECT id FROM match_rows)
 """
+
+OVERDUE_SCORES_SQL = """
+WITH known AS (SELECT id, min(landed_at) AS known_at, min(landed_at) + INTERVAL 72 HOUR AS due_at FROM match_docs GROUP BY id),
+scored AS (SELECT id, min(landed_at) AS scores_at FROM score_docs WHERE sets IS NOT NULL GROUP BY id),
+clock AS (SELECT greatest((SELECT max(landed_at) FROM match_docs), (SELECT max(landed_at) FROM score_docs)) AS now)
+SELECT id, known_at, due_at, scores_at FROM known LEFT JOIN scored USING (id), clock
+WHERE scores_at > due_at OR (scores_at IS NULL AND due_at < now)
+"""
