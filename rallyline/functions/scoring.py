@@ -147,3 +147,14 @@ def set_winner(g1: Column, g2: Column, t1: Column, t2: Column) -> Column:
     team_1 = (g1 > g2) | ((g1 == g2) & (t1 > t2))
     team_2 = (g2 > g1) | ((g1 == g2) & (t2 > t1))
     return F.when(false_if_null(team_1), F.lit(1)).when(false_if_null(team_2), F.lit(2)).otherwise(F.lit(0))
+
+
+def match_winner(set_winners: Column | str, sets_to_win: int = 2) -> Column:
+    """Team (1 or 2) that first won ``sets_to_win`` sets, given the winners of a match's sets in order; null if none did."""
+
+    def reached(team: int) -> Column:
+        at = F.filter(F.transform(set_winners, lambda x, i: F.when(x == team, i)), lambda i: i.isNotNull())
+        return F.try_element_at(at, F.lit(sets_to_win))
+
+    one, two = reached(1), reached(2)
+    return F.when(one.isNotNull() & (two.isNull() | (one < two)), 1).when(two.isNotNull(), 2)

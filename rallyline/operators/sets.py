@@ -9,7 +9,7 @@ match), never over the point rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rallyline.functions import scoring
@@ -134,3 +134,29 @@ def match_results(sets: DataFrame, sets_to_win: int = 2) -> DataFrame:
 def first_set_winner(sets: DataFrame) -> DataFrame:
     """Winner of set 1 of each match."""
     return sets.where(F.col("set_number") == 1).select("match_id", F.col("winner").alias("first_set_winner"))
+
+
+def final_scores(points: DataFrame, sets_to_win: int = 2) -> DataFrame:
+    """``match_id, score, winner``: every match's result as text, such as ``6-4 3-6 7-6`` and ``team_1``.
+
+    The feed ends with the score before the last point. So the winner of a set
+    gets one game more, unless the set was not finished by it. The score is null
+    if the games of any set can't be read, the winner if no team won enough
+    sets. Sets without a number are left out.
+    """
+    games = {team: F.col(f"games_team_{team}") for team in (1, 2)}
+    won = scoring.set_winner(games[1], games[2], F.col("points_team_1"), F.col("points_team_2"))
+
+    def final(team: int) -> Column:
+        more = games[team] + 1
+        finished = (more == 7) | ((more >= 6) & (more - games[3 - team] >= 2))
+        return F.when((F.col("winner") == team) & finished, more).otherwise(games[team]).cast("string")
+
+    closing = set_closing_scores(points).where("set_number IS NOT NULL").withColumn("winner", won)
+    line = F.concat(final(1), F.lit("-"), final(2)).alias("line")
+    matches = closing.groupBy("match_id").agg(F.array_sort(F.collect_list(F.struct("set_number", "winner", line))).alias("sets"))
+    return matches.select(
+        "match_id",
+        F.when(F.forall("sets.line", lambda x: x.isNotNull()), F.array_join("sets.line", " ")).alias("score"),
+        F.concat(F.lit("team_"), scoring.match_winner("sets.winner", sets_to_win).cast("string")).alias("winner"),
+    )

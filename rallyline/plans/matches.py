@@ -10,12 +10,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rallyline.functions.text import duration_minutes as minutes_of
 from rallyline.functions.text import iso_date
-from rallyline.operators import flags
+from rallyline.operators import flags, sets
 from rallyline.operators import matches as match_ops
 from rallyline.operators.latest import latest_per_key
 from rallyline.plans import inputs
@@ -25,6 +25,7 @@ from rallyline.sources.sinks import export_csv, write_append, write_replace
 from rallyline.sources.tables import read_query
 
 AS_OF = "2027-01-01"
+WITHHELD = "withheld"  # what the feed shows in place of a result
 FLAG_COLUMNS = ["is_tiebreak", "is_deuce", "is_game_point", "is_set_point", "is_match_point"]
 
 
@@ -104,6 +105,24 @@ def dedup_match_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return latest_match_rows(inputs.match_rows(spark, base_dir))
 
 
+def restored_results(matches: DataFrame, points: DataFrame) -> DataFrame:
+    """``id, score, winner, restored`` of each match; what the feed withholds is told from the recorded points."""
+
+    def withheld(column: str) -> Column:
+        return F.col(f"m.{column}").isNull() | (F.col(f"m.{column}") == WITHHELD)
+
+    played = sets.final_scores(points).alias("p")
+    joined = latest_match_rows(matches).alias("m").join(played, F.col("m.id") == F.col("p.match_id"), "left")
+    texts = [F.when(withheld(c), F.col(f"p.{c}")).otherwise(F.col(f"m.{c}")).alias(c) for c in ("score", "winner")]
+    filled = [withheld(c) & F.col(f"p.{c}").isNotNull() for c in ("score", "winner")]
+    return joined.select("m.id", *texts, (filled[0] | filled[1]).alias("restored"))
+
+
+def restore_results(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Final score and winner of every loaded match, filled in from its points where the feed withholds them."""
+    return restored_results(inputs.match_rows(spark, base_dir), inputs.point_rows(spark, base_dir))
+
+
 # --- stored-table round trips -------------------------------------------------
 
 

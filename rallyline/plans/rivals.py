@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rallyline.functions import scoring
 from rallyline.functions.text import iso_date
 from rallyline.operators import documents as docs_ops
 from rallyline.plans import inputs
@@ -18,13 +19,7 @@ def match_winners(score_docs: DataFrame, sets_to_win: int = SETS_TO_WIN) -> Data
     winners = docs_ops.set_winners_of_document(F.col("sets"))
     sets = docs_ops.latest_usable_score_docs(score_docs).select("id", winners.alias("w"))
 
-    def reached(team: int) -> Column:
-        at = F.filter(F.transform("w", lambda x, i: F.when(x == team, i)), lambda i: i.isNotNull())
-        return F.try_element_at(at, F.lit(sets_to_win))
-
-    one, two = reached(1), reached(2)
-    first = F.when(one.isNotNull() & (two.isNull() | (one < two)), 1).when(two.isNotNull(), 2)
-    return sets.select("id", first.alias("match_winner"))
+    return sets.select("id", scoring.match_winner("w", sets_to_win).alias("match_winner"))
 
 
 def head_to_head(spark: SparkSession, base_dir: str) -> DataFrame:
