@@ -104,16 +104,51 @@ def unpacked(data: bytes) -> list[np.ndarray]:
     return columns
 
 
+def packed_rows(columns: list[np.ndarray]) -> bytes:
+    """The same for columns whose small numbers go together: each different row is stored once, and known by a number.
+
+    Frequent rows get small numbers. What a number has beyond its lowest bits is stored apart.
+    """
+    if len(columns) == 1 or len(columns[0]) < ALONE:
+        return bytes([0]) + packed(columns)
+    bits = 63 // len(columns)
+    joint = sum((c.astype(np.int64) & ((1 << bits) - 1)) << (bits * i) for i, c in enumerate(columns))
+    coded = pa.array(joint).dictionary_encode()
+    number = coded.indices.to_numpy()
+    order = np.argsort(-np.bincount(number), kind="stable")
+    rank = np.empty_like(order)
+    rank[order] = np.arange(len(order))
+    rows = packed([coded.dictionary.to_numpy()[order]])
+    return bytes([bits]) + len(rows).to_bytes(4, "little") + rows + packed([rank[number], *(c >> bits for c in columns)])
+
+
+def unpacked_rows(data: bytes) -> list[np.ndarray]:
+    """What ``packed_rows`` was given, again in as few bytes as the numbers need."""
+    bits = data[0]
+    if not bits:
+        return unpacked(data[1:])
+    end = 5 + int.from_bytes(data[1:5], "little")
+    rows, (number, *beyond) = unpacked(data[5:end])[0].astype(np.int64), unpacked(data[end:])
+    columns = []
+    for i, high in enumerate(beyond):
+        low = (rows >> (bits * i)) & ((1 << bits) - 1)
+        column = low.astype(np.min_scalar_type(low.max()))[number]
+        if high.any():
+            column = column + (high.astype(np.int64) << bits)
+        columns.append(column)
+    return columns
+
+
 def _mixed(hashes: np.ndarray) -> np.ndarray:
     """Well-spread 64-bit numbers, another one for every number."""
     hashes = (hashes ^ (hashes >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15)
     return hashes ^ (hashes >> np.uint64(29))
 
 
-def chunks(docs: DataFrame, learn: Column, keep: str = "doc_id") -> DataFrame:
+def chunks(docs: DataFrame, learn: Column, hash_bits: int, keep: str = "doc_id") -> DataFrame:
     """Texts as word numbers: ``chunk``, the ``keep`` value, ``learn`` and number of words of each text, and all words.
 
-    ``hashes`` holds the hash of each of the chunk's different words, in small letters.
+    ``hashes`` holds ``hash_bits`` bits of the hash of each of the chunk's different words, in small letters.
     """
     kind = docs.schema[keep].dataType.simpleString()
 
@@ -124,7 +159,7 @@ def chunks(docs: DataFrame, learn: Column, keep: str = "doc_id") -> DataFrame:
         number = TaskContext.get().partitionId() << 32
         for rows in textbatch.slices(batches, "text", CHUNK_BYTES):
             owners, words, vocabulary = textbatch.words(textbatch.texts(rows, "text"))
-            hashes = [xxhash.xxh64_intdigest(w.lower()) >> 8 for w in vocabulary.cast(pa.large_binary()).to_pylist()]
+            hashes = [xxhash.xxh64_intdigest(w.lower()) >> (64 - hash_bits) for w in vocabulary.cast(pa.large_binary()).to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([number]), listed(rows.column(0)), listed(rows.column(1)),
                  listed(pa.array(textbatch.per_row(owners, rows.num_rows))),
@@ -202,7 +237,7 @@ def ask(parts: DataFrame, length: int, layout: Layout) -> DataFrame:
                 own = slice(cuts[number], cuts[number + 1])
                 yield pa.RecordBatch.from_pylist([{
                     "slice": number, "chunk": row["chunk"], "keys": packed([np.diff(keys[own], prepend=0)]),
-                    "added": packed([a[own] for a in added]),
+                    "added": packed_rows([a[own] for a in added]),
                 }], schema=REQUEST)
 
     return parts.mapInArrow(run, "slice int, chunk long, keys binary, added binary")
@@ -227,7 +262,7 @@ def answer(asked: DataFrame, length: int) -> DataFrame:
         for number, requests in groupby(rows, key=lambda row: row["slice"]):
             requests = list(requests)
             keys = [np.cumsum(unpacked(r["keys"])[0], dtype=np.int64) for r in requests]
-            added = _joined([unpacked(r.pop("added")) for r in requests])
+            added = _joined([unpacked_rows(r.pop("added")) for r in requests])
             every = np.concatenate(keys)
             order_of = np.argsort(every, kind="stable")
             firsts = np.flatnonzero(np.diff(every[order_of], prepend=-1))
@@ -243,7 +278,7 @@ def answer(asked: DataFrame, length: int) -> DataFrame:
                 found = [fact[places] for fact in facts]
                 yield pa.RecordBatch.from_pylist([{
                     "chunk": request["chunk"], "length": length, "slice": number,
-                    "found": packed([*found, appointed[at : at + len(own)]]), **totals,
+                    "found": packed_rows([*found, appointed[at : at + len(own)]]), **totals,
                 }], schema=ANSWER)
                 at, totals = at + len(own), dict.fromkeys(TOTALS, 0)
 
@@ -288,7 +323,7 @@ def _answers(row: dict) -> dict[int, list[np.ndarray]]:
     found: dict[int, list[list[np.ndarray]]] = {}
     given = [a for name, listed in row.items() if name.startswith("answers") for a in listed]
     for a in sorted(given, key=lambda a: (a["length"], a["slice"])):
-        found.setdefault(a["length"], []).append(unpacked(a["found"]))
+        found.setdefault(a["length"], []).append(unpacked_rows(a["found"]))
     return {length: _joined(parts) for length, parts in found.items()}
 
 
@@ -339,7 +374,7 @@ def score(docs: DataFrame, learn: Column, order: int = ORDER) -> DataFrame:
     slices = max(1, -(-size // (CHUNK_BYTES * CHUNKS_PER_SLICE)))
     layout = Layout(order, slices, min(63, size.bit_length() + SPARE_BITS))
     # Chunks and answers are moved once. A checkpoint would forget where they are, and every join would move them again.
-    parts = chunks(docs, learn).repartition(layout.slices, "chunk").persist()
+    parts = chunks(docs, learn, layout.key_bits).repartition(layout.slices, "chunk").persist()
     answers, totals = {}, {}
     for length in range(order, 0, -1):
         asking = parts if length == order else _with_answers(parts, [answers[length + 1]])

@@ -84,6 +84,15 @@ def test_scores_equal_plain_version(spark, monkeypatch, order, chunk_bytes):
         assert math.isclose(sum(model.chance((*context, w)) for w in [*counts, "never seen"]), 1)
 
 
+def test_rows_of_counts_are_stored_as_they_are():
+    rng = np.random.default_rng(2)
+    for size in (0, 1, 3 * lm.ALONE):
+        for kinds in (1, 2, 7):
+            columns = [(rng.pareto(1, size) * (i % 3) ** 9).astype(np.int64) for i in range(kinds)]
+            again = lm.unpacked_rows(lm.packed_rows(columns))
+            assert [c.tolist() for c in again] == [c.tolist() for c in columns]
+
+
 def test_nothing_to_learn_from(spark):
     docs = spark.createDataFrame([(1, "a b", False, 0.0, 1)], SCHEMA)
     row = lm.score(docs, F.col("learn")).first()
