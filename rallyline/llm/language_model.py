@@ -104,6 +104,11 @@ def unpacked(data: bytes) -> list[np.ndarray]:
     return columns
 
 
+def _small(numbers: np.ndarray) -> np.ndarray:
+    """The same numbers in as few bytes each as the largest needs."""
+    return numbers.astype(np.min_scalar_type(-1 - int(numbers.max(initial=0))))
+
+
 def packed_rows(columns: list[np.ndarray]) -> bytes:
     """The same for columns whose small numbers go together: each different row is stored once, and known by a number.
 
@@ -119,7 +124,7 @@ def packed_rows(columns: list[np.ndarray]) -> bytes:
     rank = np.empty_like(order)
     rank[order] = np.arange(len(order))
     rows = packed([coded.dictionary.to_numpy()[order]])
-    return bytes([bits]) + len(rows).to_bytes(4, "little") + rows + packed([rank[number], *(c >> bits for c in columns)])
+    return bytes([bits]) + len(rows).to_bytes(4, "little") + rows + packed([rank[number], *(c.astype(np.int64) >> bits for c in columns)])
 
 
 def unpacked_rows(data: bytes) -> list[np.ndarray]:
@@ -131,11 +136,8 @@ def unpacked_rows(data: bytes) -> list[np.ndarray]:
     rows, (number, *beyond) = unpacked(data[5:end])[0].astype(np.int64), unpacked(data[end:])
     columns = []
     for i, high in enumerate(beyond):
-        low = (rows >> (bits * i)) & ((1 << bits) - 1)
-        column = low.astype(np.min_scalar_type(low.max()))[number]
-        if high.any():
-            column = column + (high.astype(np.int64) << bits)
-        columns.append(column)
+        column = _small((rows >> (bits * i)) & ((1 << bits) - 1))[number]
+        columns.append(_small(column + (high.astype(np.int64) << bits)) if high.any() else column)
     return columns
 
 
@@ -266,7 +268,7 @@ def answer(asked: DataFrame, length: int) -> DataFrame:
             every = np.concatenate(keys)
             order_of = np.argsort(every, kind="stable")
             firsts = np.flatnonzero(np.diff(every[order_of], prepend=-1))
-            merged = [np.add.reduceat(column[order_of], firsts, dtype=np.int64) for column in added]
+            merged = [_small(np.add.reduceat(column[order_of], firsts, dtype=np.int64)) for column in added]
             # The first chunk that has learned an n-gram is appointed.
             learned = order_of[added[0][order_of] > 0]
             appointed = np.zeros(len(every), np.uint8)
@@ -352,9 +354,12 @@ def _probabilities(chunk: Chunk, answers: dict[int, list[np.ndarray]], totals: d
             chance = kept / total + free / (t["different"] + 1)
             seen = found[FIELDS.index("seen")][number[ends]].astype(np.int64)
         else:
-            *kinds, beyond = (column[before[ends - 1]].astype(np.int64) for column in answers[length - 1][1:5])
-            followed = np.array([1, 2, 3]) @ np.array(kinds) + beyond
-            free = np.where(followed > 0, off[1:] @ np.array(kinds), 1.0)
+            context, (*kinds, beyond) = before[ends - 1], answers[length - 1][1:5]
+            followed, free = beyond[context].astype(np.int64), np.zeros(len(ends))
+            for times, kind in enumerate(kinds, 1):
+                followed += times * kind[context].astype(np.int64)
+                free += off[times] * kind[context]
+            free[followed == 0] = 1.0
             chance = (kept + free * chance) / np.maximum(followed, 1)
         before = number
     return chance, seen
