@@ -37,6 +37,8 @@ ROLES = {"system": SYSTEM, "user": USER, "assistant": ASSISTANT}
 CONTROL = re.compile("|".join(rf"{re.escape(m[0])}\\*{re.escape(m[1:])}" for m in MARKS))
 # How the vocabulary's authors split a text before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The pattern can't match very long white space in one piece.
+LONG_SPACE = re.compile(r"(\s{1000})")
 MOST_TOKENS = 1 << 20
 SCHEMA = "conv_id long, part int, input_ids array<int>, loss_mask array<boolean>"
 
@@ -62,13 +64,17 @@ class Template:
         self.encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=merges, special_tokens={})
         self.first = max(merges.values()) + 1
 
+    def ids(self, text: str) -> list[int]:
+        """The ids of ``text``, escaped. White space of over 1,000 characters is encoded in pieces."""
+        return [i for piece in LONG_SPACE.split(escape(text)) for i in self.encoding.encode_ordinary(piece)]
+
     def turn(self, role: str, text: str) -> tuple[np.ndarray, int]:
         """The ids of one turn, and how many of them, at its end, the model should learn to say."""
-        own = [*self.encoding.encode_ordinary(escape(text)), self.first + END]
+        own = [*self.ids(text), self.first + END]
         if role in ROLES:
             head = [self.first + ROLES[role]]
         else:
-            head = [self.first + ROLE, *self.encoding.encode_ordinary(escape(role)), self.first + TEXT]
+            head = [self.first + ROLE, *self.ids(role), self.first + TEXT]
         return np.array(head + own, np.int32), len(own) if role == "assistant" else 0
 
     def text(self, ids: np.ndarray) -> str:

@@ -11,8 +11,10 @@ import pyarrow as pa
 
 from rallyline.llm import textbatch
 
-# Words that one Python worker remembers; some 100 MB. Results do not depend on it.
+# Words that one Python worker remembers; some 100 MB. Results do not depend on it. Longer words are rarely
+# seen again, and where texts have no spaces, whole sentences are words.
 REMEMBERED_WORDS = 450_000
+REMEMBERED_LENGTH = 40
 CLOSED = re.compile(rb"([a-z])([.,;:!?])")
 # Words that may hold a special token, which only its own spelling stands for.
 SPECIAL = re.compile(rb"[^\x20\x09-\x0D]*<\|[^\x20\x09-\x0D]*")
@@ -60,13 +62,22 @@ class WordEncoder:
         words = vocabulary.to_pylist()
         if len(self.known) > REMEMBERED_WORDS:  # common words are in these texts too, and stay
             self.known = {w: self.known[w] for w in words if w in self.known}
-        self._learn([w for w in words if w not in self.known])
+        new = [w for w in words if w not in self.known]
+        self._learn(new)
         coded = [self.known[w] for w in words]
+        forget_long(self.known, new)
         ids = np.frombuffer(b"".join(coded), np.uint32)
         sizes = np.fromiter(map(len, coded), np.int64, len(coded)) // 4
         return _gather(ids, np.cumsum(sizes) - sizes, sizes, word_ids), textbatch.per_row(rows, len(texts), sizes[word_ids])
 
 
+def forget_long(known: dict[str, object], new: list[str]) -> None:
+    """Drop the ``new`` words that are too long to be remembered."""
+    for word in new:
+        if len(word) > REMEMBERED_LENGTH:
+            del known[word]
+
+
 def _lower(text: bytes) -> bytes:
     """``text`` in small letters, but for words that may hold a special token."""
     lower = text.translate(textbatch.LOWER)

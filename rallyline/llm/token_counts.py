@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from rallyline.llm import inputs, textbatch
-from rallyline.llm.encoders import REMEMBERED_WORDS
+from rallyline.llm.encoders import REMEMBERED_WORDS, forget_long
 
 SPACE = "▁"
 BYTE_PENALTY = 10.0
@@ -43,9 +43,12 @@ class TrieCounter:
     def counts(self, words: list[str]) -> np.ndarray:
         """The number of pieces of each of the distinct ``words``."""
         if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
-        self._walk(sorted(w for w in words if w not in self.known))
-        return np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
+            self.known = {w: self.known[w] for w in words if w in self.known}
+        new = sorted(w for w in words if w not in self.known)
+        self._walk(new)
+        counts = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
+        forget_long(self.known, new)
+        return counts
 
     def _walk(self, words: list[str]) -> None:
         scores, longest = self.scores, self.longest
