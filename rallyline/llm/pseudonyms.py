@@ -1,8 +1,8 @@
 """Format-preserving pseudonyms for personal data in texts.
 
-Payment cards, phone numbers, social security numbers, network addresses,
-dates, e-mail addresses and access keys are found by pattern and validated
-(check digit, octets, calendar). Each is then replaced by another value of the
+Payment cards, bank accounts, phone numbers, social security numbers, network
+addresses, dates, e-mail addresses and access keys are found by pattern and
+validated (check digits, octets, calendar). Each is then replaced by another value of the
 same format: a Feistel network, keyed by a secret, permutes the values of a
 format among themselves. The same value gets the same pseudonym in every
 document, different values get different ones, and nothing has to be stored or
@@ -31,16 +31,29 @@ CARD_START, CARD_END = r"(?<![\w.])(?<![A-Za-z_]-)", r"(?!\w)(?!-[A-Za-z_])"
 PHONE = r"(?<![\w+])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![\w-])"
 SOCIAL = r"(?<![\w-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\w-])"
 ADDRESS = r"(?<![\w.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![\w]|\.[0-9])"
-DATE = r"(?<![\w/.-])(?:19|20)[0-9]{2}-[0-9]{2}-[0-9]{2}(?![\w/-])"
+MONTH = "(?:January|February|March|April|May|June|July|August|September|October|November|December)"
+# Layouts of dates, with Spark's name for each. With slashes the month comes first, unless only the day can.
+DATES = {
+    r"(?:19|20)[0-9]{2}-[0-9]{2}-[0-9]{2}": ["yyyy-MM-dd"],
+    r"[0-9]{2}/[0-9]{2}/(?:19|20)[0-9]{2}": ["MM/dd/yyyy", "dd/MM/yyyy"],
+    r"[0-9]{2}\.[0-9]{2}\.(?:19|20)[0-9]{2}": ["dd.MM.yyyy"],
+    rf"[0-9]{{1,2}} {MONTH} (?:19|20)[0-9]{{2}}": ["d MMMM yyyy"],
+    rf"{MONTH} [0-9]{{1,2}}, (?:19|20)[0-9]{{2}}": ["MMMM d, yyyy"],
+}
+DATE = rf"(?<![\w/.-])(?:{'|'.join(DATES)})(?![\w/-])"
+ACCOUNT = r"(?<!\w)[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w)"
+GROUP = "[0-9A-Fa-f]{1,4}"
+ADDRESS_6 = rf"(?<![\w:.]){GROUP}(?:::?{GROUP}){{2,7}}(?![\w:])"
 EMAIL = r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)++"
 KEY = (
     r"(?<!\w)(?=[0-9A-Fa-f]{32})(?<=(?i:token|secret|password|passwd|api_key|apikey) ?[=:] ?[\"']?)[0-9A-Fa-f]{32,}(?![\w])"
 )
-KINDS = {"card": CARD, "phone": PHONE, "social": SOCIAL, "address": ADDRESS, "date": DATE, "email": EMAIL, "key": KEY}
+KINDS = {"account": ACCOUNT, "address_6": ADDRESS_6, "card": CARD, "phone": PHONE, "social": SOCIAL, "address": ADDRESS, "date": DATE, "email": EMAIL, "key": KEY}
 OTHERS = "|".join(pattern for kind, pattern in KINDS.items() if kind != "card")
 
 DIGITS = "0123456789"
 HEX = "0123456789abcdef"
+CAPITALS = DIGITS + "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 ALPHANUMERIC = DIGITS + "abcdefghijklmnopqrstuvwxyz" + "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 MIXED_HEX = DIGITS + "abcdef" + "ABCDEF"
 # Days from 1900-01-01 to 2099-12-31: 73,049 = 319 * 229, the moduli of a date's halves.
@@ -95,12 +108,12 @@ def _digits(text: Column) -> Column:
     return F.regexp_replace(text, "[^0-9]", "")
 
 
-def _laid_out(text: Column, digits: Column) -> Column:
-    """``text`` with its digits replaced, in order, by ``digits``."""
+def _laid_out(text: Column, digits: Column, between: str = "[^0-9]") -> Column:
+    """``text`` with its digits, or all that is not ``between`` them, replaced in order by ``digits``."""
 
     def replaced(char: Column, i: Column, new: Column) -> Column:
-        place = F.length(_digits(F.substr(text, F.lit(1), i + 1)))
-        return F.when(char.between("0", "9"), F.substr(new, place, F.lit(1))).otherwise(char)
+        place = F.length(F.regexp_replace(F.substr(text, F.lit(1), i + 1), between, ""))
+        return F.when(char.rlike(between), char).otherwise(F.substr(new, place, F.lit(1)))
 
     return _once(digits, lambda new: F.array_join(F.transform(F.split(text, ""), lambda c, i: replaced(c, i, new)), ""))
 
@@ -167,8 +180,10 @@ def _address(text: Column, secret: str) -> Column:
 
 
 def _date(text: Column, secret: str) -> Column:
+    """The same day gets the same pseudonym in every layout."""
     first = F.lit("1900-01-01").cast("date")
-    day = F.date_diff(F.try_to_date(text, "yyyy-MM-dd"), first)
+    layouts = [(F.try_to_date(text, name), name) for names in DATES.values() for name in names]
+    day = F.date_diff(F.coalesce(*[read for read, _ in layouts]), first)
     high, low = DATE_HALVES
     halves = F.struct(F.floor(day / low).cast("int").alias("a"), (day % low).cast("int").alias("b"))
 
@@ -178,16 +193,52 @@ def _date(text: Column, secret: str) -> Column:
         return F.struct(left.cast("int").alias("a"), right.cast("int").alias("b"))
 
     moved = F.aggregate(F.sequence(F.lit(0), F.lit(ROUNDS - 1)), halves, turn, lambda h: h["a"] * low + h["b"])
-    return F.date_add(first, moved).cast("string")
 
+    def written(new: Column) -> Column:
+        return F.coalesce(*[F.when(read.isNotNull(), F.date_format(new, name)) for read, name in layouts])
 
-def _key(text: Column, secret: str) -> Column:
+    return _once(F.date_add(first, moved), written)
+
+
+def _remainder(text: Column) -> Column:
+    """What a number leaves when divided by 97, with letters read as 10 to 35."""
+
+    def add(total: Column, char: Column) -> Column:
+        value = F.instr(F.lit(CAPITALS), char) - 1
+        return (total * F.when(value < 10, 10).otherwise(100) + value) % 97
+
+    return F.aggregate(F.split(text, ""), F.lit(0), add)
+
+
+def _account(text: Column, secret: str) -> Column:
+    """The country stays, and the two check digits behind it follow from the rest."""
+
+    def renumbered(plain: Column) -> Column:
+        country, rest = F.substr(plain, F.lit(1), F.lit(2)), F.substr(plain, F.lit(5))
+
+        def checked(new: Column) -> Column:
+            check = F.lpad((98 - _remainder(F.concat(new, country, F.lit("00")))).cast("string"), 2, "0")
+            return F.concat(country, check, new)
+
+        moved = _once(permuted(rest, secret, "account", ALPHANUMERIC), checked)
+        return F.when(_remainder(F.concat(rest, F.substr(plain, F.lit(1), F.lit(4)))) == 1, _laid_out(text, moved, " "))
+
+    return _once(F.replace(text, F.lit(" "), F.lit("")), renumbered)
+
+
+def _address_6(text: Column, secret: str) -> Column:
+    """Eight groups, or fewer around one gap; times of day and hardware addresses are neither."""
+    groups, gaps = F.size(F.split(text, "::?")), F.regexp_count(text, F.lit("::"))
+    return F.when(((groups == 8) & (gaps == 0)) | ((groups < 8) & (gaps == 1)), _key(text, secret, "address_6"))
+
+
+def _key(text: Column, secret: str, kind: str = "key") -> Column:
     """A key in capitals gets the pseudonym of the same key in small letters, in capitals."""
-    moved = permuted(F.lower(text), secret, "key", HEX)
+    moved = permuted(F.lower(text), secret, kind, HEX)
     return (
         F.when(text == F.lower(text), moved)
         .when(text == F.upper(text), F.upper(moved))
-        .otherwise(permuted(text, secret, "key", MIXED_HEX))
+        .otherwise(permuted(text, secret, kind, MIXED_HEX))
     )
 
 
@@ -199,6 +250,8 @@ def pseudonym(text: Column, secret: str) -> Column:
     return (
         F.when(is_kind["email"], renamed)
         .when(is_kind["date"], _date(text, secret))
+        .when(is_kind["account"], _account(text, secret))
+        .when(is_kind["address_6"], _address_6(text, secret))
         .when(is_kind["address"], _address(text, secret))
         .when(is_kind["phone"], _phone(text, secret))
         .when(is_kind["social"], _laid_out(text, permuted(_digits(text), secret, "social", DIGITS)))
