@@ -1,8 +1,10 @@
-"""Keeping costly expressions from being repeated by the optimizer."""
+"""Keeping costly expressions from being computed more than once."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -17,3 +19,13 @@ def computed_once(frame: DataFrame) -> DataFrame:
     row as it is.
     """
     return frame.select(F.inline(F.array(F.struct("*"))))
+
+
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once for each row.
+
+    Functions over arrays are not compiled, so a column that their lambdas
+    mention is computed anew at each mention and for each element. The variable
+    of a lambda is not: the value becomes one, as the only element of an array.
+    """
+    return F.get(F.transform(F.array(value), use), F.lit(0))

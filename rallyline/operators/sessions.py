@@ -12,6 +12,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rallyline.operators.evaluate import bound
+
 LONGEST_BREAK = dt.timedelta(minutes=45)
 LATEST_LANDING = dt.timedelta(days=7)
 SESSION = "array<struct<session_start:timestamp,last_game_start:timestamp,game_count:bigint>>"
@@ -36,17 +38,11 @@ def sessions_of(games: Column | str, longest_break: dt.timedelta = LONGEST_BREAK
 
     A game belongs to the session of the game before it if it started at most ``longest_break`` later.
     """
-    ordered = F.array_sort(games)
-
-    def started(index: Column) -> Column:
-        return F.unix_micros(F.get(ordered, index)["started_at"])
 
-    places = F.sequence(F.lit(0), F.size(ordered) - 1)
-    firsts = F.filter(places, lambda i: (i == 0) | (started(i) - started(i - 1) > _micros(longest_break)))
+    def started(game: Column) -> Column:
+        return F.unix_micros(game["started_at"])
 
-    def session(first: Column, number: Column) -> Column:
-        following = F.coalesce(F.get(firsts, number + 1), F.size(ordered))
-        own = F.slice(ordered, first + 1, following - first)
+    def session(own: Column) -> Column:
         games_played = F.array_distinct(F.transform(own, lambda g: F.struct(g["set_number"], g["game_number"])))
         return F.struct(
             F.get(own, F.lit(0))["started_at"].alias("session_start"),
@@ -54,7 +50,16 @@ def sessions_of(games: Column | str, longest_break: dt.timedelta = LONGEST_BREAK
             F.size(games_played).cast("long").alias("game_count"),
         )
 
-    return F.transform(firsts, session).cast(SESSION)
+    def split(ordered: Column) -> Column:
+        places = F.sequence(F.lit(0), F.size(ordered) - 1)
+        opens = F.filter(
+            places, lambda i: (i == 0) | (started(F.get(ordered, i)) - started(F.get(ordered, i - 1)) > _micros(longest_break))
+        )
+        return bound(opens, lambda firsts: F.transform(firsts, lambda first, number: bound(
+            F.slice(ordered, first + 1, F.coalesce(F.get(firsts, number + 1), F.size(ordered)) - first), session
+        )))
+
+    return bound(F.array_sort(games), split).cast(SESSION)
 
 
 def playing_minutes(game_starts: DataFrame) -> DataFrame:

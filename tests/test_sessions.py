@@ -6,6 +6,7 @@ import datetime as dt
 
 import pytest
 
+from rallyline.operators import sessions as session_rules
 from rallyline.plans import durations
 from rallyline.plans.durations_sql import ESTIMATED_DURATIONS_SQL, PLAY_SESSIONS_SQL
 from rallyline.streaming import sessions
@@ -50,6 +51,10 @@ def test_late_records_join_sessions_across_restarts(spark, tmp_path):
     assert run() == {(1, 0, 91, 3), (2, 5, 5, 1), (3, 7, 7, 1)}
 
 
+def test_games_of_a_match_are_sorted_once(spark):
+    assert str(session_rules.sessions_of("games")).count("array_sort") == 1
+
+
 @pytest.mark.parametrize("sample", ["sf001", "odd"])
 def test_sessions_match_sql(spark, request, sample):
     base = request.getfixturevalue(sample)
