@@ -20,6 +20,7 @@ from rallyline.plans.scoring import dedup_bronze_points_of
 
 GAME = ["match_id", "set_number", "game_number"]
 SCORE_TEXTS = ["game_score_start", "point_score_start"]
+NUMBERS = 64  # point numbers that share a long, one bit each
 
 
 def servers(game_starts: DataFrame) -> DataFrame:
@@ -59,17 +60,20 @@ def game_winners(points: DataFrame, tiebreaks: bool = False) -> DataFrame:
     points at which team k would have won the game.
     """
 
-    def chance(team: int) -> F.Column:
-        return F.max(F.col("can_win") & (F.col("leader") == team)).alias(f"chance_{team}")
+    number = F.col("point_number")
+    place = F.call_function("shiftleft", F.lit(1).cast("long"), F.coalesce(F.pmod(number, F.lit(NUMBERS)), F.lit(0)))
 
-    positions = _with_chances(points).groupBy(*GAME, "point_number").agg(
-        F.max(F.struct("created_at", *SCORE_TEXTS)).alias("last"), chance(1), chance(2)
-    )
-    games = positions.groupBy(*GAME).agg(
-        F.max(F.struct("point_number", "last"))["last"].alias("last"),
-        F.count_if("chance_1").alias("chances_1"),
-        F.count_if("chance_2").alias("chances_2"),
+    def places(team: int) -> F.Column:
+        return F.bit_or(F.when(F.col("can_win") & (F.col("leader") == team), place)).alias(f"places_{team}")
+
+    def chances(team: int) -> F.Column:
+        return F.coalesce(F.sum(F.bit_count(f"places_{team}")), F.lit(0)).alias(f"chances_{team}")
+
+    # One bit for each point number: copies of a point count once, and rows are combined before they are moved.
+    parts = _with_chances(points).groupBy(*GAME, F.floor(number / NUMBERS).alias("part")).agg(
+        F.max(F.struct("point_number", "created_at", *SCORE_TEXTS)).alias("last"), places(1), places(2)
     )
+    games = parts.groupBy(*GAME).agg(F.max("last").alias("last"), chances(1), chances(2))
     game_text, point_text = F.col("last.game_score_start"), F.col("last.point_score_start")
     scored = games.select(
         *GAME, "chances_1", "chances_2",

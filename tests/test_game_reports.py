@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
+from pyspark.sql import functions as F
 
 from rallyline.plans import games
 from rallyline.plans import games_sql as sql
@@ -23,3 +26,19 @@ def test_report_matches_sql(spark, request, sample, name, query):
     out = getattr(games, name)(spark, base)
     assert out.count() > 0
     assert_same_rows(out, query, base)
+
+
+def test_points_are_combined_before_they_are_moved(spark, odd):
+    plan = games.game_winners(spark.read.parquet(f"{odd}/point_rows.parquet"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("hashpartitioning(") > 0
+    assert not re.search(r"hashpartitioning\([^)]*point_number", plan)
+
+
+def test_chances_count_each_point_number_once(spark):
+    # Made-up rows: one long game, sent twice, with advantages on both sides of number 64.
+    rows = [(1, 1, game, "0 - 0" if game == 1 else "1 - 0", number, score, at)
+            for at in (1, 2) for game, number, score in ((1, 1, "A:40"), (1, 65, "A:40"), (1, 66, "40:A"), (1, 129, "A:40"), (2, 1, "0:0"))]
+    points = spark.createDataFrame(
+        rows, "match_id long, set_number int, game_number int, game_score_start string, point_number int, point_score_start string, at int"
+    ).withColumn("created_at", F.timestamp_seconds("at"))
+    assert [(r.chances_1, r.chances_2, r.winner) for r in games.game_winners(points).collect()] == [(3, 1, 1)]
