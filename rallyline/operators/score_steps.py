@@ -10,30 +10,41 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rallyline.functions import scoring
+from rallyline.operators.evaluate import bound
 
 GAME = ["match_id", "set_number", "game_number"]
 DEUCE, ADVANTAGE = 3, 4
 STEP = "struct<point_number:int,previous_score:string,point_score_start:string,won_1:int,won_2:int,lost_points:int>"
 WALK = f"struct<own:struct<a:int,b:int>,text:string,passed:int,steps:array<{STEP}>>"
 NO_SCORE = "struct<a:int,b:int>"
+# Most texts are one of these and need not be taken apart.
+USUAL_SCORES = {
+    f"{one}:{other}": (a, b)
+    for one, a in scoring.POINT_RANKS.items() for other, b in scoring.POINT_RANKS.items()
+    if max(a, b) < ADVANTAGE or min(a, b) == DEUCE
+}
 
 
 def standing(text: Column, tiebreak: Column) -> Column:
     """Points of both teams (0 to 3 for 0 to 40, 4 for advantage; plain in tiebreaks), null if no game can stand so."""
-    bare = F.regexp_replace(text, r"\s", "")
-    tokens = F.when(bare.rlike(r"^[^:\-]+[:\-][^:\-]+$"), F.split(bare, r"[:\-]"))
 
-    def value(team: int) -> Column:
-        token = F.get(tokens, team - 1)
+    def value(token: Column) -> Column:
         return F.when(tiebreak, F.when(token.rlike(scoring.DIGITS_ONLY), token.try_cast("int"))).otherwise(scoring.point_rank(token))
 
     def possible(s: Column) -> Column:
         high, low = F.greatest(s["a"], s["b"]), F.least(s["a"], s["b"])
         return F.when(tiebreak, (high < 7) | (high - low < 2)).otherwise((high < ADVANTAGE) | (low == DEUCE))
 
-    both = F.struct(value(1).alias("a"), value(2).alias("b")).cast(NO_SCORE)
-    whole = both["a"].isNotNull() & both["b"].isNotNull() & possible(both)
-    return F.when(whole, both)
+    def read(tokens: Column) -> Column:
+        both = F.struct(value(F.get(tokens, F.lit(0))).alias("a"), value(F.get(tokens, F.lit(1))).alias("b")).cast(NO_SCORE)
+        return bound(both, lambda s: F.when(s["a"].isNotNull() & s["b"].isNotNull() & possible(s), s))
+
+    def split(bare: Column) -> Column:
+        return F.when(bare.rlike(r"^[^:\-]+[:\-][^:\-]+$"), F.split(bare, r"[:\-]"))
+
+    scores = [x for score, (a, b) in USUAL_SCORES.items() for x in (F.lit(score), F.struct(F.lit(a).alias("a"), F.lit(b).alias("b")).cast(NO_SCORE))]
+    usual = F.when(~tiebreak, F.try_element_at(F.create_map(*scores), text))
+    return F.coalesce(usual, bound(bound(F.regexp_replace(text, r"\s", ""), split), read))
 
 
 def points_between(before: Column, after: Column, tiebreak: Column) -> Column:
@@ -71,7 +82,7 @@ def score_steps(points: DataFrame, winners: DataFrame) -> DataFrame:
         scoring.game_score_team("game_score_start", 1), scoring.game_score_team("game_score_start", 2)
     )
     games = points.where("set_number IS NOT NULL AND game_number IS NOT NULL").groupBy(*GAME).agg(
-        F.array_sort(F.collect_list(F.struct("point_number", "point_score_start"))).alias("rows"),
+        F.sort_array(F.collect_list(F.struct("point_number", "point_score_start"))).alias("rows"),
         F.bool_or(at_six_all).alias("tiebreak"),
     )
     tiebreak = F.col("tiebreak")
@@ -84,14 +95,16 @@ def score_steps(points: DataFrame, winners: DataFrame) -> DataFrame:
     ).cast(WALK)
 
     def step(walk: Column, row: Column) -> Column:
+        return bound(points_between(walk["own"], row["own"], tiebreak), lambda needed: moved(walk, row, needed))
+
+    def moved(walk: Column, row: Column, needed: Column) -> Column:
         before, after = walk["own"], row["own"]
-        needed = points_between(before, after, tiebreak)
         # Behind an advantage, the other team has won all points of the shortest way.
         ahead = ~tiebreak & (before["a"] == ADVANTAGE), ~tiebreak & (before["b"] == ADVANTAGE)
         won_1 = F.when(before == after, 0).when(ahead[0], 0).when(ahead[1], needed).otherwise(after["a"] - before["a"])
-        told = F.struct(
-            row["number"], walk["text"], row["text"], F.when(needed.isNotNull(), won_1), needed - won_1, needed - walk["passed"]
-        ).cast(STEP)
+        told = bound(F.when(needed.isNotNull(), won_1), lambda won: F.struct(
+            row["number"], walk["text"], row["text"], won, needed - won, needed - walk["passed"]
+        ).cast(STEP))
         follows = after.isNotNull() & needed.isNotNull()
         # The row of an accepted score stands for the point that was played at it.
         return F.struct(

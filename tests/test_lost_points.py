@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from rallyline.operators.score_steps import lost_points
+from rallyline.operators.score_steps import lost_points, standing
 from rallyline.plans import games, scoring
 from rallyline.plans.games import game_winners
 
@@ -124,3 +124,7 @@ def test_points_count_for_who_must_have_won_them(spark):
     )
     found = {r.team: tuple(r)[2:] for r in games.statistics_of(points.union(points), starts).collect()}
     assert found == {1: (7, 10, 4), 2: (6, 3, 0)}
+
+
+def test_texts_are_taken_apart_once(spark):
+    assert str(standing(F.col("text"), F.col("tiebreak"))).count("regexp_replace") == 1
