@@ -81,7 +81,8 @@ def score_steps(points: DataFrame, winners: DataFrame) -> DataFrame:
     at_six_all = scoring.is_tiebreak(
         scoring.game_score_team("game_score_start", 1), scoring.game_score_team("game_score_start", 2)
     )
-    games = points.where("set_number IS NOT NULL AND game_number IS NOT NULL").groupBy(*GAME).agg(
+    # Rows are moved before they are put into arrays: without their game's other rows, arrays save nothing.
+    games = points.where("set_number IS NOT NULL AND game_number IS NOT NULL").repartition(*GAME).groupBy(*GAME).agg(
         F.sort_array(F.collect_list(F.struct("point_number", "point_score_start"))).alias("rows"),
         F.bool_or(at_six_all).alias("tiebreak"),
     )
