@@ -8,6 +8,8 @@ storage.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -308,6 +310,12 @@ def points_per_match_quantiles(spark: SparkSession, base_dir: str, accuracy: int
     )
 
 
-def scan_point_table(spark: SparkSession, base_dir: str, num_ranges: int = 8) -> DataFrame:
-    """The whole bronze point table read as parallel ranges of match id."""
-    return scan_in_ranges(inputs.point_rows(spark, base_dir), "match_id", num_ranges)
+def scan_point_table(spark: SparkSession, base_dir: str, num_ranges: int | None = None, range_rows: int = 2_000_000) -> DataFrame:
+    """The whole bronze point table read as parallel ranges of match id.
+
+    By default there are as many ranges as it takes for each to hold about
+    ``range_rows`` rows. A match with more rows is split by load time.
+    """
+    points = inputs.point_rows(spark, base_dir)
+    ranges = num_ranges or max(8, math.ceil(points.count() / range_rows))
+    return scan_in_ranges(points, "match_id", ranges, then=["created_at"])

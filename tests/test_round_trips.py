@@ -153,3 +153,14 @@ def test_range_scan_reads_the_table_once(spark, odd):
     ranged = scan_in_ranges(frame, "match_id", 4)
     assert ranged._jdf.queryExecution().executedPlan().toString().count("FileScan parquet") == 1
     assert ranged.rdd.getNumPartitions() == 4
+
+
+def test_point_ranges_stay_small(spark, tmp_path):
+    from rallyline.plans.scoring import scan_point_table
+
+    # Made-up rows: one match holds most of them.
+    points = spark.range(4000).selectExpr("IF(id < 3000, 7, id) AS match_id", "timestamp_micros(id) AS created_at")
+    points.write.parquet(f"{tmp_path}/point_rows.parquet")
+    ranged = scan_point_table(spark, str(tmp_path), range_rows=200)
+    sizes = ranged.rdd.mapPartitions(lambda rows: [sum(1 for _ in rows)]).collect()
+    assert len(sizes) == 20 and sum(sizes) == 4000 and max(sizes) < 600
