@@ -60,7 +60,8 @@ def rate_players(votes: DataFrame, rounds: int = 20, passed_on: float = 0.85) ->
 
     Each round reads the last one's ratings from a checkpoint. Only two numbers
     reach the driver: the count of players and, per round, the rating of those
-    who never lost, which is shared by all.
+    who never lost, which is shared by all. The ratings themselves are joined
+    where the votes are, not sent to all executors by way of the driver.
     """
     given = votes.groupBy(F.col("voter").alias("player_id")).agg(F.sum("n").alias("given"))
     received = votes.select(F.col("receiver").alias("player_id")).distinct()
@@ -72,12 +73,12 @@ def rate_players(votes: DataFrame, rounds: int = 20, passed_on: float = 0.85) ->
     for _ in range(rounds):
         unbeaten = ratings.where("given IS NULL").agg(F.sum("rating")).first()[0] or 0.0
         worth = ratings.select(F.col("player_id").alias("voter"), (F.col("rating") / F.col("given")).alias("worth"))
-        gains = votes.join(worth, "voter").groupBy(F.col("receiver").alias("player_id")).agg(
+        gains = votes.join(worth.hint("shuffle_hash"), "voter").groupBy(F.col("receiver").alias("player_id")).agg(
             F.sum(F.col("n") * F.col("worth")).alias("gain")
         )
         base = (1 - passed_on) / count + passed_on * unbeaten / count
         rating = F.lit(base) + passed_on * F.coalesce("gain", F.lit(0.0))
-        ratings = players.join(gains, "player_id", "left").select("player_id", "given", rating.alias("rating")).checkpoint()
+        ratings = players.join(gains.hint("shuffle_hash"), "player_id", "left").select("player_id", "given", rating.alias("rating")).checkpoint()
     return ratings.select("player_id", "rating")
 
 

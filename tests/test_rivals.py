@@ -38,3 +38,11 @@ def test_player_strength_sums_to_one(spark, tiny):
     rows = rivals.player_strength(spark, tiny).collect()
     assert sum(r["rating"] for r in rows) == pytest.approx(1.0)
     assert all(r["wins"] + r["losses"] > 0 for r in rows)
+
+
+def test_ratings_stay_off_the_driver(spark, monkeypatch):
+    # The checkpoints are left out, so that the plan shows every round.
+    monkeypatch.setattr(type(spark.range(1)), "checkpoint", lambda frame: frame)
+    votes = spark.createDataFrame([(1, 2, 1), (2, 3, 1), (3, 1, 2)], "voter long, receiver long, n long")
+    plan = rivals.rate_players(votes, rounds=1)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ShuffledHashJoin") == 2
