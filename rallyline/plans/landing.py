@@ -12,7 +12,7 @@ from rallyline.operators import documents as docs_ops
 from rallyline.operators.flags import SILVER_POINT_COLUMNS
 from rallyline.plans import documents, feeds
 from rallyline.session import run_timestamp
-from rallyline.sources.feeds import read_response_files
+from rallyline.sources.feeds import read_response_files, read_response_lines
 from rallyline.sources.sinks import write_replace
 
 
@@ -27,17 +27,20 @@ def _has_points() -> F.Column:
     return F.exists("sets", lambda s: F.exists(s["games"], lambda g: F.size(g["points"]) > 0))
 
 
-def load_folder(spark: SparkSession, folder: str, target: str, run_ts: dt.datetime | None = None) -> DataFrame:
+def load_folder(spark: SparkSession, folder: str, target: str, run_ts: dt.datetime | None = None,
+                lines: bool = False) -> DataFrame:
     """Replace the bronze and silver tables under ``target`` by what the files in ``folder`` hold; returns the silver points.
 
-    Files that cannot be used are listed with a reason in ``target/unusable``,
+    A file is one response, or with ``lines`` one response a line.
+    Those that cannot be used are listed with a reason in ``target/unusable``,
     and matches without a score in ``target/bronze/rejects``. Neither they nor
     array elements that are no documents keep other rows from being loaded. Of a
     match's score documents only the last one received counts. Without a single
     point, bronze and silver tables stay as they are, and no rows are returned.
     """
     file = F.struct("path", "received_at", F.col("file_id").alias("number")).alias("file_id")
-    files = read_response_files(spark, folder).select(file, "endpoint", "body").persist()
+    landed = (read_response_lines if lines else read_response_files)(spark, folder)
+    files = landed.select(file, "endpoint", "body").persist()
     try:
         matches = feeds.unpack_match_responses(files.where("endpoint = 'matches'"))
         scores = feeds.live_documents(files.where("endpoint = 'live'"))

@@ -146,6 +146,17 @@ SILVER_MATCH = T.StructType(
     ]
 )
 
+# One line of a landed file that holds many API responses; ``received_at`` counts microseconds since 1970.
+LANDED_RESPONSE = T.StructType(
+    [
+        T.StructField("path", T.StringType()),
+        T.StructField("endpoint", T.StringType()),
+        T.StructField("received_at", T.LongType()),
+        T.StructField("file_id", T.LongType()),
+        T.StructField("body", T.StringType()),
+    ]
+)
+
 SILVER_POINT = T.StructType(
     [
         T.StructField("match_id", T.LongType()),

@@ -67,3 +67,16 @@ def test_bad_files_cost_no_other_rows(spark, folder, tmp_path):
 def test_missing_folder_is_an_error(spark, tmp_path):
     with pytest.raises(AnalysisException):
         load_folder(spark, str(tmp_path / "none"), str(tmp_path / "tables"))
+
+
+def test_responses_that_share_a_file(spark, tmp_path):
+    files, target = tmp_path / "files", tmp_path / "tables"
+    files.mkdir()
+    bodies = [("matches", json.dumps({"data": [{"id": 1}, {"id": 2}]}, indent=1)), ("live", score(1, "0:0", None)), ("live", "<html>\n</html>"),
+              ("live", " \n"), ("live", None), ("live", score(1, "0:0", "15:0", "30:0"))]
+    lines = [json.dumps({"path": f"r{n}", "endpoint": e, "received_at": 9, "file_id": n, "body": b}) for n, (e, b) in enumerate(bodies)]
+    (files / "responses.json").write_text("\n".join([*lines[:3], '{"path": "cut o', *lines[3:]]))
+    points = load_folder(spark, str(files), str(target), lines=True)
+    assert sorted((r.match_id, r.point_number, r.point_score_team_1) for r in points.collect()) == [(1, 1, "0"), (1, 2, "15"), (1, 3, "30")]
+    unusable = {(r.path.split("/")[-1], r.reason) for r in spark.read.parquet(f"{target}/unusable").collect()}
+    assert unusable == {("r2", "not_json"), ("r3", "null_body"), ("r4", "null_body"), ("responses.json", "unknown_endpoint")}
