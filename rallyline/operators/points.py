@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 POINT_COLUMNS = ["match_id", "set_number", "game_number", "game_score_start", "point_number", "point_score_start"]
 
 
-def explode_points(docs: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+def explode_points(docs: DataFrame, carry: Sequence[str] = (), in_order: bool = False) -> DataFrame:
     """One row per point string of every score document.
 
     ``match_id`` is the document id; set and game numbers come from the
@@ -20,10 +20,18 @@ def explode_points(docs: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     1; null point strings are kept. Null or empty arrays at any level give no
     rows. ``carry`` names document columns to keep beside the point columns.
     The unnesting is a chain of generators inside one stage, with no shuffle.
+
+    With ``in_order``, each partition's points follow by match and playing
+    order. Files written this way carry tight match-id ranges in their row-group
+    statistics, so later scans filtered on match id skip most of the data. A
+    task sorts its documents by id, and each document's sets and games on their
+    own: that takes far less memory than a sort of all its points.
     """
     carry = list(carry)
-    sets = docs.select(F.col("id").alias("match_id"), *carry, F.inline("sets"))
-    games = sets.select("match_id", *carry, "set_number", F.inline("games"))
+    listed = F.sort_array if in_order else F.col
+    docs = docs.sortWithinPartitions("id") if in_order else docs
+    sets = docs.select(F.col("id").alias("match_id"), *carry, F.inline(listed("sets")))
+    games = sets.select("match_id", *carry, "set_number", F.inline(listed("games")))
     points = games.select(
         "match_id",
         *carry,

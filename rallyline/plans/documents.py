@@ -19,7 +19,7 @@ from rallyline.operators import matches as match_ops
 from rallyline.operators.flags import silver_points as score_silver_points
 from rallyline.operators.latest import latest_per_key
 from rallyline.operators.skew import spread_join
-from rallyline.operators.points import POINT_COLUMNS, in_playing_order, stamp_load_time
+from rallyline.operators.points import POINT_COLUMNS, stamp_load_time
 from rallyline.operators.points import explode_points as unnest_points
 from rallyline.operators.points import union_point_batches as union_points
 from rallyline.plans import inputs
@@ -318,10 +318,13 @@ def landed_matches(match_docs: DataFrame, score_docs: DataFrame) -> DataFrame:
 
 
 def bronze_points_from_docs(known: DataFrame, score_docs: DataFrame, run_ts: dt.datetime) -> DataFrame:
-    """Points of the latest score document with sets of each match in ``known`` (id); orphan documents are ignored."""
+    """Points of the latest score document with sets of each match in ``known`` (id); orphan documents are ignored.
+
+    Each partition's points are in playing order.
+    """
     latest = docs_ops.latest_usable_score_docs(score_docs)
     loaded = latest.join(known.select("id").distinct(), "id", "left_semi")
-    return stamp_load_time(unnest_points(loaded), run_ts).select(*POINT_COLUMNS, "created_at")
+    return stamp_load_time(unnest_points(loaded, in_order=True), run_ts).select(*POINT_COLUMNS, "created_at")
 
 
 def bronze_matches_from_docs(match_docs: DataFrame, scored: DataFrame, run_ts: dt.datetime) -> DataFrame:
@@ -374,7 +377,7 @@ def _ingest(match_docs: DataFrame, score_docs: DataFrame, landed: DataFrame, tar
     nothing = scored.isEmpty()
     # Row counts are gathered while the writes run, without another pass.
     point_count, match_count = Observation("bronze_points"), Observation("bronze_matches")
-    observed_points = in_playing_order(points).observe(point_count, F.count(F.lit(1)).alias("rows"))
+    observed_points = points.observe(point_count, F.count(F.lit(1)).alias("rows"))
     observed_matches = matches.observe(match_count, F.count(F.lit(1)).alias("rows"))
     wrote_points = not nothing and write_table(observed_points, point_path, incremental, skip_empty=False)
     wrote_matches = not nothing and write_table(observed_matches, match_path, incremental, skip_empty=False)
@@ -404,7 +407,7 @@ def bronze_point_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     target = new_run_dir(spark, "bronze_points")
     score_docs = inputs.score_docs(spark, base_dir)
     points = bronze_points_from_docs(inputs.match_docs(spark, base_dir), score_docs, run_timestamp())
-    if not write_table(in_playing_order(points), target, probe=docs_ops.usable_score_docs(score_docs)):
+    if not write_table(points, target, probe=docs_ops.usable_score_docs(score_docs)):
         return points
     return spark.read.parquet(target)
 

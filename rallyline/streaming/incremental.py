@@ -25,7 +25,7 @@ from rallyline import schemas
 from rallyline.operators import matches as match_ops
 from rallyline.operators.documents import latest_match_docs, latest_usable_score_docs
 from rallyline.operators.flags import silver_points
-from rallyline.operators.points import POINT_COLUMNS, explode_points, in_playing_order, stamp_load_time
+from rallyline.operators.points import POINT_COLUMNS, explode_points, stamp_load_time
 from rallyline.plans import inputs
 from rallyline.session import new_run_dir, run_timestamp
 from rallyline.sources.sinks import write_append
@@ -85,20 +85,23 @@ def load_ready(candidates: DataFrame, already_loaded: DataFrame, t: IncrementalT
     ids = ids.join(_present(ids, "id", already_loaded, "id"), "id", "left_anti")
     ids = _not_in(ids, "id", spark, t.bronze_match, "id").persist()
     kept = [ids]
+
+    def points_of(docs: DataFrame, in_order: bool = False) -> DataFrame:
+        return stamp_load_time(explode_points(docs, in_order=in_order), run_ts).select(*POINT_COLUMNS, "created_at")
+
     try:
         if ids.isEmpty():
             return
         docs = latest_match_docs(landed_matches.drop("batch_id").join(ids, "id", "left_semi"))
-        scores = latest_usable_score_docs(landed_scores.drop("batch_id").join(ids, "id", "left_semi"))
-        points = stamp_load_time(explode_points(scores), run_ts).select(*POINT_COLUMNS, "created_at").persist()
+        scores = latest_usable_score_docs(landed_scores.drop("batch_id").join(ids, "id", "left_semi")).persist()
         bronze_matches = match_ops.project_matches(docs, run_ts).persist()
-        kept += [points, bronze_matches]
+        kept += [scores, bronze_matches]
         # The bronze match table is written last: it marks a match as loaded. A
         # batch replayed after a failure part-way re-derives the missing rows,
         # and each target only receives ids it does not hold yet.
-        write_append(in_playing_order(_not_in(points, "match_id", spark, t.bronze_point, "match_id")), t.bronze_point)
+        write_append(points_of(_not_in(scores, "id", spark, t.bronze_point, "match_id"), in_order=True), t.bronze_point)
         write_append(
-            _not_in(silver_points(points, 2, run_ts), "match_id", spark, t.silver_point, "match_id"), t.silver_point
+            _not_in(silver_points(points_of(scores), 2, run_ts), "match_id", spark, t.silver_point, "match_id"), t.silver_point
         )
         write_append(
             _not_in(match_ops.silver_matches(bronze_matches, run_ts), "id", spark, t.silver_match, "id"), t.silver_match
