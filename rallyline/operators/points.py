@@ -57,18 +57,6 @@ def stamp_load_time(df: DataFrame, run_ts) -> DataFrame:
     return df.withColumn("created_at", value)
 
 
-PLAYING_ORDER = ["match_id", "set_number", "game_number", "point_number"]
-
-
-def in_playing_order(points: DataFrame) -> DataFrame:
-    """Sort each output partition by match and playing order before a write (no shuffle).
-
-    Files written this way carry tight match-id ranges in their row-group
-    statistics, so later scans filtered on match id skip most of the data.
-    """
-    return points.sortWithinPartitions(*PLAYING_ORDER)
-
-
 def union_point_batches(batches: Sequence[DataFrame], columns: Sequence[str] = POINT_COLUMNS) -> DataFrame:
     """Concatenate point batches by column name, keeping every duplicate."""
     return reduce(DataFrame.unionByName, [b.select(*columns) for b in batches])

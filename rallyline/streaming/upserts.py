@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from rallyline import schemas
 from rallyline.operators.matches import side_columns
-from rallyline.operators.points import POINT_COLUMNS, explode_points, in_playing_order
+from rallyline.operators.points import POINT_COLUMNS, explode_points
 from rallyline.session import new_run_dir
 from rallyline.streaming.tables import read_batches, read_latest, run_available, stream_source, table_glob, write_batch
 
@@ -92,7 +92,7 @@ def write_point_batch(docs: DataFrame, target: str, batch_id: int) -> None:
     if stored is None:
         return
     stored = stored.where(F.col("batch_id") == batch_id).drop("batch_id")
-    write_batch(in_playing_order(explode_points(stored)), f"{target}/points", batch_id)
+    write_batch(explode_points(stored, in_order=True), f"{target}/points", batch_id)
     write_batch(stored.select(F.col("id").alias("match_id")), f"{target}/matches", batch_id)
 
 

@@ -7,6 +7,7 @@ import datetime as dt
 from rallyline import schemas
 from rallyline.operators.points import explode_points
 from rallyline.plans.documents import bronze_points_from_docs
+from rallyline.streaming import upserts
 
 PLACE = ["match_id", "set_number", "game_number", "point_number"]
 
@@ -41,3 +42,17 @@ def sorts_points(points) -> bool:
 def test_points_are_not_sorted_one_by_one(spark):
     docs = landed(spark, (1, [a_set(1, (1, ["0:0"]))]))
     assert not sorts_points(bronze_points_from_docs(docs.select("id"), docs, dt.datetime(2024, 1, 1)))
+
+
+def test_streamed_points_are_not_sorted_one_by_one(spark, tmp_path, monkeypatch):
+    written, write = {}, upserts.write_batch
+
+    def noted(frame, path, batch_id):
+        written[path.split("/")[-1]] = frame
+        write(frame, path, batch_id)
+
+    monkeypatch.setattr(upserts, "write_batch", noted)
+    docs = landed(spark, (1, [a_set(1, (2, ["0:0"]), (1, ["0:0", "15:0"]))])).select("id", "landed_at", "source_file", "sets")
+    upserts.write_point_batch(docs, str(tmp_path), 0)
+    assert not sorts_points(written["points"])
+    assert upserts.read_point_table(spark, str(tmp_path)).count() == 3
