@@ -105,7 +105,11 @@ def add_key_points(df: DataFrame, sets_to_win: int = 2) -> DataFrame:
 
 def flag_points(points: DataFrame, sets_to_win: int = 2, spread_rows: int = DEFAULT_SPREAD_ROWS) -> DataFrame:
     """Every point row with set scores, parsed scores, leader and all five flags (no load time change)."""
-    with_sets = attach_set_scores(points, set_scores_with_rows(points), spread_rows)
+    return flag_scored_points(attach_set_scores(points, set_scores_with_rows(points), spread_rows), sets_to_win)
+
+
+def flag_scored_points(with_sets: DataFrame, sets_to_win: int = 2) -> DataFrame:
+    """The same for points that have the set score already."""
     return add_key_points(add_leader(add_tiebreak_deuce(parse_scores(with_sets))), sets_to_win)
 
 

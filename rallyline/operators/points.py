@@ -27,11 +27,21 @@ def explode_points(docs: DataFrame, carry: Sequence[str] = (), in_order: bool =
     task sorts its documents by id, and each document's sets and games on their
     own: that takes far less memory than a sort of all its points.
     """
+    return points_of_games(games_of_documents(docs, carry, in_order), carry)
+
+
+def games_of_documents(docs: DataFrame, carry: Sequence[str] = (), in_order: bool = False) -> DataFrame:
+    """One row per game of every score document: ``match_id, set_number``, the ``carry`` columns and the game's fields."""
     carry = list(carry)
     listed = F.sort_array if in_order else F.col
     docs = docs.sortWithinPartitions("id") if in_order else docs
     sets = docs.select(F.col("id").alias("match_id"), *carry, F.inline(listed("sets")))
-    games = sets.select("match_id", *carry, "set_number", F.inline(listed("games")))
+    return sets.select("match_id", *carry, "set_number", F.inline(listed("games")))
+
+
+def points_of_games(games: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """One row per point string of the games that ``games_of_documents`` gives."""
+    carry = list(carry)
     points = games.select(
         "match_id",
         *carry,

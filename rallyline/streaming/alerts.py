@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from rallyline import schemas
 from rallyline.operators.evaluate import computed_once
-from rallyline.operators.flags import flag_points
+from rallyline.operators.flags import attach_set_scores, flag_scored_points
 from rallyline.operators.latest import latest_per_key
-from rallyline.operators.points import explode_points
+from rallyline.operators.points import points_of_games, games_of_documents
+from rallyline.operators.sets import set_scores_with_rows
 from rallyline.session import new_run_dir
 from rallyline.streaming.tables import read_batches, run_available, stream_source, table_glob, write_batch
 
@@ -25,9 +26,19 @@ ALERT_COLUMNS = ALERT_KEY + ["leader", "game_score_start", "point_score_start",
 
 
 def key_point_alerts(docs: DataFrame, sets_to_win: int = 2) -> DataFrame:
-    """Alerts for the key points in a set of score documents (one per match)."""
-    points = explode_points(docs, carry=["landed_at"]).withColumn("created_at", F.col("landed_at"))
-    flagged = computed_once(flag_points(points, sets_to_win)).where("is_game_point")
+    """Alerts for the key points in a set of score documents (one per match).
+
+    The last point of each game tells the set scores, and games get them before
+    their points are unnested: no point is sorted or moved to find them.
+    """
+    games = games_of_documents(docs, carry=["landed_at"]).where(F.size("points") > 0)
+    last = games.select(
+        "match_id", "set_number", "game_number", F.col("game_score").alias("game_score_start"),
+        F.size("points").alias("point_number"), F.element_at("points", -1).alias("point_score_start"),
+    )
+    scored = attach_set_scores(games, set_scores_with_rows(last))
+    points = points_of_games(scored, carry=["landed_at", "set_score_team_1", "set_score_team_2"])
+    flagged = computed_once(flag_scored_points(points, sets_to_win)).where("is_game_point")
     kind = (
         F.when(F.col("is_match_point"), F.lit("match_point"))
         .when(F.col("is_set_point"), F.lit("set_point"))

@@ -8,6 +8,7 @@ from rallyline import schemas
 from rallyline.operators.points import explode_points
 from rallyline.plans.documents import bronze_points_from_docs
 from rallyline.streaming import upserts
+from rallyline.streaming.alerts import key_point_alerts
 
 PLACE = ["match_id", "set_number", "game_number", "point_number"]
 
@@ -56,3 +57,10 @@ def test_streamed_points_are_not_sorted_one_by_one(spark, tmp_path, monkeypatch)
     upserts.write_point_batch(docs, str(tmp_path), 0)
     assert not sorts_points(written["points"])
     assert upserts.read_point_table(spark, str(tmp_path)).count() == 3
+
+
+def test_alerts_find_set_scores_without_the_points(spark):
+    docs = landed(spark, (1, [a_set(1, (1, ["0:0", "40:0"]))]))
+    found = key_point_alerts(docs)
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("posexplode") == 1
+    assert [(r.game_number, r.point_number, r.alert) for r in found.collect()] == [(1, 2, "game_point")]
