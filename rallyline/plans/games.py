@@ -159,17 +159,19 @@ def win_chances(spark: SparkSession, base_dir: str, sets_to_win: int = 2) -> Dat
     before = sets.select("match_id", "set_number", F.col("set_score_team_1").alias("s1"), F.col("set_score_team_2").alias("s2"))
     same_set = (F.col("a.match_id") == F.col("b.match_id")) & F.col("a.set_number").eqNullSafe(F.col("b.set_number"))
     stood = seen.alias("a").join(before.alias("b"), same_set).select("a.match_id", "g1", "g2", "s1", "s2")
+    # Matches are counted per score first; only these few counts are then told from either team's side.
+    scores = stood.join(winners, "match_id").distinct().groupBy("s1", "s2", "g1", "g2", "winner").agg(F.count(F.lit(1)).alias("n"))
 
     def seen_by(team: int) -> F.Column:
         other = 3 - team
         return F.struct(
-            F.lit(team).alias("team"), F.col(f"s{team}").alias("sets_own"), F.col(f"s{other}").alias("sets_other"),
+            F.col(f"s{team}").alias("sets_own"), F.col(f"s{other}").alias("sets_other"),
             F.col(f"g{team}").alias("games_own"), F.col(f"g{other}").alias("games_other"),
-            (F.col("winner") == team).alias("won"),
+            F.col("n").alias("cases"), F.when(F.col("winner") == team, F.col("n")).otherwise(0).alias("wins"),
         )
 
-    cases = stood.join(winners, "match_id").select("match_id", F.inline(F.array(seen_by(1), seen_by(2)))).distinct()
-    totals = cases.groupBy("sets_own", "sets_other", "games_own", "games_other").agg(
-        F.count(F.lit(1)).alias("cases"), F.count_if("won").alias("wins")
+    both = scores.select(F.inline(F.array(seen_by(1), seen_by(2))))
+    totals = both.groupBy("sets_own", "sets_other", "games_own", "games_other").agg(
+        F.sum("cases").alias("cases"), F.sum("wins").alias("wins")
     )
     return totals.withColumn("win_pct", 100.0 * F.col("wins") / F.col("cases"))

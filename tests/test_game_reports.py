@@ -42,3 +42,9 @@ def test_chances_count_each_point_number_once(spark):
         rows, "match_id long, set_number int, game_number int, game_score_start string, point_number int, point_score_start string, at int"
     ).withColumn("created_at", F.timestamp_seconds("at"))
     assert [(r.chances_1, r.chances_2, r.winner) for r in games.game_winners(points).collect()] == [(3, 1, 1)]
+
+
+def test_win_chances_counts_matches_before_it_mirrors_them(spark, sf001):
+    plan = games.win_chances(spark, sf001)._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    below = [line.strip(" +-:") for line in plan[next(n for n, line in enumerate(plan) if "Generate inline" in line) + 1:]]
+    assert next(line for line in below if not line.startswith("Project")).startswith("Aggregate")
